@@ -271,9 +271,14 @@ def quarantine(filings: DataFrame, parsed: DataFrame, layouts=FORM_LAYOUTS) -> D
             .select("filing_id", "series_id", "form_type", "reason"))
 
 
+def usable_reports(parsed: DataFrame) -> DataFrame:
+    """Parsed filings that can be used."""
+    return parsed.where(usable(parsed))
+
+
 def winning_reports(parsed: DataFrame) -> DataFrame:
     """The usable filing received last for each (series_id, report_date), ties to the larger id."""
-    ok = parsed.where(usable(parsed))
+    ok = usable_reports(parsed)
     w = Window.partitionBy("series_id", "report_date").orderBy(F.desc("received_at"), F.desc("filing_id"))
     return ok.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
@@ -291,17 +296,19 @@ def class_table(reports: DataFrame) -> DataFrame:
 
 
 def _holdings(reports: DataFrame) -> DataFrame:
-    c = reports.select("series_id", "report_date", F.explode("classes").alias("c"))
-    return c.select("series_id", "report_date", F.col("c.class_id").alias("class_id"),
+    c = reports.select("series_id", "report_date", "form", F.explode("classes").alias("c"))
+    return c.select("series_id", "report_date", "form", F.col("c.class_id").alias("class_id"),
                     F.explode("c.holdings").alias("h"))
 
 
-def holdings_table(reports: DataFrame) -> DataFrame:
+def holdings_table(reports: DataFrame, with_form: bool = False) -> DataFrame:
+    """One row per holding; ``with_form`` adds the report's base form version."""
     h = _holdings(reports)
+    extra = ["form"] if with_form else []
     return h.select("class_id", "report_date", F.col("h.issuer_number").alias("issuer_number"), "series_id",
                     F.col("h.issuer_name").alias("issuer_name"), F.col("h.category").alias("category"),
                     F.col("h.value").alias("value"), F.col("h.yield").alias("yield"),
-                    F.year("report_date").cast("int").alias("year"))
+                    F.year("report_date").cast("int").alias("year"), *extra)
 
 
 def collateral_table(reports: DataFrame) -> DataFrame:
