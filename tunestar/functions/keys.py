@@ -41,6 +41,7 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id", bucket: Co
     ).fillna(0, ["_offset"])
     within = Window.partitionBy("_bucket").orderBy(*order)
     numbered = tagged.withColumn("_rank", F.row_number().over(within))
-    return (numbered.join(offsets, "_bucket")
-            .withColumn(id_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
-            .drop("_bucket", "_rank", "_offset"))
+    offsets = offsets.withColumnRenamed("_bucket", "_b")
+    joined = numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_b"]))
+    return (joined.withColumn(id_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
+            .drop("_bucket", "_b", "_rank", "_offset"))

@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_ms_to_ntz(ms: Column) -> Column:
     """Epoch milliseconds to a UTC wall-clock timestamp, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH)
+    return F.timestamp_add("MILLISECOND", ms, _epoch())
 
 
 def epoch_ms_to_second(ms: Column) -> Column:
     """Epoch milliseconds to a UTC wall-clock timestamp cut to whole seconds."""
-    return F.timestamp_add("SECOND", F.floor(ms / F.lit(1000)), _EPOCH)
+    return F.timestamp_add("SECOND", F.floor(ms / F.lit(1000)), _epoch())
 
 
 def epoch_ms_to_date(ms: Column) -> Column:
@@ -30,7 +33,7 @@ def epoch_ms_to_date(ms: Column) -> Column:
 
 def ntz_to_epoch_ms(ts: Column) -> Column:
     """Inverse of :func:`epoch_ms_to_ntz`."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, ts)
+    return F.timestamp_diff("MILLISECOND", _epoch(), ts)
 
 
 def weekday_sunday_zero(ts: Column) -> Column:
@@ -62,4 +65,4 @@ def year_month(ts: Column) -> Column:
 
 def second_floor(ts: Column) -> Column:
     """A wall-clock timestamp cut to whole seconds, staying ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", F.floor(ntz_to_epoch_ms(ts) / F.lit(1000)), _EPOCH)
+    return F.timestamp_add("SECOND", F.floor(ntz_to_epoch_ms(ts) / F.lit(1000)), _epoch())
