@@ -8,36 +8,41 @@ from pyspark.sql import functions as F
 # Widest text a staged column keeps, in UTF-8 bytes.
 DEFAULT_WIDTH = 256
 
-# White space recognised by the cleaning rules: space, tab, newline, carriage return
-# (plus vertical tab and form feed, which Java's \s also covers).
-_BLANK = r"^\s*$"
-_PADDED = r"^\s|\s$"
+# White space recognised by the cleaning rules: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def _ws() -> Column:
+    return F.lit(WHITE_SPACE)
+
+
+def trim_ws(c: Column) -> Column:
+    """Remove surrounding white space of any kind (``trim`` alone only removes spaces)."""
+    return F.btrim(c, _ws())
 
 
 def blank_to_null(c: Column) -> Column:
     """Empty text or text made only of white space becomes NULL; other text is kept as is."""
-    return F.when(~c.rlike(_BLANK), c)
+    return F.when(trim_ws(c) != "", c)
 
 
 def is_blank(c: Column) -> Column:
     """Non-empty text made only of white space."""
-    return (F.length(c) > 0) & c.rlike(_BLANK)
+    return (c != "") & (trim_ws(c) == "")
 
 
 def is_padded(c: Column) -> Column:
     """Text that is not blank but begins or ends with white space."""
-    return ~c.rlike(_BLANK) & c.rlike(_PADDED)
-
-
-def trim_ws(c: Column) -> Column:
-    """Remove surrounding white space of any kind (``trim`` alone only removes spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    t = trim_ws(c)
+    return (t != "") & (t != c)
 
 
 def truncate_utf8(c: Column, width: int = DEFAULT_WIDTH) -> Column:
     """Longest whole-character prefix of ``c`` that fits in ``width`` UTF-8 bytes.
 
-    The byte prefix is decoded leniently; a character cut in half turns into one
+    Short values pass through after one length check.  For long ones the byte
+    prefix is decoded leniently; a character cut in half turns into one
     replacement mark at the end, so the wanted prefix of the original text has
     either as many characters as the decoded bytes or one fewer.
     """
@@ -51,4 +56,3 @@ def truncate_utf8(c: Column, width: int = DEFAULT_WIDTH) -> Column:
 def clean_text(c: Column, width: int = DEFAULT_WIDTH) -> Column:
     """Staging rule for text: blank to NULL, then cut to ``width`` bytes."""
     return truncate_utf8(blank_to_null(c), width)
-

@@ -31,9 +31,9 @@ def epoch_ms_to_date(ms: Column) -> Column:
     return F.to_date(epoch_ms_to_ntz(ms))
 
 
-def ntz_to_epoch_ms(ts: Column) -> Column:
-    """Inverse of :func:`epoch_ms_to_ntz`."""
-    return F.timestamp_diff("MILLISECOND", _epoch(), ts)
+def minute_key(ts: Column) -> Column:
+    """yyyyMMddHHmm of a wall-clock timestamp as a number: increases with time."""
+    return F.date_format(ts, "yyyyMMddHHmm").cast("bigint")
 
 
 def weekday_sunday_zero(ts: Column) -> Column:
@@ -64,5 +64,8 @@ def year_month(ts: Column) -> Column:
 
 
 def second_floor(ts: Column) -> Column:
-    """A wall-clock timestamp cut to whole seconds, staying ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", F.floor(ntz_to_epoch_ms(ts) / F.lit(1000)), _epoch())
+    """A wall-clock timestamp cut to whole seconds, staying ``timestamp_ntz``.
+
+    Built from its calendar fields, so no time zone takes part."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                                F.second(ts))

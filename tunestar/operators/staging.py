@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.functions.text import clean_text
+from tunestar.functions.text import blank_to_null, truncate_utf8
 from tunestar.functions.timeparts import epoch_ms_to_ntz
 from tunestar.schemas import LOG_TEXT_COLUMNS, SONG_TEXT_COLUMNS
 
 WHOLE = "decimal(18,0)"
 
 
+def _blanks_first(df: DataFrame, names: list[str]) -> DataFrame:
+    """Blank text to NULL as its own projection, so the width rule that follows
+    reads each cleaned value instead of repeating the blank test inside it."""
+    return df.select(*[blank_to_null(F.col(n)).alias(n) if n in names else F.col(n) for n in df.columns])
+
+
 def stage_events(log: DataFrame, whole_numbers: bool = False) -> DataFrame:
     """Stage activity-log rows: clean text, type the user id, convert the epoch time.
 
@@ -25,13 +31,14 @@ def stage_events(log: DataFrame, whole_numbers: bool = False) -> DataFrame:
     timestamp and ``userId`` an int ('' gives NULL).  With ``whole_numbers``,
     ``length`` becomes ``decimal(18,0)``.
     """
+    log = _blanks_first(log, LOG_TEXT_COLUMNS + ["userId"])
     cols = []
     for name in log.columns:
         c = F.col(name)
         if name in LOG_TEXT_COLUMNS:
-            c = clean_text(c)
+            c = truncate_utf8(c)
         elif name == "userId":
-            c = clean_text(c).cast("int")
+            c = truncate_utf8(c).cast("int")
         elif name == "ts":
             c = epoch_ms_to_ntz(c)
         elif name == "length" and whole_numbers:
@@ -42,11 +49,12 @@ def stage_events(log: DataFrame, whole_numbers: bool = False) -> DataFrame:
 
 def stage_songs(catalog: DataFrame, whole_numbers: bool = False) -> DataFrame:
     """Stage catalogue records: clean text; with ``whole_numbers`` round numbers to decimal(18,0)."""
+    catalog = _blanks_first(catalog, SONG_TEXT_COLUMNS)
     cols = []
     for name in catalog.columns:
         c = F.col(name)
         if name in SONG_TEXT_COLUMNS:
-            c = clean_text(c)
+            c = truncate_utf8(c)
         elif whole_numbers and name in ("duration", "artist_latitude", "artist_longitude"):
             c = c.cast(WHOLE)
         cols.append(c.alias(name))

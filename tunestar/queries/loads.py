@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.keys import dense_ids
-from tunestar.functions.timeparts import ntz_to_epoch_ms
+from tunestar.functions.timeparts import minute_key
 from tunestar.operators import star
 from tunestar.operators.quality import check_non_empty, null_counts, row_counts
 from tunestar.plans import fundload, hourly, warehouse
@@ -26,9 +26,6 @@ from tunestar.session import fresh_dir
 from tunestar.sources import landing, profile
 from tunestar.sources.tables import PROJECT_TABLES, read_table
 
-DECEMBER = dt.datetime(2018, 12, 1)
-
-
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
@@ -144,9 +141,8 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     database = _database("facts")
     ensure_database(spark, database, fresh_dir(spark, "facts"))
     create_table(spark, database, "songplays", fact.schema)
-    ms = ntz_to_epoch_ms(F.col("start_time"))
-    cut = int((DECEMBER - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
-    nov, dec = fact.where(ms < cut), fact.where(ms >= cut)
+    cut = F.expr("TIMESTAMP_NTZ'2018-12-01 00:00:00'")
+    nov, dec = fact.where(F.col("start_time") < cut), fact.where(F.col("start_time") >= cut)
     for batch in (nov, dec, dec):
         append_rows(batch, f"{database}.songplays")
     return spark.table(f"{database}.songplays")
@@ -187,8 +183,7 @@ def dense_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = star_queries.songplays_warehouse(spark, data_dir).drop("songplay_id")
     order = [F.col(c).asc_nulls_first() for c in
              ("start_time", "user_id", "session_id", "song_id", "artist_id", "level", "location", "user_agent")]
-    minute = F.floor(ntz_to_epoch_ms(F.col("start_time")) / F.lit(60_000))
-    out = dense_ids(fact, order, "songplay_id", bucket=minute)
+    out = dense_ids(fact, order, "songplay_id", bucket=minute_key(F.col("start_time")))
     return out.select("songplay_id", *fact.columns)
 
 
