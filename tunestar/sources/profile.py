@@ -14,13 +14,15 @@ def source_manifest(lines: DataFrame, prefix: str = "") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("body") + 1).cast("bigint").alias("bytes")))
 
 
-def _kind(schema: F.Column) -> F.Column:
-    """Kind of one JSON value from its variant type name."""
+def _kind(schema: F.Column, text: F.Column) -> F.Column:
+    """Kind of one JSON value: its variant type says number, text or boolean; for
+    numbers the written form decides integer or fraction, since the variant keeps
+    ``796.0`` as the integer 796."""
     s = F.upper(schema)
+    number = s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | s.startswith("DECIMAL")
     return (F.when(s == "VOID", F.lit(None))
-            .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
-            .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("int"))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("frac"))
+            .when(number & text.rlike("[.eE]"), F.lit("frac"))
+            .when(number, F.lit("int"))
             .when(s == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("string")))
 
@@ -33,12 +35,14 @@ def source_profile(lines: DataFrame) -> DataFrame:
     booleans, 'string' otherwise, and 'null' when no value is non-null.
     """
     parsed = (lines.where(F.col("path").rlike("^(log_data|song_data)/"))
-              .select(F.split("path", "/")[0].alias("source"), F.try_parse_json("body").alias("v"))
+              .select(F.split("path", "/")[0].alias("source"), F.try_parse_json("body").alias("v"),
+                      F.from_json("body", "map<string,string>").alias("m"))
               .where(F.schema_of_variant("v").startswith("OBJECT")))
     records = parsed.groupBy("source").agg(F.count(F.lit(1)).alias("records"))
-    fields = parsed.select("source", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
+    fields = parsed.select("source", "m",
+                           F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
     kinds = fields.select("source", F.col("key").alias("field"),
-                          _kind(F.schema_of_variant("value")).alias("kind"))
+                          _kind(F.schema_of_variant("value"), F.try_element_at("m", F.col("key"))).alias("kind"))
     per = (kinds.groupBy("source", "field")
            .agg(F.count("kind").alias("non_null"),
                 F.count_if(F.col("kind") == "int").alias("ints"),
