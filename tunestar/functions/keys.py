@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.functions.timeparts import second_text
+
 
 def play_id(session_id: Column, start_time: Column) -> Column:
     """Lower-case hex MD5 of the session number followed by the second-resolution time.
 
     NULL when either part is NULL, as text concatenation is.
     """
-    text = F.concat(session_id.cast("string"), F.date_format(start_time, "yyyy-MM-dd HH:mm:ss"))
+    text = F.concat(session_id.cast("string"), second_text(start_time))
     return F.md5(text)
 
 

@@ -33,7 +33,8 @@ def epoch_ms_to_date(ms: Column) -> Column:
 
 def minute_key(ts: Column) -> Column:
     """yyyyMMddHHmm of a wall-clock timestamp as a number: increases with time."""
-    return F.date_format(ts, "yyyyMMddHHmm").cast("bigint")
+    return (F.year(ts).cast("bigint") * 100_000_000 + F.month(ts) * 1_000_000 + F.dayofmonth(ts) * 10_000
+            + F.hour(ts) * 100 + F.minute(ts))
 
 
 def weekday_sunday_zero(ts: Column) -> Column:
@@ -59,8 +60,21 @@ def calendar_parts(ts: Column, weekday: Column) -> list[Column]:
 
 
 def year_month(ts: Column) -> Column:
-    """'yyyy-MM' of a timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    """'yyyy-MM' of a wall-clock timestamp, built from its fields (no time zone involved)."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
+
+
+def second_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of a wall-clock timestamp, built from its fields."""
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts), F.second(ts))
+    return F.when(ts.isNotNull(), text)
+
+
+def millisecond_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss.SSS' of a wall-clock timestamp, built from its fields."""
+    millis = (F.floor(F.date_part(F.lit("SECOND"), ts) * 1000) % 1000).cast("int")
+    return F.when(ts.isNotNull(), F.format_string("%s.%03d", second_text(ts), millis))
 
 
 def second_floor(ts: Column) -> Column:

@@ -185,3 +185,35 @@ def level_change_users(log: DataFrame) -> DataFrame:
     return (users.where(F.col("lo") != F.col("hi"))
             .select("user_id", "switches", epoch_ms_to_ntz(F.col("_first_paid")).alias("first_paid"),
                     "last_level"))
+
+
+def artist_listeners_monthly(log: DataFrame) -> DataFrame:
+    """Per (month, artist): plays, distinct listeners, and the listeners of the calendar
+    month before (NULL when the artist had no plays then).
+
+    The previous month is found by an equi-join of the monthly table with itself
+    shifted one month, so no window has to hold an artist's whole history.
+    """
+    ts = epoch_ms_to_ntz(F.col("ts"))
+    p = plays(log).where(F.col("artist").isNotNull() & F.col("ts").isNotNull())
+    monthly = (p.groupBy(F.trunc(F.to_date(ts), "month").alias("m"), "artist")
+               .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct(known_user()).alias("listeners")))
+    before = monthly.select(F.add_months("m", 1).alias("m"), "artist", F.col("listeners").alias("prev_listeners"))
+    return (monthly.join(before, ["m", "artist"], "left")
+            .select(F.format_string("%04d-%02d", F.year("m"), F.month("m")).alias("month"), "artist", "plays",
+                    "listeners", "prev_listeners"))
+
+
+def cancelled_users(log: DataFrame) -> DataFrame:
+    """Users who confirmed a cancellation: when they first did, their plays before it,
+    and the level of their last row before it."""
+    known = log.where(known_user().isNotNull() & F.col("ts").isNotNull())
+    cancelled = (known.where(F.col("page") == "Cancellation Confirmation")
+                 .groupBy("userId").agg(F.min("ts").alias("cancel_ts")))
+    before = known.join(cancelled, "userId").where(F.col("ts") < F.col("cancel_ts"))
+    stats = before.groupBy("userId").agg(
+        F.count(F.when(F.col("page") == "NextSong", 1)).alias("plays_before"),
+        F.max_by("level", F.struct("ts", "itemInSession", "level")).alias("last_level"))
+    return (cancelled.join(stats, "userId", "left")
+            .select(F.col("userId").cast("int").alias("user_id"), epoch_ms_to_ntz(F.col("cancel_ts")).alias("cancelled_at"),
+                    F.coalesce(F.col("plays_before"), F.lit(0)).alias("plays_before"), "last_level"))

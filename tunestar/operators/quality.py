@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.functions.timeparts import millisecond_text
+
 log = logging.getLogger(__name__)
 
 
@@ -63,8 +65,7 @@ def duplicate_keys(table_name: str, df: DataFrame, key: str) -> DataFrame:
 
     Timestamps are shown as 'yyyy-MM-dd HH:mm:ss.SSS'."""
     dtype = df.schema[key].dataType.simpleString()
-    text = F.date_format(F.col(key), "yyyy-MM-dd HH:mm:ss.SSS") if dtype.startswith("timestamp") \
-        else F.col(key).cast("string")
+    text = millisecond_text(F.col(key)) if dtype.startswith("timestamp") else F.col(key).cast("string")
     return (df.where(F.col(key).isNotNull()).groupBy(text.alias("key_value"))
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
             .select(F.lit(table_name).alias("table_name"), "key_value", "copies"))

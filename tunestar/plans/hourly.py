@@ -78,24 +78,28 @@ def not_null(df: DataFrame, columns: list[str]):
 
 def load_checked(df: DataFrame, database: str, name: str, replace: bool) -> None:
     """Load rows satisfying the table's NOT NULL columns; set the rest aside."""
-    good, bad = not_null(df, REQUIRED[name])
+    rows = df.persist()
+    good, bad = not_null(rows, REQUIRED[name])
     append_rows(bad, f"{database}.{name}_violations")
     (replace_rows if replace else append_rows)(good, f"{database}.{name}")
+    rows.unpersist()
 
 
-def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: str, run_date: dt.date,
-               songs_staged: bool = False) -> DataFrame:
-    """One scheduled run for ``run_date``; returns each star table's row count afterwards.
+def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: str, run_date: dt.date) -> DataFrame:
+    """One scheduled run for ``run_date``; returns each star table's row count afterwards."""
+    create_star_tables(spark, database, location)
+    replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
+    _run_date(spark, lines, database, run_date)
+    return row_counts(spark, [(n, spark.table(f"{database}.{n}")) for n in STAR_TABLES])
+
 
-    With ``songs_staged`` the songs staging table already holds all song files
-    (a catch-up stages them once instead of once per date).
+def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date) -> None:
+    """Stage the date's log files, append the fact, refresh the dimensions and check them.
+
+    The songs staging table must already hold the staged song files.
     """
-    create_star_tables(spark, database, location)
     events = landing.loaded(landing.stage_log_lines(landing.log_slice(lines, run_date)))
     replace_rows(events, f"{database}.staging_events")
-    if not songs_staged:
-        replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
-
     ev, so = to_whole_numbers(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
     load_checked(star.songplays_hourly(ev, so), database, "songplays", replace=False)
     load_checked(star.users_hourly(ev), database, "users", replace=True)
@@ -103,7 +107,6 @@ def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: s
     load_checked(star.artists_hourly(so), database, "artists", replace=True)
     load_checked(star.time_hourly(spark.table(f"{database}.songplays")), database, "time", replace=True)
     check_non_empty(spark, [(n, spark.table(f"{database}.{n}")) for n in CHECKED])
-    return row_counts(spark, [(n, spark.table(f"{database}.{n}")) for n in STAR_TABLES])
 
 
 def completed_dates(spark: SparkSession, database: str) -> set[dt.date]:
@@ -119,12 +122,13 @@ def run_backfill(spark: SparkSession, lines: DataFrame, database: str, location:
     """
     create_star_tables(spark, database, location)
     done = completed_dates(spark, database)
+    # All song files are staged once; every run of the catch-up would stage the same rows.
     replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
     day = first
     while day <= last:
         if day not in done:
             try:
-                run_hourly(spark, lines, database, location, day, songs_staged=True)
+                _run_date(spark, lines, database, day)
             except DataQualityError as exc:
                 raise DataQualityError(f"run for {day.isoformat()} failed: {exc}") from exc
             append_rows(spark.createDataFrame([(day,)], PROGRESS), f"{database}.run_progress")

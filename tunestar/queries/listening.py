@@ -125,3 +125,11 @@ def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_users(_log(spark, data_dir))
+
+
+def artist_listeners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.artist_listeners_monthly(_log(spark, data_dir))
+
+
+def cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.cancelled_users(_log(spark, data_dir))

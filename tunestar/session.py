@@ -8,7 +8,6 @@ private folder, so tests and laptops work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -69,7 +69,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path.replace("file://", "") and (path.startswith("file:") or path.startswith("/")) \
-        and os.path.isabs(local_path(path))

@@ -102,15 +102,27 @@ def timed_plays(log_stream: DataFrame) -> DataFrame:
             .select(F.col("userId").cast("int").alias("user_id"), epoch_ms_to_ntz(F.col("ts")).alias("ts")))
 
 
-def listening_windows(play_times: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per user, plays grouped into windows closed by ``gap`` of silence.
-
-    window_end is the last play plus the gap, as ``session_window`` defines it.
+def listening_windows(play_times: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, plays grouped into windows closed by ``gap_minutes`` of silence.
+
+    window_end is the last play plus the gap.  Windows are first cut inside
+    (user, day) slices in parallel, so one very active user is spread over
+    many tasks; then, per user, consecutive slice windows whose gap is within
+    the limit are merged.  The second step orders windows, not plays, so it
+    stays small.
     """
-    w = F.session_window("ts", gap)
-    return (play_times.groupBy("user_id", w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("plays"))
-            .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays"))
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    sliced = (play_times.groupBy("user_id", F.to_date("ts").alias("day"),
+                                 F.session_window("ts", f"{gap_minutes} minutes").alias("w"))
+              .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("plays")))
+    order = Window.partitionBy("user_id").orderBy("first", "last")
+    prev_last = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = sliced.withColumn("new", F.when(prev_last.isNull() | (F.col("first") > prev_last + gap), 1)
+                               .otherwise(0))
+    numbered = starts.withColumn("wid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("user_id", "wid")
+            .agg(F.min("first").alias("window_start"), F.max("last").alias("_last"), F.sum("plays").alias("plays"))
+            .select("user_id", "window_start", (F.col("_last") + gap).alias("window_end"), "plays"))
 
 
 def stage_landing_stream(lines_stream: DataFrame, staged_sink: str, rejects_sink: str, checkpoint: str) -> None:
