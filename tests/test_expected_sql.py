@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what the SQL returns, on two data sets."""
+"""Every query that has expected-result SQL returns exactly what the SQL returns, on two data sets."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, data):
+def test_matches_expected_sql(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     df = query(name)(spark, data_dir)
     assert_same_bag(df, (SQL_DIR / f"{name}.sql").read_text(), data_dir)

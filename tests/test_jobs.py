@@ -51,6 +51,8 @@ def test_catch_up_resumes_after_stop(spark, sf0001):
     hourly.run_backfill(spark, lines, db, loc, first, dt.date(2018, 11, 2))
     done = hourly.completed_dates(spark, db)
     assert done == {dt.date(2018, 11, 1), dt.date(2018, 11, 2)}
+    # A stop after the next date's fact was written but before the date was recorded as done.
+    hourly._run_date(spark, lines, db, dt.date(2018, 11, 3), replace_date=True)
     resumed = {r.table_name: r.row_count for r in hourly.run_backfill(spark, lines, db, loc, first, last).collect()}
     fresh_db = _db("bf")
     straight = {r.table_name: r.row_count for r in

@@ -5,8 +5,12 @@ appends the date's fact rows, replaces the user, song and artist dimensions,
 rebuilds time from the whole fact table, and checks that the dimensions are
 not empty.  Rows with NULL in a NOT NULL column are set aside, not loaded.
 
-The catch-up records each completed date in a progress table, so a restarted
-catch-up continues with the first date not completed.
+The fact table is partitioned by run date.  A scheduled run appends to it, so
+running a date twice repeats its rows, as an append-only load does.  The
+catch-up records each completed date in a progress table and writes each
+date's fact rows by replacing that date's partition: a restarted catch-up
+continues with the first date not completed, and a date interrupted after its
+fact was written replaces those rows instead of adding them twice.
 """
 
 from __future__ import annotations
@@ -37,7 +41,8 @@ REQUIRED = {
     "time": ["start_time"],
 }
 CHECKED = ["users", "songs", "artists"]
-PROGRESS = StructType([StructField("run_date", DateType())])
+RUN_DATE = "run_date"
+PROGRESS = StructType([StructField(RUN_DATE, DateType())])
 
 
 def to_whole_numbers(events: DataFrame | None = None, songs: DataFrame | None = None):
@@ -64,11 +69,21 @@ def create_star_tables(spark: SparkSession, database: str, location: str) -> Non
     create_table(spark, database, "staging_events", STAGED_EVENTS)
     create_table(spark, database, "staging_songs", STAGED_SONGS)
     for name, schema in _empty_star(spark).items():
-        create_table(spark, database, name, schema)
+        if name == "songplays":
+            create_table(spark, database, name, StructType(schema.fields + [StructField(RUN_DATE, DateType())]),
+                         partition_by=[RUN_DATE])
+        else:
+            create_table(spark, database, name, schema)
         create_table(spark, database, f"{name}_violations", schema)
     create_table(spark, database, "run_progress", PROGRESS)
 
 
+def star_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A star table as its builder defines it (the fact without its run-date partition)."""
+    df = spark.table(f"{database}.{name}")
+    return df.drop(RUN_DATE) if name == "songplays" else df
+
+
 def not_null(df: DataFrame, columns: list[str]):
     ok = F.lit(True)
     for c in columns:
@@ -85,15 +100,28 @@ def load_checked(df: DataFrame, database: str, name: str, replace: bool) -> None
     rows.unpersist()
 
 
+def load_fact(df: DataFrame, database: str, run_date: dt.date, replace_date: bool) -> None:
+    """Load a run's fact rows into the run-date partition, appending or replacing that partition."""
+    rows = df.persist()
+    good, bad = not_null(rows, REQUIRED["songplays"])
+    append_rows(bad, f"{database}.songplays_violations")
+    dated = good.withColumn(RUN_DATE, F.lit(run_date))
+    if replace_date:
+        dated.write.option("partitionOverwriteMode", "dynamic").insertInto(f"{database}.songplays", overwrite=True)
+    else:
+        append_rows(dated, f"{database}.songplays")
+    rows.unpersist()
+
+
 def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: str, run_date: dt.date) -> DataFrame:
     """One scheduled run for ``run_date``; returns each star table's row count afterwards."""
     create_star_tables(spark, database, location)
     replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
-    _run_date(spark, lines, database, run_date)
-    return row_counts(spark, [(n, spark.table(f"{database}.{n}")) for n in STAR_TABLES])
+    _run_date(spark, lines, database, run_date, replace_date=False)
+    return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])
 
 
-def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date) -> None:
+def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date, replace_date: bool) -> None:
     """Stage the date's log files, append the fact, refresh the dimensions and check them.
 
     The songs staging table must already hold the staged song files.
@@ -101,11 +129,11 @@ def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt
     events = landing.loaded(landing.stage_log_lines(landing.log_slice(lines, run_date)))
     replace_rows(events, f"{database}.staging_events")
     ev, so = to_whole_numbers(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
-    load_checked(star.songplays_hourly(ev, so), database, "songplays", replace=False)
+    load_fact(star.songplays_hourly(ev, so), database, run_date, replace_date)
     load_checked(star.users_hourly(ev), database, "users", replace=True)
     load_checked(star.songs_hourly(so), database, "songs", replace=True)
     load_checked(star.artists_hourly(so), database, "artists", replace=True)
-    load_checked(star.time_hourly(spark.table(f"{database}.songplays")), database, "time", replace=True)
+    load_checked(star.time_hourly(star_table(spark, database, "songplays")), database, "time", replace=True)
     check_non_empty(spark, [(n, spark.table(f"{database}.{n}")) for n in CHECKED])
 
 
@@ -128,10 +156,10 @@ def run_backfill(spark: SparkSession, lines: DataFrame, database: str, location:
     while day <= last:
         if day not in done:
             try:
-                _run_date(spark, lines, database, day)
+                _run_date(spark, lines, database, day, replace_date=True)
             except DataQualityError as exc:
                 raise DataQualityError(f"run for {day.isoformat()} failed: {exc}") from exc
             append_rows(spark.createDataFrame([(day,)], PROGRESS), f"{database}.run_progress")
             log.info("completed run for %s", day)
         day += dt.timedelta(days=1)
-    return row_counts(spark, [(n, spark.table(f"{database}.{n}")) for n in STAR_TABLES])
+    return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])

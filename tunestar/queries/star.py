@@ -9,7 +9,6 @@ session's shared folder) and returned as read back from that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunestar.operators import star
 from tunestar.operators.staging import stage_events, stage_songs
