@@ -50,11 +50,14 @@ def run_warehouse(spark: SparkSession, lines: DataFrame, database: str, location
     empty_songs = spark.createDataFrame([], STAGED_SONGS)
     reset_tables(spark, database, {k: v.schema for k, v in build_star(empty_events, empty_songs).items()})
 
-    events = landing.stage_log_lines(lines)
-    songs = landing.stage_song_files(lines)
+    # Parsed once, then split into staged rows and rejects.
+    events = landing.stage_log_lines(lines).persist()
+    songs = landing.stage_song_files(lines).persist()
     append_rows(landing.loaded(events), f"{database}.staging_events")
     append_rows(landing.loaded(songs), f"{database}.staging_songs")
     append_rows(landing.rejected(events).unionByName(landing.rejected(songs)), f"{database}.staging_rejects")
+    events.unpersist()
+    songs.unpersist()
 
     staged = build_star(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
     for name in STAR_TABLES:

@@ -191,24 +191,33 @@ def dense_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events staged from every log line; rejected lines written aside."""
+    out = fresh_dir(spark, "log_staging")
     parsed = landing.stage_log_lines(_lines(spark, data_dir))
-    write_parquet(landing.rejected(parsed), fresh_dir(spark, "log_rejects"))
-    return landing.loaded(parsed)
+    write_parquet(parsed, f"{out}/parsed")
+    staged = spark.read.parquet(f"{out}/parsed")
+    write_parquet(landing.rejected(staged), f"{out}/rejects")
+    return landing.loaded(staged)
 
 
 def stage_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed songs staged from every song file; rejected files written aside."""
+    out = fresh_dir(spark, "song_staging")
     parsed = landing.stage_song_files(_lines(spark, data_dir))
-    write_parquet(landing.rejected(parsed), fresh_dir(spark, "song_rejects"))
-    return landing.loaded(parsed)
+    write_parquet(parsed, f"{out}/parsed")
+    staged = spark.read.parquet(f"{out}/parsed")
+    write_parquet(landing.rejected(staged), f"{out}/rejects")
+    return landing.loaded(staged)
 
 
 def stage_log_lines_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events staged through an ordered JSON path list, one path per column."""
     lines = landing.under(_lines(spark, data_dir), landing.LOG_PREFIX)
+    out = fresh_dir(spark, "path_staging")
     parsed = landing.parse_json_paths(lines, landing.default_json_paths(STAGED_EVENTS), STAGED_EVENTS)
-    write_parquet(landing.rejected(parsed), fresh_dir(spark, "path_rejects"))
-    return landing.loaded(parsed)
+    write_parquet(parsed, f"{out}/parsed")
+    staged = spark.read.parquet(f"{out}/parsed")
+    write_parquet(landing.rejected(staged), f"{out}/rejects")
+    return landing.loaded(staged)
 
 
 def stage_log_slice(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2018, 11, 15)) -> DataFrame:
