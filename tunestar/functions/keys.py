@@ -22,8 +22,9 @@ def unique_id() -> Column:
     return F.monotonically_increasing_id()
 
 
-def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id", bucket: Column | None = None) -> DataFrame:
-    """Number rows 0, 1, 2, ... without gaps in the given total order, at scale.
+def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id", bucket: Column | None = None,
+              start: int = 0, step: int = 1) -> DataFrame:
+    """Number rows start, start + step, ... without gaps in the given total order, at scale.
 
     A plain ``row_number`` over the whole table runs in one task.  Instead rows
     are split into ordered buckets (``bucket`` must be monotone in ``order``: if
@@ -45,5 +46,6 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id", bucket: Co
     numbered = tagged.withColumn("_rank", F.row_number().over(within))
     offsets = offsets.withColumnRenamed("_bucket", "_b")
     joined = numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_b"]))
-    return (joined.withColumn(id_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
+    position = F.col("_offset") + F.col("_rank") - 1
+    return (joined.withColumn(id_col, (F.lit(start) + F.lit(step) * position).cast("bigint"))
             .drop("_bucket", "_b", "_rank", "_offset"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 # Widest text a staged column keeps, in UTF-8 bytes.
 DEFAULT_WIDTH = 256
 
-# White space recognised by the cleaning rules: space, tab, newline, carriage return,
-# form feed and vertical tab.
-WHITE_SPACE = " \t\n\r\f\u000b"
+# White space recognised by the cleaning rules: space, tab, newline, carriage return.
+WHITE_SPACE = " \t\n\r"
 
 
 def _ws() -> Column:

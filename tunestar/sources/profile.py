@@ -55,3 +55,17 @@ def source_profile(lines: DataFrame) -> DataFrame:
              .when(F.col("bools") == n, F.lit("boolean"))
              .otherwise(F.lit("string")))
     return per.join(records, "source").select("source", "field", dtype.alias("type"), "non_null", "records")
+
+
+def file_manifest(spark, root: str, prefix: str = "") -> DataFrame:
+    """Text files under ``root`` whose relative path starts with ``prefix``: line count and size.
+
+    Reads the folder as text once, so the line counts come from the executors;
+    sizes are the files' byte sizes as stored.
+    """
+    base = root.rstrip("/")
+    text = (spark.read.option("recursiveFileLookup", True).text(base)
+            .select(F.col("_metadata.file_path").alias("full"), F.col("_metadata.file_size").alias("size")))
+    rel = F.substring_index(F.col("full"), base.split(":", 1)[-1].rstrip("/") + "/", -1)
+    files = text.select(rel.alias("path"), "size").where(F.col("path").startswith(prefix))
+    return files.groupBy("path").agg(F.count(F.lit(1)).alias("lines"), F.max("size").alias("bytes"))

@@ -106,23 +106,30 @@ def listening_windows(play_times: DataFrame, gap_minutes: int = 30) -> DataFrame
     """Per user, plays grouped into windows closed by ``gap_minutes`` of silence.
 
     window_end is the last play plus the gap.  Windows are first cut inside
-    (user, day) slices in parallel, so one very active user is spread over
-    many tasks; then, per user, consecutive slice windows whose gap is within
-    the limit are merged.  The second step orders windows, not plays, so it
-    stays small.
+    (user, day) slices in parallel, so a very active user is spread over many
+    tasks.  Only the first and last window of a day can continue into the
+    neighbouring day; those edge windows (at most two per user and day) are
+    chained per user, and the windows inside a day pass through unchanged.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     sliced = (play_times.groupBy("user_id", F.to_date("ts").alias("day"),
                                  F.session_window("ts", f"{gap_minutes} minutes").alias("w"))
               .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("plays")))
+    # A day holds few windows: they are separated by more than the gap.
+    in_day = Window.partitionBy("user_id", "day")
+    edge = (F.col("first") == F.min("first").over(in_day)) | (F.col("last") == F.max("last").over(in_day))
+    marked = sliced.withColumn("edge", edge)
     order = Window.partitionBy("user_id").orderBy("first", "last")
     prev_last = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = sliced.withColumn("new", F.when(prev_last.isNull() | (F.col("first") > prev_last + gap), 1)
-                               .otherwise(0))
-    numbered = starts.withColumn("wid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("user_id", "wid")
-            .agg(F.min("first").alias("window_start"), F.max("last").alias("_last"), F.sum("plays").alias("plays"))
-            .select("user_id", "window_start", (F.col("_last") + gap).alias("window_end"), "plays"))
+    edges = (marked.where("edge")
+             .withColumn("new", F.when(prev_last.isNull() | (F.col("first") > prev_last + gap), 1).otherwise(0))
+             .withColumn("wid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("user_id", "wid")
+             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays")))
+    inner = marked.where(~F.col("edge")).select("user_id", "first", "last", "plays")
+    windows = edges.select("user_id", "first", "last", "plays").unionByName(inner)
+    return windows.select("user_id", F.col("first").alias("window_start"),
+                          (F.col("last") + gap).alias("window_end"), F.col("plays").cast("bigint").alias("plays"))
 
 
 def stage_landing_stream(lines_stream: DataFrame, staged_sink: str, rejects_sink: str, checkpoint: str) -> None:
