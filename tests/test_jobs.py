@@ -58,6 +58,16 @@ def test_catch_up_resumes_after_stop(spark, sf0001):
     straight = {r.table_name: r.row_count for r in
                 hourly.run_backfill(spark, lines, fresh_db, tempfile.mkdtemp(), first, last).collect()}
     assert resumed == straight
+    # The fact is the bag union of every date's play rows with the required columns set.
+    expected = 0
+    songs = landing.loaded(landing.stage_song_files(lines))
+    so = hourly.to_whole_numbers(songs=songs)
+    for d in (first + dt.timedelta(days=i) for i in range(4)):
+        ev = landing.loaded(landing.stage_log_lines(landing.log_slice(lines, d)))
+        ev = hourly.to_whole_numbers(events=ev)
+        fact = star.songplays_hourly(ev, so)
+        expected += fact.where("playid is not null and start_time is not null and userid is not null").count()
+    assert straight["songplays"] == expected and expected > 0
 
 
 def test_non_empty_check_names_first_empty_table(spark):
@@ -109,3 +119,9 @@ def test_partitioned_songs_round_trip(spark, sf0001):
     assert back.schema == SONGS_PARTITIONED
     cols = ["song_id", "title", "duration", "year", "artist_id"]
     assert back.exceptAll(songs.select(*cols)).count() == 0 and songs.select(*cols).exceptAll(back).count() == 0
+
+
+def test_missing_table_is_named(spark, tmp_path):
+    from tunestar.queries import loads
+    with pytest.raises(DataQualityError, match="play_log"):
+        loads.tables_non_empty(spark, str(tmp_path))

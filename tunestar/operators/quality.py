@@ -37,14 +37,18 @@ def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]]) ->
 def check_non_empty(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
     """Count each table; raise naming the first table (in list order) that has no rows
     or cannot be read.  Logs every count and returns the counts."""
-    counted = []
-    for name, df in tables:
-        try:
-            n = df.count()
-        except Exception as exc:
-            raise DataQualityError(f"Data quality check failed: {name} could not be read ({exc})") from exc
+    try:
+        # All counts in one Spark job.
+        counted = [(r.table_name, r.row_count) for r in row_counts(spark, tables).collect()]
+    except Exception:
+        counted = []
+        for name, df in tables:
+            try:
+                counted.append((name, df.count()))
+            except Exception as exc:
+                raise DataQualityError(f"Data quality check failed: {name} could not be read ({exc})") from exc
+    for name, n in counted:
         log.info("Data quality: %s has %d rows", name, n)
-        counted.append((name, n))
     for name, n in counted:
         if n == 0:
             raise DataQualityError(f"Data quality check failed: {name} returned no rows")

@@ -105,11 +105,15 @@ def load_fact(df: DataFrame, database: str, run_date: dt.date, replace_date: boo
     rows = df.persist()
     good, bad = not_null(rows, REQUIRED["songplays"])
     append_rows(bad, f"{database}.songplays_violations")
-    dated = good.withColumn(RUN_DATE, F.lit(run_date))
     if replace_date:
-        dated.write.option("partitionOverwriteMode", "dynamic").insertInto(f"{database}.songplays", overwrite=True)
+        view = f"_songplays_{run_date:%Y%m%d}"
+        good.createOrReplaceTempView(view)
+        spark = df.sparkSession
+        spark.sql(f"INSERT OVERWRITE TABLE `{database}`.`songplays` PARTITION ({RUN_DATE} = DATE'{run_date.isoformat()}') "
+                  f"SELECT * FROM `{view}`")
+        spark.catalog.dropTempView(view)
     else:
-        append_rows(dated, f"{database}.songplays")
+        append_rows(good.withColumn(RUN_DATE, F.lit(run_date)), f"{database}.songplays")
     rows.unpersist()
 
 
@@ -121,22 +125,37 @@ def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: s
     return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])
 
 
-def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date, replace_date: bool) -> None:
+def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date, replace_date: bool,
+              refresh_songs: bool = True, rebuild_time: bool = True, parsed_logs: DataFrame | None = None) -> None:
     """Stage the date's log files, append the fact, refresh the dimensions and check them.
 
-    The songs staging table must already hold the staged song files.
+    The songs staging table must already hold the staged song files.  A
+    catch-up, whose song staging does not change between dates, refreshes the
+    song and artist tables once and rebuilds time once from the final fact.
+    ``parsed_logs`` may hold every log line already parsed (with its path), so
+    a catch-up parses the log once and stages each date's slice from it.
     """
-    events = landing.loaded(landing.stage_log_lines(landing.log_slice(lines, run_date)))
+    if parsed_logs is not None:
+        events = landing.loaded(landing.log_slice(parsed_logs, run_date))
+    else:
+        events = landing.loaded(landing.stage_log_lines(landing.log_slice(lines, run_date)))
     replace_rows(events, f"{database}.staging_events")
     ev, so = to_whole_numbers(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
     load_fact(star.songplays_hourly(ev, so), database, run_date, replace_date)
     load_checked(star.users_hourly(ev), database, "users", replace=True)
-    load_checked(star.songs_hourly(so), database, "songs", replace=True)
-    load_checked(star.artists_hourly(so), database, "artists", replace=True)
-    load_checked(star.time_hourly(star_table(spark, database, "songplays")), database, "time", replace=True)
+    if refresh_songs:
+        load_checked(star.songs_hourly(so), database, "songs", replace=True)
+        load_checked(star.artists_hourly(so), database, "artists", replace=True)
+    if rebuild_time:
+        rebuild_time_table(spark, database)
     check_non_empty(spark, [(n, spark.table(f"{database}.{n}")) for n in CHECKED])
 
 
+def rebuild_time_table(spark: SparkSession, database: str) -> None:
+    """Replace the time table with one row per row of the whole fact table."""
+    load_checked(star.time_hourly(star_table(spark, database, "songplays")), database, "time", replace=True)
+
+
 def completed_dates(spark: SparkSession, database: str) -> set[dt.date]:
     return {r[0] for r in spark.table(f"{database}.run_progress").collect()}
 
@@ -150,16 +169,24 @@ def run_backfill(spark: SparkSession, lines: DataFrame, database: str, location:
     """
     create_star_tables(spark, database, location)
     done = completed_dates(spark, database)
-    # All song files are staged once; every run of the catch-up would stage the same rows.
+    # Song files and log lines are parsed once; each date stages its own slice of the parsed log.
     replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
+    parsed_path = f"{location.rstrip('/')}/_parsed_log_lines"
+    landing.stage_log_lines(lines).write.mode("overwrite").parquet(parsed_path)
+    parsed_logs = spark.read.parquet(parsed_path)
     day = first
+    refresh_songs = True
     while day <= last:
         if day not in done:
             try:
-                _run_date(spark, lines, database, day, replace_date=True)
+                _run_date(spark, lines, database, day, replace_date=True, refresh_songs=refresh_songs,
+                          rebuild_time=False, parsed_logs=parsed_logs)
             except DataQualityError as exc:
+                rebuild_time_table(spark, database)
                 raise DataQualityError(f"run for {day.isoformat()} failed: {exc}") from exc
+            refresh_songs = False
             append_rows(spark.createDataFrame([(day,)], PROGRESS), f"{database}.run_progress")
             log.info("completed run for %s", day)
         day += dt.timedelta(days=1)
+    rebuild_time_table(spark, database)
     return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.keys import dense_ids
 from tunestar.functions.timeparts import minute_key
 from tunestar.operators import star
-from tunestar.operators.quality import check_non_empty, null_counts, row_counts
+from tunestar.operators.quality import DataQualityError, check_non_empty, null_counts, row_counts
 from tunestar.plans import fundload, hourly, warehouse
 from tunestar.plans.sinks import (append_rows, create_table, ensure_database, read_parquet, replace_rows,
                                   write_clustered, write_parquet, write_partitioned)
@@ -93,7 +93,14 @@ def fund_csv_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def tables_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_non_empty(spark, [(n, read_table(spark, data_dir, n)) for n in PROJECT_TABLES])
+    """Row count of each input table, failing on the first that is empty or cannot be read."""
+    tables = []
+    for name in PROJECT_TABLES:
+        try:
+            tables.append((name, read_table(spark, data_dir, name)))
+        except Exception as exc:
+            raise DataQualityError(f"Data quality check failed: {name} could not be read ({exc})") from exc
+    return check_non_empty(spark, tables)
 
 
 def required_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
