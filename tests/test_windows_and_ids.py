@@ -74,3 +74,14 @@ def test_file_manifest(spark, tmp_path):
     (tmp_path / "song_data" / "b.json").write_text('{"b": 1}\n')
     got = {r.path: (r.lines, r.bytes) for r in file_manifest(spark, str(tmp_path), "log_data/").collect()}
     assert got == {"log_data/2018/a.json": (2, 18)}
+
+
+def test_landing_files_read_back_as_numbered_lines(spark, tmp_path):
+    from tunestar.sources.landing import read_landing_files
+    (tmp_path / "log_data" / "2018").mkdir(parents=True)
+    (tmp_path / "log_data" / "2018" / "a.json").write_text('{"a": 1}\n{"a": 2}\n{"a": 3}\n')
+    (tmp_path / "song_data" / "A").mkdir(parents=True)
+    (tmp_path / "song_data" / "A" / "b.json").write_text('{"b": 1}')
+    got = sorted((r.path, r.line_no, r.body) for r in read_landing_files(spark, str(tmp_path)).collect())
+    assert got == [("log_data/2018/a.json", 1, '{"a": 1}'), ("log_data/2018/a.json", 2, '{"a": 2}'),
+                   ("log_data/2018/a.json", 3, '{"a": 3}'), ("song_data/A/b.json", 1, '{"b": 1}')]

@@ -8,6 +8,8 @@ fact's three-key join matches.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,29 @@ from tunestar.schemas import LOG_TEXT_COLUMNS, SONG_TEXT_COLUMNS
 WHOLE = "decimal(18,0)"
 
 
-def _blanks_first(df: DataFrame, names: list[str]) -> DataFrame:
-    """Blank text to NULL as its own projection, so the width rule that follows
-    reads each cleaned value instead of repeating the blank test inside it."""
-    return df.select(*[blank_to_null(F.col(n)).alias(n) if n in names else F.col(n) for n in df.columns])
+@functools.lru_cache(maxsize=32)
+def _staging_columns(columns: tuple[str, ...], text: tuple[str, ...], whole: tuple[str, ...]):
+    """Two projections that stage a table with these columns: blanks to NULL first, then
+    widths, types and whole numbers.  Built once per column layout and reused."""
+    blanks = [blank_to_null(F.col(n)).alias(n) if n in text else F.col(n) for n in columns]
+    final = []
+    for name in columns:
+        c = F.col(name)
+        if name in text:
+            c = truncate_utf8(c)
+            if name == "userId":
+                c = c.cast("int")
+        elif name == "ts":
+            c = epoch_ms_to_ntz(c)
+        elif name in whole:
+            c = c.cast(WHOLE)
+        final.append(c.alias(name))
+    return blanks, final
+
+
+def _stage(df: DataFrame, text: list[str], whole: tuple[str, ...]) -> DataFrame:
+    blanks, final = _staging_columns(tuple(df.columns), tuple(n for n in df.columns if n in text), whole)
+    return df.select(*blanks).select(*final)
 
 
 def stage_events(log: DataFrame, whole_numbers: bool = False) -> DataFrame:
@@ -31,31 +52,10 @@ def stage_events(log: DataFrame, whole_numbers: bool = False) -> DataFrame:
     timestamp and ``userId`` an int ('' gives NULL).  With ``whole_numbers``,
     ``length`` becomes ``decimal(18,0)``.
     """
-    log = _blanks_first(log, LOG_TEXT_COLUMNS + ["userId"])
-    cols = []
-    for name in log.columns:
-        c = F.col(name)
-        if name in LOG_TEXT_COLUMNS:
-            c = truncate_utf8(c)
-        elif name == "userId":
-            c = truncate_utf8(c).cast("int")
-        elif name == "ts":
-            c = epoch_ms_to_ntz(c)
-        elif name == "length" and whole_numbers:
-            c = c.cast(WHOLE)
-        cols.append(c.alias(name))
-    return log.select(*cols)
+    return _stage(log, LOG_TEXT_COLUMNS + ["userId"], ("length",) if whole_numbers else ())
 
 
 def stage_songs(catalog: DataFrame, whole_numbers: bool = False) -> DataFrame:
     """Stage catalogue records: clean text; with ``whole_numbers`` round numbers to decimal(18,0)."""
-    catalog = _blanks_first(catalog, SONG_TEXT_COLUMNS)
-    cols = []
-    for name in catalog.columns:
-        c = F.col(name)
-        if name in SONG_TEXT_COLUMNS:
-            c = truncate_utf8(c)
-        elif whole_numbers and name in ("duration", "artist_latitude", "artist_longitude"):
-            c = c.cast(WHOLE)
-        cols.append(c.alias(name))
-    return catalog.select(*cols)
+    whole = ("duration", "artist_latitude", "artist_longitude") if whole_numbers else ()
+    return _stage(catalog, SONG_TEXT_COLUMNS, whole)

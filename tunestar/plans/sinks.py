@@ -21,10 +21,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace a whole Parquet folder partitioned by ``by``.
 
-    Rows are first shuffled by the partition columns, so each output folder is
-    written by few tasks and the number of files stays near one per folder.
+    Rows are first rebalanced by the partition columns, so each output folder
+    is written by few tasks and the number of files stays near one per folder;
+    adaptive execution splits an oversized folder (one very large artist or
+    year) over several tasks instead of one.
     """
-    (df.repartition(*[F.col(c) for c in by])
+    (df.hint("rebalance", *by)
      .write.mode("overwrite").partitionBy(*by).parquet(path))
 
 

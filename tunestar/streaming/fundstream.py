@@ -23,7 +23,7 @@ KEY = ["series_id", "report_date"]
 
 
 def _overwrite_years(df: DataFrame, path: str) -> None:
-    (df.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
 
 
