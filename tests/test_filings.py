@@ -92,3 +92,31 @@ def test_malformed_bodies_are_quarantined(spark, sf0001):
             bad.add(r.filing_id)
     got = {r.filing_id for r in fl.quarantine(filings, fl.parse_filings(filings)).collect()}
     assert bad <= got
+
+
+def test_custom_layout_shreds_a_new_version(spark):
+    from tunestar.queries.funds import FUTURE_LAYOUT
+    # A made-up report in a hypothetical future form version, for this test only.
+    body = ('<?xml version="1.0"?><mmfReport form="N-MFP3"><fund seriesId="S9"><fundName>Test Fund</fundName>'
+            '<periodEnd>2021-01-31</periodEnd><totalNetAssets>1,000.50</totalNetAssets>'
+            '<shareClass classId="C9"><classNetAssets>900.25</classNetAssets><sevenDayNetYield>0.01</sevenDayNetYield>'
+            '<security><issuerId>7</issuerId><issuerName>Acme</issuerName><assetCategory>Treasury Debt</assetCategory>'
+            '<marketValue>500.10</marketValue><securityYield>0.02</securityYield>'
+            '<collateral><issuerName>T</issuerName><principalAmount>10</principalAmount>'
+            '<collateralValue>9.5</collateralValue></collateral></security></shareClass></fund></mmfReport>')
+    import datetime as dt
+    filings = spark.createDataFrame(
+        [(1, "S9", "N-MFP3", dt.date(2021, 1, 31), dt.datetime(2021, 2, 3), body)],
+        "filing_id bigint, series_id string, form_type string, report_date date, received_at timestamp, body string")
+    layouts = fl.FORM_LAYOUTS + (FUTURE_LAYOUT,)
+    reports = fl.winning_reports(fl.parse_filings(filings, layouts))
+    s = fl.series_table(reports).collect()[0]
+    assert (s.series_id, str(s.report_date), s.series_name, str(s.net_assets), s.form) == \
+        ("S9", "2021-01-31", "Test Fund", "1000.50", "N-MFP3")
+    h = fl.holdings_table(reports).collect()[0]
+    assert (h.class_id, h.issuer_number, h.issuer_name, h.category, str(h.value), h["yield"]) == \
+        ("C9", 7, "Acme", "Treasury Debt", "500.10", 0.02)
+    c = fl.collateral_table(reports).collect()[0]
+    assert (c.items, str(c.principal), str(c.value)) == (1, "10.00", "9.50")
+    # Without the new layout the filing is set aside as an unknown version.
+    assert [r.reason for r in fl.quarantine(filings, fl.parse_filings(filings)).collect()] == ["unknown form version"]
