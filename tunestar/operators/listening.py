@@ -217,3 +217,23 @@ def cancelled_users(log: DataFrame) -> DataFrame:
     return (cancelled.join(stats, "userId", "left")
             .select(F.col("userId").cast("int").alias("user_id"), epoch_ms_to_ntz(F.col("cancel_ts")).alias("cancelled_at"),
                     F.coalesce(F.col("plays_before"), F.lit(0)).alias("plays_before"), "last_level"))
+
+
+def session_funnel(log: DataFrame) -> DataFrame:
+    """Per UTC date of a session's first row: sessions, and how many reached a play, the
+    upgrade page and a submitted upgrade, for conversion tracking.
+
+    Each session is reduced to one row of flags first (map-side combined), so
+    the daily counts add up small rows.
+    """
+    page = F.col("page")
+    per_session = (log.where(F.col("ts").isNotNull()).groupBy("sessionId")
+                   .agg(F.min("ts").alias("first_ts"),
+                        F.max((page == "NextSong").cast("int")).alias("played"),
+                        F.max((page == "Upgrade").cast("int")).alias("upgrade_page"),
+                        F.max((page == "Submit Upgrade").cast("int")).alias("upgraded")))
+    return (per_session.groupBy(epoch_ms_to_date(F.col("first_ts")).alias("date"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(F.col("played") == 1).alias("with_play"),
+                 F.count_if(F.col("upgrade_page") == 1).alias("with_upgrade_page"),
+                 F.count_if(F.col("upgraded") == 1).alias("with_upgrade")))

@@ -133,3 +133,7 @@ def artist_listeners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.cancelled_users(_log(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.session_funnel(_log(spark, data_dir))
