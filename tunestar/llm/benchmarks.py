@@ -79,13 +79,13 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Items]:
 
 
 def _overlap(same: np.ndarray, least: int, share: float) -> tuple[int, int] | None:
-    """The stretch with the most agreeing words, less a fine for others; None if too short or unlike."""
+    """The stretch with the most agreeing words, less a fine for others; None if too few agree."""
     gain = np.where(same, 1.0, -share / (1 - share))
     total = np.concatenate(([0.0], np.cumsum(gain)))
     best = total - np.minimum.accumulate(total)
     end = int(np.argmax(best))
     first = int(np.argmin(total[:end + 1]))
-    return (first, end) if end - first >= least else None
+    return (first, end) if same[first:end].sum() >= share * least else None
 
 
 def find_items(words: Words, items: Items, least: int, share: float) -> dict[tuple[int, int], tuple[int, int, int]]:
@@ -118,8 +118,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: int = 13,
     """Overlaps between documents and benchmark items: ``doc_id, item_id, first_word, n_words, n_same``.
 
     Reads ``doc_id, text`` and ``item_id, text``.  Words are compared after lower-casing A-Z.  An
-    overlap counts if at least ``share`` of its aligned words agree over ``least`` words, or over the
-    whole item if that is shorter.  There is one row for each pair of rows that overlap, with the
+    overlap counts if ``share`` of its aligned words agree, and as many as ``share`` of ``least`` words
+    or of the whole item if that is shorter.  There is one row for each pair of rows that overlap, with the
     longest agreement.  Null and empty texts overlap with nothing, nor do items shorter than a seed.
     """
     def search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
