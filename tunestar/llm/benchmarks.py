@@ -80,12 +80,13 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Items]:
 
 def _overlap(same: np.ndarray, least: int, share: float) -> tuple[int, int] | None:
     """The stretch with the most agreeing words, less a fine for others; None if too few agree."""
-    gain = np.where(same, 1.0, -share / (1 - share))
-    total = np.concatenate(([0.0], np.cumsum(gain)))
-    best = total - np.minimum.accumulate(total)
-    end = int(np.argmax(best))
-    first = int(np.argmin(total[:end + 1]))
-    return (first, end) if same[first:end].sum() >= share * least else None
+    for fine in (1.0, share / (1 - share)):
+        total = np.concatenate(([0.0], np.cumsum(np.where(same, 1.0, -fine))))
+        end = int(np.argmax(total - np.minimum.accumulate(total)))
+        first = int(np.argmin(total[:end + 1]))
+        if same[first:end].sum() >= share * max(least, end - first):
+            return first, end
+    return None
 
 
 def find_items(words: Words, items: Items, least: int, share: float) -> dict[tuple[int, int], tuple[int, int, int]]:
