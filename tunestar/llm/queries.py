@@ -11,6 +11,7 @@ from tunestar.llm.benchmarks import find_benchmark_items
 from tunestar.llm.exact import exact_duplicates
 from tunestar.llm.mainpage import extract_main_text
 from tunestar.llm.mixing import plan_mix
+from tunestar.llm.near import near_duplicates
 from tunestar.llm.passages import remove_repeated_passages
 from tunestar.llm.tokenfiles import read_token_files, write_token_files
 from tunestar.llm.toxicity import fit_chain, score_categories
@@ -68,3 +69,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return plan_mix(read_table(spark, data_dir, "documents")).drop("tag")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of each document whose word shingles overlap those of others."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
