@@ -29,15 +29,15 @@ from tunestar.llm.words import find_words, mix, runs_hash, slices
 
 SHINGLE = 5
 SMALLEST_SKETCH = 64
-BITS = 1024
+BITS = 4096
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, shingle hash) of each text's distinct shingles in order, and the size of each set.
+    """(text, 48-bit shingle hash) of each text's distinct shingles in order, and the size of each set.
 
-    A text with fewer words than a shingle has one: all its words.
+    A text with fewer words than a shingle has one: all its words.  There may be 65,536 texts.
     """
     words = find_words(texts, lower=True)
     n = max(0, len(words) - SHINGLE + 1)
@@ -48,14 +48,25 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         short = np.flatnonzero(count == size)
         text.append(short)
         hashes.append(runs_hash(words.hash, size)[words.first[short]] if len(short) else np.zeros(0, np.uint64))
-    text, hashes = np.concatenate(text), np.concatenate(hashes)
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[:len(text)]
-    text, hashes = text[new], hashes[new]
+    # Text and hash in one number: sorting numbers is much faster than sorting pairs.
+    both = _distinct(_join(np.concatenate(text), np.concatenate(hashes) >> np.uint64(16)))
+    text, hashes = _split(both)
     return text, hashes, np.bincount(text, minlength=len(texts))
 
 
+def _join(text: np.ndarray, value: np.ndarray) -> np.ndarray:
+    return (text.astype(np.uint64) << np.uint64(48)) | value
+
+
+def _split(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def set_names(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
     """A 64-bit name for each set: equal sets have equal names."""
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + _ODD), dtype=np.uint64)))
@@ -66,9 +77,10 @@ def set_names(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndar
 def bit_sketches(text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     """Parity of the shingles at each of BITS places, as rows of 64-bit words."""
     cell, count = np.unique(text * BITS + (mix(hashes) >> np.uint64(20)).astype(np.int64) % BITS, return_counts=True)
-    bits = np.zeros(n * BITS, dtype=bool)
-    bits[cell[count % 2 == 1]] = True
-    return np.packbits(bits).view(np.uint64).reshape(n, BITS // 64)
+    cell = cell[count % 2 == 1]
+    sketch = np.zeros(n * BITS // 64, dtype=np.uint64)
+    np.bitwise_or.at(sketch, cell // 64, np.uint64(1) << (cell % 64).astype(np.uint64))
+    return sketch.reshape(n, BITS // 64)
 
 
 def sketch_places(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,22 +95,18 @@ def sketch_places(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, percen
         differ = (size + np.minimum(largest, top)) * (100 - percent) // (100 + percent)
         use = there[text]
         t, h = text[use], hashes[use]
-        places = np.where(own[t] == 0, np.uint64(0), (np.uint64(1) << own[t].astype(np.uint64)) - np.uint64(1))
-        # In the lowest band every shingle has a place of its own.
-        place = np.where(own[t] == 0, h, h & places)
-        order = np.lexsort((place, t))
-        t, h, place = t[order], h[order], place[order]
         if not len(t):
             continue
+        # The first bits of a hash are its place, so places are in order already.  In the lowest
+        # band every shingle has a place of its own.
+        place = h >> np.where(own == 0, 0, 48 - own).astype(np.uint64)[t]
         head = np.flatnonzero(np.append(True, (t[1:] != t[:-1]) | (place[1:] != place[:-1])))
         count = np.diff(np.append(head, len(t)))
         value = np.bitwise_xor.reduceat(mix(h), head)
-        value = mix(value + place[head] * _ODD + (count + (own[t[head]] << 32)).astype(np.uint64))
-        t = t[head]
-        order = np.lexsort((value, -count, t))
-        t, value = t[order], value[order]
-        rank = np.arange(len(t)) - np.searchsorted(t, t)
-        shown = rank <= differ[t]
+        value = mix(value + place[head] * _ODD + own[t[head]].astype(np.uint64)) >> np.uint64(20)
+        value |= (15 - np.minimum(count, 15)).astype(np.uint64) << np.uint64(44)
+        t, value = _split(np.sort(_join(t[head], value)))
+        shown = np.arange(len(t)) - np.searchsorted(t, t) <= differ[t]
         yield t[shown], value[shown]
 
 
@@ -122,7 +130,7 @@ def _show(batches: Iterator[pa.RecordBatch], percent: int, parts: int) -> Iterat
             continue
         text, value = (np.concatenate(x) for x in zip(*shown))
         part = (value % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((value, part))
+        order = np.argsort(_join(part, value)) if parts <= 1 << 16 else np.lexsort((value, part))
         doc, value, part = np.asarray(batch["doc_id"].fill_null(_NO_ID))[text[order]], value[order], part[order]
         cuts = list(pieces(part))
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _, _ in cuts], pa.int32()),
@@ -132,22 +140,27 @@ def _show(batches: Iterator[pa.RecordBatch], percent: int, parts: int) -> Iterat
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that share a place, by meeting, with the smallest as hub; meetings of the same documents count once."""
+    """Documents that share a place, with the smallest as hub.
+
+    A meeting is named by its documents, so the many places that the same ones share are one meeting.
+    """
     got = gather(batches, {"value": np.uint64, "doc": np.int64})
     if not len(got["doc"]):
         return
-    order = np.lexsort((got["doc"], got["value"]))
+    order = np.argsort(got["value"])
     value, doc = got["value"][order], got["doc"][order]
-    new = np.append(True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]))
-    value, doc = value[new], doc[new]
     head = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
     count = np.diff(np.append(head, len(value)))
     members = np.add.reduceat(mix(doc.view(np.uint64)), head)
-    once = np.zeros(len(head), dtype=bool)
-    once[np.unique(members, return_index=True)[1]] = True
-    use = np.repeat(once & (count > 1), count)
-    yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)[use]), pa.array(doc[use]),
-                                      pa.array(np.repeat(doc[head], count)[use])], names=["meeting", "doc", "hub"])
+    _, once, places = np.unique(members, return_index=True, return_counts=True)
+    weight = np.zeros(len(head), dtype=np.int64)
+    weight[once] = places
+    weight[count == 1] = 0
+    use = np.repeat(weight > 0, count)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(members.view(np.int64), count)[use]), pa.array(doc[use]),
+         pa.array(np.repeat(np.minimum.reduceat(doc, head), count)[use]), pa.array(np.repeat(weight, count)[use])],
+        names=["meeting", "doc", "hub", "places"])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,10 +178,8 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     for batch in (s for b in batches for s in slices(b, "text_a")):
         text_a, hash_a, size_a = shingle_sets(batch["text_a"])
         text_b, hash_b, size_b = shingle_sets(batch["text_b"])
-        text, hashes = np.concatenate((text_a, text_b)), np.concatenate((hash_a, hash_b))
-        order = np.lexsort((hashes, text))
-        text, hashes = text[order], hashes[order]
-        both = text[1:][(text[1:] == text[:-1]) & (hashes[1:] == hashes[:-1])]
+        every = np.sort(np.concatenate((_join(text_a, hash_a), _join(text_b, hash_b))))
+        both = _split(every[1:][every[1:] == every[:-1]])[0]
         common = np.bincount(both, minlength=batch.num_rows)
         link = (common > 0) & (100 * common >= percent * (size_a + size_b - common))
         yield batch.select(["a", "b"]).filter(pa.array(link))
@@ -180,7 +191,7 @@ def _between_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
 
     def pairs(rows: pa.Table) -> None:
         doc, group, size, meeting = (rows[c].to_numpy() for c in ("doc", "root", "size", "meeting"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(doc), -1)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(doc), BITS // 64)
         edges = [0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1).tolist(), len(doc)]
         for lo, hi in zip(edges, edges[1:]):
             roots, at, count = np.unique(group[lo:hi], return_inverse=True, return_counts=True)
@@ -229,10 +240,10 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
                      .mapInArrow(_profile, "doc_id long, tag int, n_shingles long, node long"), "near_profile")
     parts = destinations(docs)
     met = stored(texts.mapInArrow(lambda b: _show(b, percent, parts), "part int, value binary, doc binary")
-                 .repartitionById(parts, F.col("part")).mapInArrow(_meet, "meeting long, doc long, hub long"), "near_meetings")
+                 .repartitionById(parts, F.col("part")).mapInArrow(_meet, "meeting long, doc long, hub long, places long"), "near_meetings")
     # Each document is first compared with the hub it meets most often.
-    hubs = (met.groupBy("doc", F.when(F.col("hub") != F.col("doc"), F.col("hub")).alias("hub")).count()
-            .groupBy("doc").agg(F.max_by("hub", F.when(F.col("hub").isNotNull(), F.col("count"))).alias("hub")))
+    hubs = (met.groupBy("doc", F.when(F.col("hub") != F.col("doc"), F.col("hub")).alias("hub")).agg(F.sum("places").alias("n"))
+            .groupBy("doc").agg(F.max_by("hub", F.when(F.col("hub").isNotNull(), F.col("n"))).alias("hub")))
     described = stored(
         texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(hubs, "doc").select("doc", "hub", "text")
         .mapInArrow(_describe, "doc long, hub long, node long, size long, sketch binary, text string"), "near_texts")
@@ -245,7 +256,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     found = stored(links(described.where("hub IS NOT NULL").select(F.col("doc").alias("doc_a"), F.col("hub").alias("doc_b"))),
                    "near_links")
     roots = connected(found)
-    members = stored(met.select("meeting", "doc").join(described.select("doc", "node", "size"), "doc")
+    members = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node", "size"), "doc")
                      .join(roots, "node", "left").select("meeting", "doc", "size", F.coalesce("root", "node").alias("root")),
                      "near_members")
     open_meetings = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -286,10 +297,10 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = stored(grouped.join(first, "root").groupBy("row").agg(F.count("*").alias("n"), F.any_value(F.col("row") == F.col("first"))
                                                                  .alias("stays")), "near_rows")
     row = F.struct(F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID)).alias("id"), F.hash(docs["text"]).alias("tag"))
-    kept = docs.join(rows.where("NOT stays").select("row"), row == F.col("row"), "left_anti")
-    again = rows.where("stays AND n > 1").select("row")
+    gone, again = (rows.where(which).select("row") for which in ("NOT stays", "stays AND n > 1"))
+    kept = docs.join(gone, row == gone["row"], "left_anti")
     if again.isEmpty():
         return kept
     # Rows that repeat both id and text are told apart by nothing; one of them stays.
-    return (kept.join(again, row == F.col("row"), "left_anti")
-            .unionByName(kept.join(again, row == F.col("row"), "left_semi").dropDuplicates(["doc_id", "text"])))
+    return (kept.join(again, row == again["row"], "left_anti")
+            .unionByName(kept.join(again, row == again["row"], "left_semi").dropDuplicates(["doc_id", "text"])))
