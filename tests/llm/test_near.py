@@ -103,9 +103,9 @@ def test_sets_at_the_border_meet(size):
 def test_bit_sketches_never_overstate_the_difference():
     texts = pa.array([t for _, t in made_up_rows()[:80]])
     text, hashes, size = near.shingle_sets(texts)
-    sketch = near.bit_sketches(text, hashes, len(texts))
+    sketch = near.bit_sketches(text, hashes, size)
     found = [sets(t) for t in texts.to_pylist()]
     assert size.tolist() == [len(s) for s in found]
     for i in range(80):
         for j in range(i):
-            assert np.bitwise_count(sketch[i] ^ sketch[j]).sum() <= len(found[i] ^ found[j])
+            assert np.bitwise_count(np.bitwise_xor(*near.same_length([sketch[i], sketch[j]]))).sum() <= len(found[i] ^ found[j])

@@ -29,7 +29,7 @@ from tunestar.llm.words import find_words, mix, runs_hash, slices
 
 SHINGLE = 5
 SMALLEST_SKETCH = 64
-BITS = 4096
+SMALLEST_BITS = 256
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,13 +74,21 @@ def set_names(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndar
     return (mix(total[end] - total[end - size]) + size.astype(np.uint64)).view(np.int64)
 
 
-def bit_sketches(text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """Parity of the shingles at each of BITS places, as rows of 64-bit words."""
-    cell, count = np.unique(text * BITS + (mix(hashes) >> np.uint64(20)).astype(np.int64) % BITS, return_counts=True)
+def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """For each set: parity of its shingles at two to four times as many places, in 64-bit words."""
+    bits = np.maximum(SMALLEST_BITS, 1 << np.ceil(np.log2(2 * np.maximum(size, 1))).astype(np.int64))
+    end = np.cumsum(bits)
+    cell, count = np.unique((end - bits)[text] + (hashes.astype(np.int64) & (bits[text] - 1)), return_counts=True)
     cell = cell[count % 2 == 1]
-    sketch = np.zeros(n * BITS // 64, dtype=np.uint64)
+    sketch = np.zeros(int(bits.sum()) // 64, dtype=np.uint64)
     np.bitwise_or.at(sketch, cell // 64, np.uint64(1) << (cell % 64).astype(np.uint64))
-    return sketch.reshape(n, BITS // 64)
+    return np.split(sketch, end[:-1] // 64)
+
+
+def same_length(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches folded to the length of the shortest: parities of half as many places."""
+    shortest = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, shortest)) for x in sketches])
 
 
 def sketch_places(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -166,11 +174,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         text, hashes, size = shingle_sets(batch["text"])
-        sketches = bit_sketches(text, hashes, batch.num_rows)
+        sketches = bit_sketches(text, hashes, size)
         yield pa.RecordBatch.from_arrays([
-            batch["doc"], batch["hub"], pa.array(set_names(text, hashes, size)), pa.array(size),
+            batch["doc"], batch["hub"], batch["is_hub"], pa.array(set_names(text, hashes, size)), pa.array(size),
             pa.array([x.tobytes() for x in sketches], pa.binary()), batch["text"]],
-            names=["doc", "hub", "node", "size", "sketch", "text"])
+            names=["doc", "hub", "is_hub", "node", "size", "sketch", "text"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -191,14 +199,15 @@ def _between_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
 
     def pairs(rows: pa.Table) -> None:
         doc, group, size, meeting = (rows[c].to_numpy() for c in ("doc", "root", "size", "meeting"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(doc), BITS // 64)
-        edges = [0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1).tolist(), len(doc)]
+        sketches = [np.frombuffer(x, np.uint64) for x in rows["sketch"].to_pylist()]
+        edges = [0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1).tolist(), len(doc)] if len(doc) else []
         for lo, hi in zip(edges, edges[1:]):
+            sketch = same_length(sketches[lo:hi])
             roots, at, count = np.unique(group[lo:hi], return_inverse=True, return_counts=True)
             # Members of the largest group are compared with the others only.
             for i in np.flatnonzero(at != np.argmax(count)) + lo:
                 limit = (size[i] + size[lo:hi]) * (100 - percent) // (100 + percent)
-                near = (group[lo:hi] != group[i]) & (np.bitwise_count(sketch[lo:hi] ^ sketch[i]).sum(axis=1) <= limit)
+                near = (group[lo:hi] != group[i]) & (np.bitwise_count(sketch ^ sketch[i - lo]).sum(axis=1) <= limit)
                 near &= np.abs(size[lo:hi] - size[i]) <= limit
                 seen.update((min(doc[i], x), max(doc[i], x)) for x in doc[lo:hi][near].tolist())
 
@@ -244,17 +253,21 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     # Each document is first compared with the hub it meets most often.
     hubs = (met.groupBy("doc", F.when(F.col("hub") != F.col("doc"), F.col("hub")).alias("hub")).agg(F.sum("places").alias("n"))
             .groupBy("doc").agg(F.max_by("hub", F.when(F.col("hub").isNotNull(), F.col("n"))).alias("hub")))
+    hubs = stored(hubs, "near_hubs")
+    named = hubs.select("hub").distinct().select(F.col("hub").alias("doc"), F.lit(True).alias("is_hub"))
     described = stored(
-        texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(hubs, "doc").select("doc", "hub", "text")
-        .mapInArrow(_describe, "doc long, hub long, node long, size long, sketch binary, text string"), "near_texts")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        side = lambda s: described.select(F.col("doc").alias(f"doc_{s}"), F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
-        return (pairs.join(side("a"), "doc_a").join(side("b"), "doc_b").where("a <> b").select("a", "b", "text_a", "text_b")
+        texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(hubs.join(named, "doc", "left"), "doc")
+        .select("doc", "hub", "is_hub", "text")
+        .mapInArrow(_describe, "doc long, hub long, is_hub boolean, node long, size long, sketch binary, text string"),
+        "near_texts")
+
+    def links(first: DataFrame, second: DataFrame, on: str) -> DataFrame:
+        side = lambda df, s: df.select(on, F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
+        return (side(first, "a").join(side(second, "b"), on).where("a <> b").select("a", "b", "text_a", "text_b")
                 .mapInArrow(lambda b: _verify(b, percent), "a long, b long"))
 
-    found = stored(links(described.where("hub IS NOT NULL").select(F.col("doc").alias("doc_a"), F.col("hub").alias("doc_b"))),
-                   "near_links")
+    found = stored(links(described.where("hub IS NOT NULL"), described.where("is_hub").drop("hub").withColumnRenamed("doc", "hub"),
+                         "hub"), "near_links")
     roots = connected(found)
     members = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node", "size"), "doc")
                      .join(roots, "node", "left").select("meeting", "doc", "size", F.coalesce("root", "node").alias("root")),
@@ -263,7 +276,8 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     pairs = (members.join(open_meetings.select("meeting"), "meeting").join(described.select("doc", "sketch"), "doc")
              .repartition(parts, "meeting").sortWithinPartitions("meeting")
              .mapInArrow(lambda b: _between_groups(b, percent), "doc_a long, doc_b long").distinct())
-    more = stored(links(pairs), "near_links")
+    more = stored(links(described.withColumnRenamed("doc", "doc_a").join(pairs, "doc_a"),
+                        described.withColumnRenamed("doc", "doc_b"), "doc_b"), "near_links")
     if not more.isEmpty():
         roots = connected(found.unionByName(more))
     return (profile.join(roots, "node", "left")
