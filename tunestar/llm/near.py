@@ -9,9 +9,10 @@ Places with several shingles come first: they are rarer than those with one.
 
 1. Documents meet at the places they share; each names one of the others as its hub.
 2. Pairs of document and hub are verified on the texts, and the links joined to groups.
-3. Where a meeting still holds more than one group, all pairs between groups whose short
-   bit sketches do not rule them out are verified too.  No pair that could link is left out,
-   and pairs inside a group need no look.
+3. Where a meeting still holds more than one group, pairs between groups whose short bit
+   sketches do not rule them out are verified too: first the closest pair of each document,
+   then all that are left.  No pair that could link is left out, and pairs inside a group
+   need no look.
 """
 
 from __future__ import annotations
@@ -193,8 +194,11 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(link))
 
 
-def _between_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of one meeting but different groups that their bit sketches do not rule out."""
+def _between_groups(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents of one meeting but different groups that their bit sketches do not rule out.
+
+    ``closest`` keeps only the pair with the most similar sketches of each document.
+    """
     rest, seen = None, set()
 
     def pairs(rows: pa.Table) -> None:
@@ -207,8 +211,10 @@ def _between_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
             # Members of the largest group are compared with the others only.
             for i in np.flatnonzero(at != np.argmax(count)) + lo:
                 limit = (size[i] + size[lo:hi]) * (100 - percent) // (100 + percent)
-                near = (group[lo:hi] != group[i]) & (np.bitwise_count(sketch ^ sketch[i - lo]).sum(axis=1) <= limit)
-                near &= np.abs(size[lo:hi] - size[i]) <= limit
+                differ = np.bitwise_count(sketch ^ sketch[i - lo]).sum(axis=1) / np.maximum(limit, 0.5)
+                near = (group[lo:hi] != group[i]) & (differ <= 1) & (np.abs(size[lo:hi] - size[i]) <= limit)
+                if closest and near.any():
+                    near = [np.argmin(np.where(near, differ, 2))]
                 seen.update((min(doc[i], x), max(doc[i], x)) for x in doc[lo:hi][near].tolist())
 
     for batch in batches:
@@ -269,17 +275,20 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     found = stored(links(described.where("hub IS NOT NULL"), described.where("is_hub").drop("hub").withColumnRenamed("doc", "hub"),
                          "hub"), "near_links")
     roots = connected(found)
-    members = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node", "size"), "doc")
-                     .join(roots, "node", "left").select("meeting", "doc", "size", F.coalesce("root", "node").alias("root")),
-                     "near_members")
-    open_meetings = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    pairs = (members.join(open_meetings.select("meeting"), "meeting").join(described.select("doc", "sketch"), "doc")
-             .repartition(parts, "meeting").sortWithinPartitions("meeting")
-             .mapInArrow(lambda b: _between_groups(b, percent), "doc_a long, doc_b long").distinct())
-    more = stored(links(described.withColumnRenamed("doc", "doc_a").join(pairs, "doc_a"),
-                        described.withColumnRenamed("doc", "doc_b"), "doc_b"), "near_links")
-    if not more.isEmpty():
-        roots = connected(found.unionByName(more))
+    # Most groups that belong together join over their closest pairs; only then are all pairs looked at.
+    meetings = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node"), "doc"), "near_members")
+    for closest in (True, False):
+        members = meetings.join(roots, "node", "left").select("meeting", "doc", F.coalesce("root", "node").alias("root"))
+        is_open = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        pairs = (members.join(is_open.select("meeting"), "meeting").join(described.select("doc", "size", "sketch"), "doc")
+                 .repartition(parts, "meeting").sortWithinPartitions("meeting")
+                 .mapInArrow(lambda b, closest=closest: _between_groups(b, percent, closest), "doc_a long, doc_b long")
+                 .distinct())
+        more = stored(links(described.withColumnRenamed("doc", "doc_a").join(pairs, "doc_a"),
+                            described.withColumnRenamed("doc", "doc_b"), "doc_b"), "near_links")
+        if not more.isEmpty():
+            found = found.unionByName(more)
+            roots = connected(found)
     return (profile.join(roots, "node", "left")
             .select("doc_id", "tag", "n_shingles", F.coalesce("root", "node").alias("root")))
 
