@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(r"[ \n]?[^ \n]+|[ \n]+(?![^ \n])")
 # All other white space, which may join a run with its neighbours: such texts are encoded whole.
 _OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 _LONGEST = 40
 
 
