@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tunestar.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
 AMOUNT = "decimal(20,2)"
@@ -204,8 +203,9 @@ def parse_filings(filings: DataFrame, layouts=FORM_LAYOUTS) -> DataFrame:
     layouts = tuple(layouts)
     doc = F.from_xml(F.col("body"), read_schema(layouts), {"mode": "PERMISSIVE",
                                                           "columnNameOfCorruptRecord": CORRUPT})
-    parsed = spread(filings).select("filing_id", "form_type", "received_at",
-                                    base_form(F.col("form_type")).alias("form"), doc.alias("doc"))
+    # Through inline() the parsed document is made once; as a plain column, later filters would parse it again.
+    parsed = filings.select("filing_id", "form_type", "received_at", base_form(F.col("form_type")).alias("form"),
+                            F.inline(F.array(F.struct(doc.alias("doc")))))
     form = F.col("form")
     root = F.col("doc")
 

@@ -47,6 +47,8 @@ def check_non_empty(spark: SparkSession, tables: list[tuple[str, DataFrame]]) ->
                 counted.append((name, df.count()))
             except Exception as exc:
                 raise DataQualityError(f"Data quality check failed: {name} could not be read ({exc})") from exc
+            if not counted[-1][1]:
+                break
     for name, n in counted:
         log.info("Data quality: %s has %d rows", name, n)
     for name, n in counted:

@@ -99,6 +99,7 @@ def tables_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             tables.append((name, read_table(spark, data_dir, name)))
         except Exception as exc:
+            check_non_empty(spark, tables)  # an empty table before this one is named first
             raise DataQualityError(f"Data quality check failed: {name} could not be read ({exc})") from exc
     return check_non_empty(spark, tables)
 

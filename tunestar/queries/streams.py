@@ -1,8 +1,8 @@
 """Named streaming queries: each reads its table as a file stream, runs everything
 available, and returns the final result read from the exactly-once sink.
 
-``max_files`` bounds the files per micro-batch, so a folder of many arriving
-files is processed in many batches.
+``max_files`` of ``table_stream`` bounds the files per micro-batch; without it, one
+batch takes all files that are there.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from tunestar.session import fresh_dir
 from tunestar.sources.tables import read_table
 from tunestar.streaming import fundstream, logstreams
 
-MAX_FILES = 1
 
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>.parquet`` under ``data_dir``)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files of table ``name``: ``<name>.parquet`` under ``data_dir``, a file or a folder of parts."""
     schema = PLAY_LOG if name == "play_log" else read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(data_dir))
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # As a pattern the path may name one file; a plain path must be a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def hourly_plays_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a small input over the cluster's cores before CPU-heavy parsing.
-
-    A large input already arrives in many splits and is returned unchanged; an
-    input that fits in fewer splits than there are cores (one small file, one
-    row group) is shuffled round-robin once so parsing runs in parallel.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -10,6 +10,7 @@ only the years a batch touches are rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,10 @@ from tunestar.streaming.logstreams import run_available
 KEY = ["series_id", "report_date"]
 
 
-def _overwrite_years(df: DataFrame, path: str) -> None:
-    (df.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+def _overwrite_years(df: DataFrame, path: str, years: list[int]) -> None:
+    """Replace the given years, also those that are left without rows."""
+    for year in years:
+        df.where(F.col("year") == year).drop("year").write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int, layouts=fl.FORM_LAYOUTS) -> None:
@@ -40,16 +42,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int,
     try:
         kept = spark.read.parquet(reports_path).where(F.col("year").isin(years))
         candidates = kept.unionByName(new.select(*kept.columns))
-    except Exception:
+    except AnalysisException as error:
+        # Only a missing folder means that there are no reports yet; any other error must stop the batch.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         candidates = new
     winners = fl.winning_reports(candidates)
     staged = f"{out}/_merge/batch={batch_id}"
     winners.write.mode("overwrite").parquet(staged)
     merged = spark.read.parquet(staged)
-    _overwrite_years(merged, reports_path)
+    _overwrite_years(merged, reports_path, years)
     for name, df in fund_tables(spark.read.parquet(reports_path).where(F.col("year").isin(years))).items():
         df.write.mode("overwrite").parquet(f"{out}/_merge/{name}-{batch_id}")
-        _overwrite_years(spark.read.parquet(f"{out}/_merge/{name}-{batch_id}"), f"{out}/{name}")
+        _overwrite_years(spark.read.parquet(f"{out}/_merge/{name}-{batch_id}"), f"{out}/{name}", years)
     parsed.unpersist()
 
 
