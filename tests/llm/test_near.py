@@ -100,12 +100,17 @@ def test_sets_at_the_border_meet(size):
         assert shown[0] & shown[1]
 
 
-def test_bit_sketches_never_overstate_the_difference():
+@pytest.mark.parametrize("bits_each", [near.SHORT, near.LONG])
+def test_bit_sketches_never_rule_out_a_link(bits_each):
     texts = pa.array([t for _, t in made_up_rows()[:80]])
     text, hashes, size = near.shingle_sets(texts)
-    sketch = near.bit_sketches(text, hashes, size)
+    sketch = near.bit_sketches(text, hashes, size, bits_each)
     found = [sets(t) for t in texts.to_pylist()]
     assert size.tolist() == [len(s) for s in found]
     for i in range(80):
         for j in range(i):
             assert np.bitwise_count(np.bitwise_xor(*near.same_length([sketch[i], sketch[j]]))).sum() <= len(found[i] ^ found[j])
+    a, b = (x.ravel() for x in np.indices((80, 80)))
+    near_enough = near.may_link(size[a], size[b], *([sketch[i].tobytes() for i in x] for x in (a, b)), 75)
+    links = [bool(found[i]) and 100 * len(found[i] & found[j]) >= 75 * len(found[i] | found[j]) for i, j in zip(a, b)]
+    assert near_enough[links].all() and not near_enough.all()

@@ -10,9 +10,9 @@ Places with several shingles come first: they are rarer than those with one.
 1. Documents meet at the places they share; each names one of the others as its hub.
 2. Pairs of document and hub are verified on the texts, and the links joined to groups.
 3. Where a meeting still holds more than one group, pairs between groups whose short bit
-   sketches do not rule them out are verified too: first the closest pair of each document,
-   then all that are left.  No pair that could link is left out, and pairs inside a group
-   need no look.
+   sketches do not rule them out are compared by long sketches, and verified if those do not
+   rule them out either: first the closest pair of each document, then all that are left.
+   No pair that could link is left out, and pairs inside a group need no look.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from tunestar.llm.words import find_words, mix, runs_hash, slices
 SHINGLE = 5
 SMALLEST_SKETCH = 64
 SMALLEST_BITS = 256
+SHORT, LONG = 2, 8     # bits of a bit sketch for each shingle, at least
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,9 +76,9 @@ def set_names(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndar
     return (mix(total[end] - total[end - size]) + size.astype(np.uint64)).view(np.int64)
 
 
-def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
-    """For each set: parity of its shingles at two to four times as many places, in 64-bit words."""
-    bits = np.maximum(SMALLEST_BITS, 1 << np.ceil(np.log2(2 * np.maximum(size, 1))).astype(np.int64))
+def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, bits_each: int = SHORT) -> list[np.ndarray]:
+    """For each set: parity of its shingles at ``bits_each`` to twice that times as many places, in 64-bit words."""
+    bits = np.maximum(SMALLEST_BITS, 1 << np.ceil(np.log2(bits_each * np.maximum(size, 1))).astype(np.int64))
     end = np.cumsum(bits)
     cell, count = np.unique((end - bits)[text] + (hashes.astype(np.int64) & (bits[text] - 1)), return_counts=True)
     cell = cell[count % 2 == 1]
@@ -175,11 +176,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         text, hashes, size = shingle_sets(batch["text"])
-        sketches = bit_sketches(text, hashes, size)
+        short, long = (bit_sketches(text, hashes, size, n) for n in (SHORT, LONG))
         yield pa.RecordBatch.from_arrays([
             batch["doc"], batch["hub"], batch["is_hub"], pa.array(set_names(text, hashes, size)), pa.array(size),
-            pa.array([x.tobytes() for x in sketches], pa.binary()), batch["text"]],
-            names=["doc", "hub", "is_hub", "node", "size", "sketch", "text"])
+            pa.array([x.tobytes() for x in short], pa.binary()), pa.array([x.tobytes() for x in long], pa.binary()),
+            batch["text"]], names=["doc", "hub", "is_hub", "node", "size", "sketch", "long_sketch", "text"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -230,6 +231,26 @@ def _between_groups(batches: Iterator[pa.RecordBatch], percent: int, closest: bo
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["doc_a", "doc_b"])
 
 
+def may_link(size_a: np.ndarray, size_b: np.ndarray, a: list[bytes], b: list[bytes], percent: int) -> np.ndarray:
+    """Whether the sketches of each pair leave room for a link."""
+    bytes_a, bytes_b = np.fromiter(map(len, a), np.int64, len(a)), np.fromiter(map(len, b), np.int64, len(b))
+    differ = np.zeros(len(a), dtype=np.int64)
+    for lengths in np.unique(np.stack([bytes_a, bytes_b]), axis=1).T if len(a) else ():
+        rows = np.flatnonzero((bytes_a == lengths[0]) & (bytes_b == lengths[1]))
+        # A longer sketch is folded to the length of the shorter one.
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(b"".join([side[i] for i in rows]), np.uint64)
+                                      .reshape(len(rows), -1, lengths.min() // 8), axis=1) for side in (a, b))
+        differ[rows] = np.bitwise_count(x ^ y).sum(axis=1)
+    return differ <= (size_a + size_b) * (100 - percent) // (100 + percent)
+
+
+def _not_ruled_out(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in (s for b in batches for s in slices(b, "sketch_a")):
+        size_a, size_b = (batch[c].to_numpy() for c in ("size_a", "size_b"))
+        near = may_link(size_a, size_b, batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), percent)
+        yield batch.select(["doc_a", "doc_b"]).filter(pa.array(near))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (a, b): nodes joined by edges share the smallest node as root."""
     both = stored(edges.union(edges.select("b", "a")).distinct(), "links")
@@ -264,16 +285,16 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     described = stored(
         texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(hubs.join(named, "doc", "left"), "doc")
         .select("doc", "hub", "is_hub", "text")
-        .mapInArrow(_describe, "doc long, hub long, is_hub boolean, node long, size long, sketch binary, text string"),
+        .mapInArrow(_describe, "doc long, hub long, is_hub boolean, node long, size long, sketch binary, long_sketch binary, text string"),
         "near_texts")
 
-    def links(first: DataFrame, second: DataFrame, on: str) -> DataFrame:
-        side = lambda df, s: df.select(on, F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
+    def links(first: DataFrame, second: DataFrame, on: list[str]) -> DataFrame:
+        side = lambda df, s: df.select(*on, F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
         return (side(first, "a").join(side(second, "b"), on).where("a <> b").select("a", "b", "text_a", "text_b")
                 .mapInArrow(lambda b: _verify(b, percent), "a long, b long"))
 
     found = stored(links(described.where("hub IS NOT NULL"), described.where("is_hub").drop("hub").withColumnRenamed("doc", "hub"),
-                         "hub"), "near_links")
+                         ["hub"]), "near_links")
     roots = connected(found)
     # Most groups that belong together join over their closest pairs; only then are all pairs looked at.
     meetings = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node"), "doc"), "near_members")
@@ -284,8 +305,13 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
                  .repartition(parts, "meeting").sortWithinPartitions("meeting")
                  .mapInArrow(lambda b, closest=closest: _between_groups(b, percent, closest), "doc_a long, doc_b long")
                  .distinct())
-        more = stored(links(described.withColumnRenamed("doc", "doc_a").join(pairs, "doc_a"),
-                            described.withColumnRenamed("doc", "doc_b"), "doc_b"), "near_links")
+        for s in "ab":
+            pairs = pairs.join(described.select(F.col("doc").alias(f"doc_{s}"), F.col("size").alias(f"size_{s}"),
+                                                F.col("long_sketch").alias(f"sketch_{s}")), f"doc_{s}")
+        # Written, so that Spark knows their size: where few pairs are left, all other texts stay in place.
+        pairs = stored(pairs.mapInArrow(lambda b: _not_ruled_out(b, percent), "doc_a long, doc_b long").distinct(), "near_pairs")
+        sides = (described.join(pairs, described["doc"] == pairs[f"doc_{s}"]) for s in "ab")
+        more = stored(links(*sides, ["doc_a", "doc_b"]), "near_links")
         if not more.isEmpty():
             found = found.unionByName(more)
             roots = connected(found)

@@ -59,7 +59,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges whose texts hold about SLICE_BYTES each."""
-    lengths = np.asarray(pc.binary_length(batch[column].cast(pa.large_string())).fill_null(0))
+    lengths = np.asarray(pc.binary_length(batch[column]).fill_null(0)).astype(np.int64)
     group = np.cumsum(lengths) // SLICE_BYTES
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(edges, edges[1:]):
