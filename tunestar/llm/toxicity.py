@@ -92,20 +92,21 @@ def fit(text: np.ndarray, code: np.ndarray, before: np.ndarray, label: np.ndarra
     column = np.full(len(features), -1)
     column[keep] = np.arange(len(keep))
     own = column[at] >= 0
-    x = np.zeros((len(y), len(keep) + before.shape[1] + 1), dtype=np.float32)
-    x[text[own], column[at[own]]] = 1
-    x[:, len(keep):-1] = before[rows]
-    x[:, -1] = 1
-    direction = np.ones(x.shape[1], dtype=np.float32)
+    text, column = text[own], column[at[own]]
+    others = np.column_stack([before[rows], np.ones(len(y))])
+    # Few texts hold a feature, so only the places that are set take part.
+    total = lambda w: np.bincount(text, w[column], minlength=len(y)) + others @ w[len(keep):]
+    slopes = lambda miss: np.concatenate([np.bincount(column, miss[text], minlength=len(keep)), miss @ others])
+    direction = np.ones(len(keep) + others.shape[1])
     for _ in range(20):
-        direction = x.T @ (x @ direction)
+        direction = slopes(total(direction))
         direction /= np.linalg.norm(direction)
-    step = 4 * len(y) / (1.05 * np.linalg.norm(x @ direction) ** 2)
-    w = np.zeros(x.shape[1])
+    step = 4 * len(y) / (1.05 * np.linalg.norm(total(direction)) ** 2)
+    w = np.zeros(len(direction))
     ahead, pace = w, 1.0
     for _ in range(STEPS):
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead.astype(np.float32), -50, 50)))
-        new = ahead - step * (x.T @ (p - y).astype(np.float32)) / len(y)
+        p = 1 / (1 + np.exp(-np.clip(total(ahead), -50, 50)))
+        new = ahead - step * slopes(p - y) / len(y)
         new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - step * penalty, 0)
         pace, last = (1 + np.sqrt(1 + 4 * pace * pace)) / 2, pace
         ahead, w = new + (last - 1) / pace * (new - w), new
