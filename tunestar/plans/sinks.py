@@ -57,9 +57,16 @@ def create_table(spark: SparkSession, database: str, name: str, schema: StructTy
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet{part}")
 
 
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append rows to an existing table, binding columns by position."""
-    df.write.insertInto(table, overwrite=False)
+def append_rows(df: DataFrame, table: str, columns: list[str] | None = None) -> None:
+    """Append rows to an existing table, binding columns by position.
+
+    With ``columns``, they are bound to these columns of the table, and its others stay NULL.
+    """
+    if columns is None:
+        df.write.insertInto(table, overwrite=False)
+    else:
+        names = ", ".join(f"`{c}`" for c in columns)
+        df.sparkSession.sql(f"INSERT INTO {table} ({names}) SELECT * FROM {{rows}}", rows=df)
 
 
 def replace_rows(df: DataFrame, table: str) -> None:
