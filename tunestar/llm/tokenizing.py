@@ -2,19 +2,24 @@
 
 A byte-level BPE splits a text into words with their leading space before it merges
 bytes, and encodes each word on its own.  So the ids of a text are the ids of its
-words, and a word that comes back costs a dictionary look-up.
+words, and a word that comes back costs a dictionary look-up.  It also always splits
+after a letter that a sign or digit follows, so words are remembered without the
+punctuation behind them.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A word with one space or line feed before it, or the white space that no word takes.
-_PIECE = re.compile(r"[ \n]?[^ \n]+|[ \n]+(?![^ \n])")
+# One space or line feed, signs and letters; a run with other than ASCII characters is left whole.
+# Or the white space that no word takes.
+_PIECE = re.compile(r"[ \n]?(?:(?=[^ \n])[^ \nA-Za-z\x80-\U0010ffff]*+[A-Za-z]*+(?![^\x00-\x7f])|[^ \n]+)"
+                    r"|[ \n]+(?![^ \n])")
 # All other white space, which may join a run with its neighbours: such texts are encoded whole.
 _OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 _REMEMBERED = 1_000_000
@@ -39,19 +44,20 @@ class Encoder:
         if any(x in text for x in self._whole):
             return self._encode([text])[0]
         known, pieces = self._known, _PIECE.findall(text)
-        new = [x for x in set(pieces) if x not in known]
-        if not new:
-            return b"".join([known[x] for x in pieces])
         if len(known) > _REMEMBERED:
             known.clear()
-            new = list(set(pieces))
-        ids = dict(zip(new, self._encode(new)))
-        out = b"".join([known[x] if x in known else ids[x] for x in pieces])
-        known.update((k, v) for k, v in ids.items() if len(k) <= _LONGEST)
+        new = list(set(pieces).difference(known))
+        if new:
+            known.update(zip(new, self._encode(new)))
+        out = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > _LONGEST:
+                del known[piece]
         return out
 
 
 @lru_cache(maxsize=1)
 def encoder(file: str) -> Encoder:
     """The encoder of this Python process for a tokenizer file."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores already
     return Encoder(file)
