@@ -26,6 +26,8 @@ from tunestar.llm.words import Words, find_words, slices
 BEGINNINGS = (4, 5, 6)
 FOLDS = 3
 STEPS = 300
+STRONGEST = 200
+SETTLED = 2e-4    # a step that changes every weight by less is the last
 
 
 def _found(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +77,7 @@ class Linear:
     def judge(self, text: np.ndarray, code: np.ndarray, before: np.ndarray) -> np.ndarray:
         at, there = _found(self.features, code)
         total = np.bincount(text[there], self.weights[at[there]], minlength=len(before))
-        return 1 / (1 + np.exp(-np.clip(total + before @ self.earlier + self.constant, -50, 50)))
+        return _sigmoid(total + before @ self.earlier + self.constant)
 
 
 def fit(text: np.ndarray, code: np.ndarray, before: np.ndarray, label: np.ndarray, rows: np.ndarray,
@@ -94,24 +96,52 @@ def fit(text: np.ndarray, code: np.ndarray, before: np.ndarray, label: np.ndarra
     own = column[at] >= 0
     text, column = text[own], column[at[own]]
     others = np.column_stack([before[rows], np.ones(len(y))])
+    w = np.zeros(len(keep) + others.shape[1])
+    # Few features get a weight.  So the model is fitted over the strongest, and the strongest of
+    # those left out join as long as any would gain from a weight.
+    inside = np.ones(len(w), dtype=bool)
+    inside[np.argsort(-slope[keep])[STRONGEST:]] = False
+    while True:
+        part = inside[column]
+        place = np.cumsum(inside) - 1
+        w[inside] = _descend(text[part], place[column[part]], others, y, w[inside], penalty)
+        miss = _sigmoid(np.bincount(text, w[column], minlength=len(y)) + others @ w[len(keep):]) - y
+        pull = np.abs(np.bincount(column, miss[text], minlength=len(w))) / len(y)
+        pull[inside] = 0
+        gains = np.flatnonzero(pull > 1.01 * penalty)
+        if not len(gains):
+            break
+        inside[gains[np.argsort(-pull[gains])[:STRONGEST]]] = True
+    used = np.flatnonzero(w[:len(keep)])
+    return Linear(features[keep[used]], w[used], w[len(keep):-1], float(w[-1]))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+
+
+def _descend(text: np.ndarray, column: np.ndarray, others: np.ndarray, y: np.ndarray, w: np.ndarray,
+             penalty: float) -> np.ndarray:
+    """Weights after accelerated proximal gradient steps from ``w``; the last one, the constant, has no penalty."""
+    n = len(w) - others.shape[1]
     # Few texts hold a feature, so only the places that are set take part.
-    total = lambda w: np.bincount(text, w[column], minlength=len(y)) + others @ w[len(keep):]
-    slopes = lambda miss: np.concatenate([np.bincount(column, miss[text], minlength=len(keep)), miss @ others])
-    direction = np.ones(len(keep) + others.shape[1])
+    total = lambda w: np.bincount(text, w[column], minlength=len(y)) + others @ w[n:]
+    slopes = lambda miss: np.concatenate([np.bincount(column, miss[text], minlength=n), miss @ others])
+    direction = np.ones(len(w))
     for _ in range(20):
         direction = slopes(total(direction))
         direction /= np.linalg.norm(direction)
     step = 4 * len(y) / (1.05 * np.linalg.norm(total(direction)) ** 2)
-    w = np.zeros(len(direction))
     ahead, pace = w, 1.0
     for _ in range(STEPS):
-        p = 1 / (1 + np.exp(-np.clip(total(ahead), -50, 50)))
-        new = ahead - step * slopes(p - y) / len(y)
+        new = ahead - step * slopes(_sigmoid(total(ahead)) - y) / len(y)
         new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - step * penalty, 0)
         pace, last = (1 + np.sqrt(1 + 4 * pace * pace)) / 2, pace
-        ahead, w = new + (last - 1) / pace * (new - w), new
-    used = np.flatnonzero(w[:len(keep)])
-    return Linear(features[keep[used]], w[used], w[len(keep):-1], float(w[-1]))
+        change = new - w
+        ahead, w = new + (last - 1) / pace * change, new
+        if np.abs(change).max() < SETTLED:
+            break
+    return w
 
 
 def fit_all(text: np.ndarray, code: np.ndarray, labels: np.ndarray, fold: np.ndarray, penalty: float) -> list[Linear]:
