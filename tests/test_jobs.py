@@ -44,6 +44,26 @@ def test_hourly_run_appends_fact_and_replaces_dimensions(spark, sf0001):
     assert spark.table(f"{db}.songplays").where("playid is null or userid is null").count() == 0
 
 
+def test_failed_hourly_run_leaves_the_star_as_it_was(spark, sf0001):
+    # One made-up line that is no JSON object, in a log file of the first date.
+    lines = read_table(spark, sf0001, "landing_lines")
+    broken = (lines.where("path LIKE 'log_data/2018/11/2018-11-15%'").limit(1)
+              .withColumns({"line_no": F.lit(10**6).cast(lines.schema["line_no"].dataType), "body": F.lit("not json")}))
+    lines = lines.unionByName(broken)
+    db, loc = _db("hf"), tempfile.mkdtemp()
+    hourly.run_hourly(spark, lines, db, loc, dt.date(2018, 11, 15))
+    assert spark.table(f"{db}.staging_rejects").where(f"line_no = {10**6}").count() == 1
+
+    def content():
+        return {n: sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in hourly.STAR_TABLES}
+    before = content()
+    assert all(before.values())
+    # No log file is of this date, so the run would leave no users.
+    with pytest.raises(DataQualityError, match="users"):
+        hourly.run_hourly(spark, lines, db, loc, dt.date(2017, 1, 1))
+    assert content() == before
+
+
 def test_catch_up_resumes_after_stop(spark, sf0001):
     lines = read_table(spark, sf0001, "landing_lines")
     db, loc = _db("bf"), tempfile.mkdtemp()

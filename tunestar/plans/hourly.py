@@ -1,9 +1,11 @@
 """Scheduled star runs: one run per logical date, and a catch-up over a date range.
 
-A run clears staging and loads that date's log files plus all song files,
-appends the date's fact rows, replaces the user, song and artist dimensions,
-rebuilds time from the whole fact table, and checks that the dimensions are
-not empty.  Rows with NULL in a NOT NULL column are set aside, not loaded.
+A run parses that date's log files plus all song files and checks that they
+leave no dimension empty; a run that fails this check changes no star table.
+Then it fills staging, appends the date's fact rows, replaces the user, song
+and artist dimensions, and rebuilds time from the whole fact table.  Rows with
+NULL in a NOT NULL column are set aside, not loaded, and lines that could not
+be staged are kept in a rejects table with path, line number and reason.
 
 The fact table is partitioned by run date.  A scheduled run appends to it, so
 running a date twice repeats its rows, as an append-only load does.  The
@@ -25,7 +27,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tunestar.operators import star
 from tunestar.operators.quality import DataQualityError, check_non_empty, row_counts
 from tunestar.plans.sinks import append_rows, create_table, ensure_database, replace_rows
-from tunestar.schemas import STAGED_EVENTS, STAGED_SONGS
+from tunestar.schemas import REJECTS, STAGED_EVENTS, STAGED_SONGS
 from tunestar.sources import landing
 
 log = logging.getLogger(__name__)
@@ -40,7 +42,6 @@ REQUIRED = {
     "artists": ["artistid"],
     "time": ["start_time"],
 }
-CHECKED = ["users", "songs", "artists"]
 RUN_DATE = "run_date"
 PROGRESS = StructType([StructField(RUN_DATE, DateType())])
 
@@ -68,6 +69,7 @@ def create_star_tables(spark: SparkSession, database: str, location: str) -> Non
     ensure_database(spark, database, location)
     create_table(spark, database, "staging_events", STAGED_EVENTS)
     create_table(spark, database, "staging_songs", STAGED_SONGS)
+    create_table(spark, database, "staging_rejects", REJECTS)
     for name, schema in _empty_star(spark).items():
         if name == "songplays":
             create_table(spark, database, name, StructType(schema.fields + [StructField(RUN_DATE, DateType())]),
@@ -117,17 +119,34 @@ def load_fact(df: DataFrame, database: str, run_date: dt.date, replace_date: boo
     rows.unpersist()
 
 
+def stage_songs(spark: SparkSession, lines: DataFrame, database: str) -> None:
+    """Replace the staged songs by those of all song files, and the rejects by theirs."""
+    songs = landing.stage_song_files(lines).persist()
+    replace_rows(landing.loaded(songs), f"{database}.staging_songs")
+    replace_rows(landing.rejected(songs), f"{database}.staging_rejects")
+    songs.unpersist()
+
+
+def check_incoming(spark: SparkSession, events: DataFrame, songs: DataFrame | None) -> None:
+    """Raise naming the first dimension that these staged rows would leave empty."""
+    incoming = [("users", star.users_hourly(to_whole_numbers(events)))]
+    if songs is not None:
+        songs = to_whole_numbers(songs=songs)
+        incoming += [("songs", star.songs_hourly(songs)), ("artists", star.artists_hourly(songs))]
+    check_non_empty(spark, [(name, not_null(df, REQUIRED[name])[0]) for name, df in incoming])
+
+
 def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: str, run_date: dt.date) -> DataFrame:
     """One scheduled run for ``run_date``; returns each star table's row count afterwards."""
     create_star_tables(spark, database, location)
-    replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
+    stage_songs(spark, lines, database)
     _run_date(spark, lines, database, run_date, replace_date=False)
     return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])
 
 
 def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date, replace_date: bool,
               refresh_songs: bool = True, rebuild_time: bool = True, parsed_logs: DataFrame | None = None) -> None:
-    """Stage the date's log files, append the fact, refresh the dimensions and check them.
+    """Check and stage the date's log files, append the fact and refresh the dimensions.
 
     The songs staging table must already hold the staged song files.  A
     catch-up, whose song staging does not change between dates, refreshes the
@@ -136,10 +155,13 @@ def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt
     a catch-up parses the log once and stages each date's slice from it.
     """
     if parsed_logs is not None:
-        events = landing.loaded(landing.log_slice(parsed_logs, run_date))
+        staged = landing.log_slice(parsed_logs, run_date).persist()
     else:
-        events = landing.loaded(landing.stage_log_lines(landing.log_slice(lines, run_date)))
-    replace_rows(events, f"{database}.staging_events")
+        staged = landing.stage_log_lines(landing.log_slice(lines, run_date)).persist()
+        append_rows(landing.rejected(staged), f"{database}.staging_rejects")
+    check_incoming(spark, landing.loaded(staged), spark.table(f"{database}.staging_songs") if refresh_songs else None)
+    replace_rows(landing.loaded(staged), f"{database}.staging_events")
+    staged.unpersist()
     ev, so = to_whole_numbers(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
     load_fact(star.songplays_hourly(ev, so), database, run_date, replace_date)
     load_checked(star.users_hourly(ev), database, "users", replace=True)
@@ -148,7 +170,6 @@ def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt
         load_checked(star.artists_hourly(so), database, "artists", replace=True)
     if rebuild_time:
         rebuild_time_table(spark, database)
-    check_non_empty(spark, [(n, spark.table(f"{database}.{n}")) for n in CHECKED])
 
 
 def rebuild_time_table(spark: SparkSession, database: str) -> None:
@@ -170,10 +191,11 @@ def run_backfill(spark: SparkSession, lines: DataFrame, database: str, location:
     create_star_tables(spark, database, location)
     done = completed_dates(spark, database)
     # Song files and log lines are parsed once; each date stages its own slice of the parsed log.
-    replace_rows(landing.loaded(landing.stage_song_files(lines)), f"{database}.staging_songs")
+    stage_songs(spark, lines, database)
     parsed_path = f"{location.rstrip('/')}/_parsed_log_lines"
     landing.stage_log_lines(lines).write.mode("overwrite").parquet(parsed_path)
     parsed_logs = spark.read.parquet(parsed_path)
+    append_rows(landing.rejected(parsed_logs), f"{database}.staging_rejects")
     day = first
     refresh_songs = True
     while day <= last:

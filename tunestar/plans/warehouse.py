@@ -8,16 +8,14 @@ rejects table with their path, line number and reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tunestar.operators import star
 from tunestar.operators.quality import row_counts
 from tunestar.plans.sinks import append_rows, create_table, drop_tables, ensure_database
-from tunestar.schemas import STAGED_EVENTS, STAGED_SONGS
+from tunestar.schemas import REJECTS, STAGED_EVENTS, STAGED_SONGS
 from tunestar.sources import landing
 
-REJECTS = StructType([StructField("path", StringType()), StructField("line_no", IntegerType()),
-                      StructField("reason", StringType())])
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
 STAGING_TABLES = ("staging_events", "staging_songs", "staging_rejects")
 

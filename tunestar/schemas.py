@@ -43,6 +43,10 @@ LOG_TEXT_COLUMNS = ["artist", "auth", "firstName", "gender", "lastName", "level"
                     "method", "page", "song", "userAgent"]
 SONG_TEXT_COLUMNS = ["song_id", "title", "artist_name", "artist_id", "artist_location"]
 
+# Landing lines that could not be staged.
+REJECTS = StructType([StructField("path", StringType()), StructField("line_no", IntegerType()),
+                      StructField("reason", StringType())])
+
 # Songs folder read back: data columns first, then the partition columns.
 SONGS_PARTITIONED = StructType([
     StructField("song_id", StringType()), StructField("title", StringType()),
