@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tunestar.functions.text import blank_to_null, is_blank, is_padded, truncate_utf8
 from tunestar.schemas import STAGED_EVENTS, STAGED_SONGS
@@ -80,3 +81,16 @@ def test_holdings_csv(spark):
     assert len(good) == 1 and good[0].issuer_name == "Kalo, Inc." and good[0]["yield"] is None
     assert float(good[0].value) == 1234.5 and good[0].year == 2019
     assert [r.line_no for r in landing.rejected(parsed).collect()] == [3]
+
+
+def test_only_lines_that_are_one_json_object_load(spark):
+    # Made-up lines: text, another value or an array where one object belongs.
+    bodies = ['{"song":"a"}', ' {"song":"b"} ', '{"song":"c"} tail', '{"song":"d"},{"song":"e"}', '{"song":"f"}{}',
+              '[{"song":"g"}]', "null", "7", "", None, '{"song":"h"', "{}"]
+    lines = spark.createDataFrame([("x", i, b) for i, b in enumerate(bodies)], "path string, line_no int, body string")
+    schema = StructType([StructField("song", StringType())])
+    for parsed in (landing.parse_json_lines(lines, schema),
+                   landing.parse_json_paths(lines, landing.default_json_paths(schema), schema)):
+        assert [(r.line_no, r.song) for r in parsed.where("reason IS NULL").orderBy("line_no").collect()] == [
+            (0, "a"), (1, "b"), (11, None)]
+        assert parsed.count() == len(bodies)
