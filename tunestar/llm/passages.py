@@ -7,7 +7,7 @@ window covers it whose word sequence also starts in a document with a smaller
 Every window is routed by its anchor, the smallest hash among the short word
 groups inside it, so equal windows meet wherever they stand and neighbouring
 windows mostly travel together: one anchor, document and position for a run of
-windows, and four bytes for each window.  A task first settles the runs that
+windows, and the hash of all its words for each window.  A task first settles the runs that
 repeat within its own slice of documents, so a passage that a large share of
 the documents holds reaches its owner once for each slice, not once for each copy.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.llm.packed import destinations, gather, pieces, ranges, to_bytes
-from tunestar.llm.words import find_words, mix, runs_hash, slices
+from tunestar.llm.words import find_words, runs_hash, slices
 
 ANCHOR_WORDS = 4
 _RUN = {"anchor": np.uint64, "doc": np.int64, "tag": np.int32, "pos": np.int32, "size": np.int32}
@@ -82,11 +82,10 @@ def _send(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterato
         part = (run["anchor"][asked] % np.uint64(parts)).astype(np.int32)
         order = np.lexsort((run["anchor"][asked], part))
         asked, part = asked[order], part[order]
-        short = (window >> np.uint64(32)).astype(np.uint32)
         rows = []
         for p, lo, hi in pieces(part):
             own = asked[lo:hi]
-            rows.append({"part": p, "windows": to_bytes(short[ranges(first[own], run["size"][own])]),
+            rows.append({"part": p, "windows": to_bytes(window[ranges(first[own], run["size"][own])]),
                          **{n: to_bytes(run[n][own]) for n in _RUN}})
         if len(known):
             # What is already settled travels along with any of the rows.
@@ -97,17 +96,17 @@ def _send(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterato
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows that also start in a document with a smaller id."""
-    got = gather(batches, {**_RUN, "windows": np.uint32, **_KNOWN})
+    got = gather(batches, {**_RUN, "windows": np.uint64, **_KNOWN})
     if len(got["k_doc"]):
         yield pa.RecordBatch.from_arrays([pa.array(got[n]) for n in _KNOWN], schema=_FOUND)
     run, size = np.repeat(np.arange(len(got["size"])), got["size"]), got["size"]
     if not len(run):
         return
-    # Anchor and short hash together name a window.
-    name = got["anchor"][run] ^ mix(got.pop("windows").astype(np.uint64) + np.uint64(1))
-    order = np.argsort(name)
-    name = name[order]
-    head = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
+    # Windows are equal if both the anchor and the hash of all words are.
+    anchor, window = got["anchor"][run], got.pop("windows")
+    order = np.lexsort((anchor, window))
+    anchor, window = anchor[order], window[order]
+    head = np.flatnonzero(np.append(True, (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1])))
     doc = got["doc"][run[order]]
     repeated = np.zeros(len(run), dtype=bool)
     repeated[order] = doc > np.repeat(np.minimum.reduceat(doc, head), np.diff(np.append(head, len(doc))))
