@@ -3,6 +3,10 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tunestar.llm import benchmarks
 
 
@@ -31,6 +35,7 @@ def test_planted_items_are_found(spark, monkeypatch):
     docs, items, want = made_up_texts()
     items += [(100, None), (101, ""), (102, "too short")]
     docs += [(1000, None), (None, items[0][1]), (1001, "too short")]
+    want.add((1001, 102))
     docs_df = spark.createDataFrame([(*r, 1) for r in docs], "doc_id long, text string, item_id int").repartition(3)
     items_df = spark.createDataFrame(items, "item_id long, text string")
     for size in (500_000, 300):
@@ -49,6 +54,37 @@ def test_two_replaced_words_among_thirteen_leave_a_seed():
                    for mask in benchmarks.MASKS for first in range(13 - mask[-1]))
 
 
+def test_every_valid_stretch_leaves_a_seed():
+    for size, replaced in ((9, 1), (10, 2), (15, 3), (20, 4)):
+        for gone in itertools.combinations(range(size), replaced):
+            assert any(not set(gone) & {first + i for i in mask}
+                       for mask in benchmarks.MASKS for first in range(size - mask[-1]))
+
+
+def test_best_overlap_tries_every_stretch():
+    # 11 of the first 13 words agree and 8 of the next 13.
+    assert benchmarks.best_overlap(np.array([*map(int, "1101111011111" "0101101101101")], bool), 13, 0.8)
+    rnd = random.Random(3)
+    for _ in range(500):
+        same = np.array([rnd.random() < 0.75 for _ in range(rnd.randint(1, 40))])
+        most = max((int(same[a:b].sum()) for a in range(len(same)) for b in range(a + 1, len(same) + 1)
+                    if 5 * same[a:b].sum() >= 4 * max(13, b - a)), default=0)
+        got = benchmarks.best_overlap(same, 13, 0.8)
+        assert most == (int(same[slice(*got)].sum()) if got else 0)
+        assert not got or 5 * most >= 4 * (got[1] - got[0])
+
+
+@pytest.mark.parametrize("length", range(1, 13))
+def test_short_items_are_found(spark, length):
+    item = [f"w{i}" for i in range(length)]
+    [items] = benchmarks.benchmark_blocks(spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    for replaced in range(3):
+        for gone in itertools.combinations(range(length), replaced):
+            text = " ".join(["x", *("y" if i in gone else w for i, w in enumerate(item)), "z"])
+            found = benchmarks.find_items(benchmarks.find_words(pa.array([text])), items, 13, 0.8)
+            assert bool(found) == (5 * (length - replaced) >= 4 * length)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a " * 20)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a " * 20)], "item_id long, text string")

@@ -22,10 +22,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tunestar.llm.packed import ranges
 from tunestar.llm.words import Words, find_words, mix, slices
 
-#: Words that each seed compares.  Two replaced words among any 13 leave at least one seed intact.
-MASKS = ((0, 1, 2, 5, 7, 8), (0, 1, 3, 5, 6, 9))
+#: Words that each seed compares.  Two replaced words among any 10 and three among any 15 leave at least one
+#: seed intact, and every stretch of 9 words or more of which 80 % agree holds such a 10 or 15 or fits into one.
+MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 5, 7, 8, 9), (0, 1, 3, 4, 5, 6), (0, 1, 2, 3, 4, 5), (0, 1, 2, 6, 8, 9))
+SHORT = 9    # items with fewer words have seeds made for their length
 BLOCK_WORDS = 500_000
-_FILTER_BITS = 22
+_LAID_WORDS = 4_000_000
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()),
                     ("n_words", pa.int64()), ("n_same", pa.int64())])
 
@@ -36,10 +38,24 @@ class Items:
 
     item_id: list[int | None]
     words: Words
+    masks: list[tuple[int, ...]]
     seeds: list[tuple[np.ndarray, np.ndarray]]  # per mask: sorted hashes, position of each
     filters: list[np.ndarray]                   # per mask: which low bits some seed has
 
 
+def masks_for(length: int) -> tuple[tuple[int, ...], ...]:
+    """Masks for items of ``length`` words.
+
+    Of fewer than 5 words all must agree; of 5 to 8 one may be replaced, and one of three masks leaves it out.
+    """
+    if length >= SHORT:
+        return MASKS
+    if length < 5:
+        return (tuple(range(length)),)
+    left = ([i for i in range(length) if i % 3 != out] for out in range(3))
+    return tuple(tuple(i - mask[0] for i in mask) for mask in left)
+
+
 def seed_hashes(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the masked words from each position whose stretch lies in one text, and the positions."""
     n = max(0, len(words) - mask[-1])
@@ -50,22 +66,29 @@ def seed_hashes(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nda
     return mix(total[at]), at
 
 
-def _low_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
+def _low_bits(hashes: np.ndarray, there: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(len(there) - 1)).astype(np.int64)
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Items]:
     """The items in blocks of about BLOCK_WORDS words."""
     def block(rows: list) -> Items:
         words = find_words(pa.array([r.text for r in rows], pa.string()), lower=True)
+        length = np.minimum(np.diff(words.first), SHORT)
+        lengths: dict[tuple[int, ...], list[int]] = {}
+        for n in np.unique(length[length > 0]).tolist():
+            for mask in masks_for(n):
+                lengths.setdefault(mask, []).append(n)
         seeds, filters = [], []
-        for mask in MASKS:
+        for mask, own in lengths.items():
             hashes, at = seed_hashes(words, mask)
+            use = np.isin(length[words.text[at]], own)
+            hashes, at = hashes[use], at[use]
             order = np.argsort(hashes)
             seeds.append((hashes[order], at[order]))
-            filters.append(np.zeros(1 << _FILTER_BITS, dtype=bool))
-            filters[-1][_low_bits(hashes)] = True
-        return Items([r.item_id for r in rows], words, seeds, filters)
+            filters.append(np.zeros(1 << (32 * len(hashes)).bit_length(), dtype=bool))
+            filters[-1][_low_bits(hashes, filters[-1])] = True
+        return Items([r.item_id for r in rows], words, list(lengths), seeds, filters)
 
     rows, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
@@ -78,40 +101,59 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield block(rows)
 
 
-def _overlap(same: np.ndarray, least: int, share: float) -> tuple[int, int] | None:
-    """The stretch with the most agreeing words, less a fine for others; None if too few agree."""
-    for fine in (1.0, share / (1 - share)):
-        total = np.concatenate(([0.0], np.cumsum(np.where(same, 1.0, -fine))))
-        end = int(np.argmax(total - np.minimum.accumulate(total)))
-        first = int(np.argmin(total[:end + 1]))
-        if same[first:end].sum() >= share * max(least, end - first):
-            return first, end
-    return None
+def best_overlap(same: np.ndarray, least: int, share: float) -> tuple[int, int] | None:
+    """The stretch with the most agreeing words among all of which ``share`` agree; None if too few agree."""
+    agree = np.concatenate(([0], np.cumsum(same)))
+    # A stretch qualifies if this does not fall from its start to its end.
+    ahead = agree - share * np.arange(len(agree))
+    # The earliest start that qualifies has the most agreeing words for each end.
+    first = np.searchsorted(-np.minimum.accumulate(ahead), -ahead - 1e-9)
+    end = int(np.argmax(agree - agree[first]))
+    count = agree[end] - agree[first[end]]
+    if not count or count < share * least - 1e-9:
+        return None
+    inside = np.flatnonzero(same[first[end]:end]) + first[end]
+    return int(inside[0]), int(inside[-1]) + 1
 
 
 def find_items(words: Words, items: Items, least: int, share: float) -> dict[tuple[int, int], tuple[int, int, int]]:
     """(text, item) -> (first word, words, agreeing words) of the best overlap of each pair."""
-    laid = []
-    for mask, (known, item_at), there in zip(MASKS, items.seeds, items.filters):
+    laid = [np.zeros((2, 0), dtype=np.int64)]
+    for mask, (known, item_at), there in zip(items.masks, items.seeds, items.filters):
         hashes, at = seed_hashes(words, mask)
-        maybe = there[_low_bits(hashes)]
+        maybe = there[_low_bits(hashes, there)]
         hashes, at = hashes[maybe], at[maybe]
         lo, hi = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
         laid.append(np.stack([np.repeat(at, hi - lo), item_at[ranges(lo, hi - lo)]]))
     at, item_at = np.concatenate(laid, axis=1)
+    found: dict[tuple[int, int], tuple[int, int, int]] = {}
+    if not len(at):
+        return found
     item = items.words.text[item_at]
     # Where the item's first word falls; all hits on one diagonal are one overlap.
-    diagonals = np.unique(np.stack([words.text[at], item, at - (item_at - items.words.first[item])]), axis=1)
-    found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for text, item, start in diagonals.T.tolist():
-        own = items.words.hash[items.words.first[item]:items.words.first[item + 1]]
-        lo, hi = max(start, words.first[text]), min(start + len(own), words.first[text + 1])
-        same = words.hash[lo:hi] == own[lo - start:hi - start]
-        if overlap := _overlap(same, min(least, len(own)), share):
-            first, end = overlap
-            value = (int(lo + first - words.first[text]), end - first, int(same[first:end].sum()))
-            if value[2] > found.get((text, item), (0, 0, 0))[2]:
-                found[text, item] = value
+    text, item, start = np.unique(np.stack([words.text[at], item, at - (item_at - items.words.first[item])]), axis=1)
+    size = np.diff(items.words.first)[item]
+    lo, hi = np.maximum(start, words.first[text]), np.minimum(start + size, words.first[text + 1])
+    needed = share * np.minimum(least, size) - 1e-9
+    group = np.cumsum(hi - lo) // _LAID_WORDS
+    for rows in np.split(np.arange(len(lo)), np.flatnonzero(np.diff(group)) + 1):
+        length = hi[rows] - lo[rows]
+        own = ranges(lo[rows], length)
+        same = words.hash[own] == items.words.hash[own + np.repeat(items.words.first[item[rows]] - start[rows], length)]
+        edge = np.cumsum(length) - length
+        count = np.add.reduceat(same, edge, dtype=np.int64)
+        enough = np.flatnonzero(count >= needed[rows])
+        for i in enough[np.argsort(-count[enough], kind="stable")].tolist():
+            row = rows[i]
+            pair = int(text[row]), int(item[row])
+            if count[i] <= found.get(pair, (0, 0, 0))[2]:
+                continue
+            agree = same[edge[i]:edge[i] + length[i]]
+            if overlap := best_overlap(agree, min(least, int(size[row])), share):
+                first, end = overlap
+                value = (int(lo[row] + first - words.first[text[row]]), end - first, int(agree[first:end].sum()))
+                if value[2] > found.get(pair, (0, 0, 0))[2]:
+                    found[pair] = value
     return found
 
 
@@ -121,7 +163,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: int = 13,
     Reads ``doc_id, text`` and ``item_id, text``.  Words are compared after lower-casing A-Z.  An
     overlap counts if ``share`` of its aligned words agree, and as many as ``share`` of ``least`` words
     or of the whole item if that is shorter.  There is one row for each pair of rows that overlap, with the
-    longest agreement.  Null and empty texts overlap with nothing, nor do items shorter than a seed.
+    longest agreement.  Null and empty texts overlap with nothing.  With a ``share`` under 0.8, overlaps
+    whose replaced words leave no seed intact are not found.
     """
     def search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
