@@ -19,6 +19,21 @@ def test_page():
                                "One item Two item Last <b> & done.")
 
 
+def test_layout_words_around_the_content():
+    text = "<p>This is a paragraph of the article that is long enough to read.</p>" * 3
+    want = " ".join(["This is a paragraph of the article that is long enough to read."] * 3)
+    side = '<div class="sidebar"><p>Popular posts that everyone should read today, they say.</p></div>'
+    comments = '<div id="comments">' + "<p>I think this is a great article, thank you for writing it.</p>" * 9 + "</div>"
+    for page in (f'<body class="has-sidebar">{text}{side}</body>',
+                 f'<div class="content with-sidebar">{text}</div>{side}',
+                 f'{side}<div class="page has-sidebar"><div class="with-menu">{text}</div></div>',
+                 f'<div class="content with-sidebar"><article>{text}</article>{side}</div>{comments}',
+                 f'<div class="page has-sidebar"><div class="post">{text}</div>{comments}</div>',
+                 f'<div>{text}</div><div class="sidebar"><article><p>Another story that you should read.</p></article></div>',
+                 f'<form id="page"><main>{text}</main>{side}</form>'):
+        assert main_text(page) == want, page
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>word word.</p>" * 5000 + "</article>"
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<nav>x</nav>"), (3, "u", "<article>1 < 2</article>"),

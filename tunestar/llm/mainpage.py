@@ -52,12 +52,77 @@ class Block:
     parent: int
 
 
+@dataclass
+class Element:
+    name: str
+    parent: int
+    evidence: float    # of its name
+    words: list[int]   # evidence of its class, id and role
+    size: int = 0      # length of all text inside
+
+    def against(self) -> bool:
+        return self.evidence + sum(self.words) < 0
+
+
+def _ignore_layout_words(elements: list[Element], inside: list[tuple[int, int]]) -> None:
+    """Drop evidence against elements that hold the page's content, such as ``<div class="content with-sidebar">``.
+
+    ``inside`` has the element and length of each block.  Such a word tells what stands beside the
+    content.  It is dropped on html and body, around the main element and the longest article, and on an
+    element with most of the page's text if hardly any text elsewhere could be the content.  A form around
+    the content is no evidence either.
+    """
+    for at, size in inside:
+        elements[at].size += size
+    for e in reversed(elements[1:]):
+        elements[e.parent].size += e.size
+
+    def clear(e: Element) -> None:
+        e.words = [w for w in e.words if w > 0]
+        if e.name == "form":
+            e.evidence = 0
+
+    for e in elements:
+        if e.name in ("html", "body"):
+            e.words = []
+    bad = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        bad[i] = bad[e.parent] or e.against()
+    plain = sum(size for at, size in inside if not bad[at])
+    # An article shorter than the text that nothing speaks against is a teaser or a comment.
+    articles = [e for e in elements if e.name == "article" and not e.against() and e.size > plain]
+    around = set()
+    for e in [e for e in elements if e.name == "main"] + sorted(articles, key=lambda e: -e.size)[:1]:
+        at = e.parent
+        while at and at not in around:
+            around.add(at)
+            clear(elements[at])
+            at = elements[at].parent
+    # Elements with over half of the text enclose each other, so they are judged from the outside in.
+    large = [i for i, e in enumerate(elements) if e.against() and 2 * e.size > elements[0].size]
+    depth, other = [0] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        depth[i] = depth[e.parent] + (i in large[depth[e.parent]:depth[e.parent] + 1])
+        other[i] = other[e.parent] or (e.against() and depth[i] == depth[e.parent])
+    free = [0] * (len(large) + 1)
+    for at, size in inside:
+        free[depth[at]] += 0 if other[at] else size
+    elsewhere = 0
+    for i, size in zip(large, free):
+        elsewhere += size
+        if 4 * elsewhere > elements[i].size:
+            break
+        clear(elements[i])
+
+
 def page_blocks(page: str) -> list[Block]:
     """Blocks of a page in order; scripts, styles, comments in the markup and the head leave none."""
     blocks: list[Block] = []
-    opened: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    elements = [Element("", 0, 0, [])]
+    opened: list[tuple[str, int]] = [("", 0)]
+    inside: list[tuple[int, int]] = []
     text: list[str] = []
-    linked = count = in_link = 0
+    linked = in_link = 0
 
     def flush() -> None:
         nonlocal linked
@@ -65,8 +130,9 @@ def page_blocks(page: str) -> list[Block]:
         if joined:
             share = min(1.0, linked / len(joined))
             words = joined.count(" ") + 1
-            evidence = max(-12.0, opened[-1][1]) + min(words, 30) / 10 + (joined[-1] in ".!?…:;\"'”»)") - 4 * share - 0.8
-            blocks.append(Block(joined, evidence, opened[-1][2]))
+            evidence = min(words, 30) / 10 + (joined[-1] in ".!?…:;\"'”»)") - 4 * share - 0.8
+            blocks.append(Block(joined, evidence, opened[-1][1]))
+            inside.append((opened[-1][1], len(joined)))
         text.clear()
         linked = 0
 
@@ -97,13 +163,19 @@ def page_blocks(page: str) -> list[Block]:
         evidence = ELEMENTS.get(name, 0)
         if name == "header" and any(x[0] in ("article", "main") for x in opened):
             evidence = 0  # the heading of the article itself
-        for value in _NAMES.findall(attributes):
-            evidence += sum({CLASS_WORDS.get(w, 0) for w in _NAME_WORD.findall(value.lower())})
-        count += 1
-        # Evidence against content outweighs any for it, whichever element encloses the other.
-        total = opened[-1][1] + (evidence if evidence > 0 else 4 * evidence)
-        opened.append((name, total, count))
+        words = [x for value in _NAMES.findall(attributes)
+                 for x in {CLASS_WORDS.get(w, 0) for w in _NAME_WORD.findall(value.lower())}]
+        elements.append(Element(name, opened[-1][1], evidence, words))
+        opened.append((name, len(elements) - 1))
     flush()
+    _ignore_layout_words(elements, inside)
+    total = [0.0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        # Evidence against content outweighs any for it, whichever element encloses the other.
+        evidence = e.evidence + sum(e.words)
+        total[i] = total[e.parent] + (evidence if evidence > 0 else 4 * evidence)
+    for block, (at, _) in zip(blocks, inside):
+        block.evidence += max(-12.0, total[at])
     return blocks
 
 
