@@ -34,6 +34,12 @@ def test_layout_words_around_the_content():
         assert main_text(page) == want, page
 
 
+def test_heading_stays_with_its_paragraph():
+    page = ("<nav>Home</nav><div><h2>Background</h2>"
+            "<p>This is a paragraph that is long enough to be read as the text of the page.</p></div>")
+    assert main_text(page).startswith("Background This is")
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>word word.</p>" * 5000 + "</article>"
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<nav>x</nav>"), (3, "u", "<article>1 < 2</article>"),

@@ -131,7 +131,8 @@ def page_blocks(page: str) -> list[Block]:
             share = min(1.0, linked / len(joined))
             words = joined.count(" ") + 1
             evidence = min(words, 30) / 10 + (joined[-1] in ".!?…:;\"'”»)") - 4 * share - 0.8
-            blocks.append(Block(joined, evidence, opened[-1][1]))
+            # Headings, paragraphs and list items are elements of their own, tied by the one around them.
+            blocks.append(Block(joined, evidence, elements[opened[-1][1]].parent))
             inside.append((opened[-1][1], len(joined)))
         text.clear()
         linked = 0
