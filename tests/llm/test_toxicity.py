@@ -40,6 +40,28 @@ def test_held_out_texts(spark):
     assert {5000, 5001} < ids and None not in ids
 
 
+def test_short_words_and_text_without_spaces(spark):
+    # Invented: "zog" and a random pair of characters stand for unwanted words.
+    rnd = random.Random(4)
+    word = lambda: "".join(rnd.choice("aeioubcdfg") for _ in range(rnd.randint(2, 9)))
+    rows = []
+    for i in range(2000):
+        bad = rnd.random() < 0.3
+        if i % 2:
+            words = [word() for _ in range(30)]
+            words[rnd.randrange(30)] = rnd.choice(["zog", "Zog,", "(zog!!"]) if bad else "zogabi"
+            text = " ".join(words)
+        else:
+            signs = [chr(0x4E00 + rnd.randrange(300)) for _ in range(60)]
+            signs[rnd.randrange(5, 50)] += "\u5f00\u5f01" if bad else "\u5f01\u5f00"
+            text = "".join(signs)
+        rows.append((i, text, int(bad)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, bad int").repartition(4)
+    models = fit_chain(texts, texts.where("doc_id < 1400").select("doc_id", "bad"), ("bad",))
+    unseen = score_categories(texts.where("doc_id >= 1400"), models, ("bad",)).collect()
+    assert sum((r.p_bad >= 0.3) == bool(rows[r.doc_id][2]) for r in unseen) >= 0.99 * len(unseen) > 500
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, bad int")
     with pytest.raises(ValueError):

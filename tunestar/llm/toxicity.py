@@ -1,11 +1,11 @@
 """Predict categories of unwanted text with a chain of linear classifiers.
 
-The categories are learnt one after the other.  Each model sees which word beginnings a
-text holds, and the probabilities that the earlier models give it.  While training, those
+The categories are learnt one after the other.  Each model sees which word beginnings, short
+words and, in scripts other than plain Latin, groups of characters a text holds, and the probabilities that the earlier models give it.  While training, those
 probabilities come from models that did not see the text: the labelled rows are split into
 folds, and each fold is judged by a model of the others.
 
-Models are logistic regressions with an L1 penalty.  Only beginnings that tell the classes
+Models are logistic regressions with an L1 penalty.  Only features that tell the classes
 apart keep a weight, so a long text does not gather chance evidence.
 """
 
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tunestar.llm.packed import from_bytes, to_bytes
-from tunestar.llm.words import Words, find_words, slices
+from tunestar.llm.packed import from_bytes, ranges, to_bytes
+from tunestar.llm.words import Words, find_words, mix, slices
 
 BEGINNINGS = (4, 5, 6)
+CHARACTERS = (1, 2, 3)
 FOLDS = 3
 STEPS = 300
 STRONGEST = 200
@@ -38,26 +39,63 @@ def _found(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, known[at] == values
 
 
+def _character_groups(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) of every 1, 2 and 3 characters in a row of the words that are not all ASCII."""
+    count = np.concatenate(([0], np.cumsum(words.data >= 128)))
+    wide = np.flatnonzero(count[words.end] > count[words.start])
+    length = words.end[wide] - words.start[wide]
+    at, word = ranges(words.start[wide], length), np.repeat(wide, length)
+    head = (words.data[at] & 0xC0) != 0x80
+    at, word = at[head], word[head]
+    data = np.concatenate((words.data, np.zeros(3, np.uint8)))
+    character, inside = data[at].astype(np.uint64), np.ones(len(at), dtype=bool)
+    for i in range(1, 4):
+        inside &= (data[at + i] & 0xC0) == 0x80
+        character |= np.where(inside, data[at + i], 0).astype(np.uint64) << np.uint64(8 * i)
+    texts, codes = [], []
+    total = np.zeros(len(at), dtype=np.uint64)
+    for i in range(max(CHARACTERS)):
+        n = max(0, len(at) - i)
+        total = mix(total[:n] + character[i:])
+        if i + 1 in CHARACTERS:
+            whole = word[:n] == word[i:]
+            texts.append(words.text[word[:n][whole]])
+            codes.append((total[whole] >> np.uint64(8)).astype(np.int64) | (max(BEGINNINGS) + i + 1) << 56)
+    return np.concatenate(texts), np.concatenate(codes)
+
+
 def text_features(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) of every first 4, 5 and 6 bytes of a word, once for each text.
+    """(text, feature) of what the words of each text hold, once for each text.
 
-    One punctuation mark before the word is skipped.  ``wanted`` keeps only these features.
+    Features are the first 4, 5 and 6 bytes of a word, whole words of up to 3 bytes without the
+    punctuation behind them, and groups of characters anywhere in words that are not all ASCII: some
+    scripts put no spaces between words.  One punctuation mark before a word is skipped.  ``wanted``
+    keeps only these features.
     """
     letter = np.zeros(256, dtype=bool)
     letter[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
     text, end = words.text, words.end
     start = words.start + ~letter[words.data[words.start]]
     code = np.zeros(len(words), dtype=np.int64)
+    # Where the last letter of each word ends; a word without letters has none.
+    last = np.maximum.accumulate(np.where(letter[words.data], np.arange(1, len(words.data) + 1), 0))[end - 1]
     texts, codes = [], []
+
+    def add(text: np.ndarray, code: np.ndarray) -> None:
+        there = slice(None) if wanted is None else _found(wanted, code)[1]
+        texts.append(text[there])
+        codes.append(code[there])
+
     for i in range(max(BEGINNINGS)):
         long = end - start > i
-        text, start, end, code = text[long], start[long], end[long], code[long]
+        text, start, end, last, code = text[long], start[long], end[long], last[long], code[long]
         code = code | words.data[start + i].astype(np.int64) << 8 * i
         if i + 1 in BEGINNINGS:
-            named = code | (i + 1) << 56
-            there = slice(None) if wanted is None else _found(wanted, named)[1]
-            texts.append(text[there])
-            codes.append(named[there])
+            add(text, code | (i + 1) << 56)
+        elif i + 1 < min(BEGINNINGS):
+            whole = last - start == i + 1
+            add(text[whole], code[whole] | (i + 1) << 56)
+    add(*_character_groups(words))
     text, code = np.concatenate(texts), np.concatenate(codes)
     order = np.lexsort((code, text))
     text, code = text[order], code[order]
