@@ -56,7 +56,9 @@ def made_up_rows():
     return rows + [(6, rows[9][1]), (6, "other words here"), (None, rows[5][1]), (None, "alone in the world today ok"), rows[7]]
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("block", [near.BLOCK_MEMBERS, 2])
+def test_matches_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near, "BLOCK_MEMBERS", block)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, node int").repartition(4)
     key = lambda r: tuple((x is not None, x) for x in r)
@@ -64,6 +66,19 @@ def test_matches_all_pairs(spark):
     assert got == sorted(expected(rows), key=key)
 
 
+def test_large_group_of_a_meeting_is_dealt_to_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_MEMBERS", 100)
+    rows = [(1, d, 0 if d < 1000 else d) for d in range(1003)] + [(2, d, 0) for d in range(50)]
+    members = spark.createDataFrame(rows, "meeting long, doc long, root long")
+    blocks = {}
+    for r in near.in_blocks(near.open_meetings(members)).collect():
+        assert r.meeting == 1
+        blocks.setdefault(r.block, set()).add(r.doc)
+    assert len(blocks) == 10 and max(map(len, blocks.values())) < 200
+    assert all({1000, 1001, 1002} <= b for b in blocks.values())
+    assert set().union(*blocks.values()) == set(range(1003))
+
+
 def test_one_of_each_group_stays(spark):
     rows = [r for r in made_up_rows() if r[1] != "other words here"]
     docs = spark.createDataFrame([(d, t, i) for i, (d, t) in enumerate(rows)], "doc_id long, text string, row int")

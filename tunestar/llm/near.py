@@ -32,6 +32,8 @@ SHINGLE = 5
 SMALLEST_SKETCH = 64
 SMALLEST_BITS = 256
 SHORT, LONG = 2, 8     # bits of a bit sketch for each shingle, at least
+BLOCK_MEMBERS = 5_000    # of a meeting's largest group that one task holds at once
+HELD_PAIRS = 200_000
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -198,37 +200,65 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 def _between_groups(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of documents of one meeting but different groups that their bit sketches do not rule out.
 
-    ``closest`` keeps only the pair with the most similar sketches of each document.
+    ``closest`` keeps only the pair with the most similar sketches of each document in each block.
+    A pair may come more than once.
     """
     rest, seen = None, set()
 
-    def pairs(rows: pa.Table) -> None:
-        doc, group, size, meeting = (rows[c].to_numpy() for c in ("doc", "root", "size", "meeting"))
+    def found() -> pa.RecordBatch:
+        a, b = zip(*seen)
+        seen.clear()
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["doc_a", "doc_b"])
+
+    def heads(rows: pa.Table) -> list[int]:
+        meeting, block = rows["meeting"].to_numpy(), rows["block"].to_numpy()
+        return [0, *(np.flatnonzero((meeting[1:] != meeting[:-1]) | (block[1:] != block[:-1])) + 1).tolist()]
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        doc, group, size, block, dealt = (rows[c].to_numpy() for c in ("doc", "root", "size", "block", "dealt"))
         sketches = [np.frombuffer(x, np.uint64) for x in rows["sketch"].to_pylist()]
-        edges = [0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1).tolist(), len(doc)] if len(doc) else []
+        edges = [*heads(rows), len(doc)] if len(doc) else []
         for lo, hi in zip(edges, edges[1:]):
             sketch = same_length(sketches[lo:hi])
-            roots, at, count = np.unique(group[lo:hi], return_inverse=True, return_counts=True)
             # Members of the largest group are compared with the others only.
-            for i in np.flatnonzero(at != np.argmax(count)) + lo:
+            for i in np.flatnonzero(~dealt[lo:hi]) + lo:
                 limit = (size[i] + size[lo:hi]) * (100 - percent) // (100 + percent)
                 differ = np.bitwise_count(sketch ^ sketch[i - lo]).sum(axis=1) / np.maximum(limit, 0.5)
                 near = (group[lo:hi] != group[i]) & (differ <= 1) & (np.abs(size[lo:hi] - size[i]) <= limit)
+                if block[lo]:
+                    near &= dealt[lo:hi]    # the others meet each other in the first block
                 if closest and near.any():
                     near = [np.argmin(np.where(near, differ, 2))]
                 seen.update((min(doc[i], x), max(doc[i], x)) for x in doc[lo:hi][near].tolist())
+                if len(seen) >= HELD_PAIRS:
+                    yield found()
 
     for batch in batches:
         rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-        meeting = rows["meeting"].to_numpy()
-        last = int(np.searchsorted(meeting, meeting[-1])) if len(meeting) else 0
-        pairs(rows.slice(0, last))
+        last = heads(rows)[-1]
+        yield from pairs(rows.slice(0, last))
         rest = rows.slice(last)
     if rest is not None and rest.num_rows:
-        pairs(rest)
+        yield from pairs(rest)
     if seen:
-        a, b = zip(*seen)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["doc_a", "doc_b"])
+        yield found()
+
+
+def open_meetings(members: DataFrame) -> DataFrame:
+    """Members (meeting, doc, root) of meetings with more than one group, with ``dealt`` and ``blocks``.
+
+    ``dealt`` marks the largest group.  Its members are dealt to so many blocks; all others go to every block.
+    """
+    largest = (members.groupBy("meeting", "root").agg(F.count("*").alias("n"))
+               .groupBy("meeting").agg(F.count("*").alias("groups"), F.max(F.struct("n", "root")).alias("top")).where("groups > 1")
+               .select("meeting", F.col("top.root").alias("top"), F.ceil(F.col("top.n") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    return members.join(largest, "meeting").select("meeting", "doc", "root", (F.col("root") == F.col("top")).alias("dealt"), "blocks")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """One row for each ``block`` that a member of an open meeting goes to."""
+    own = F.array(F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    return members.withColumn("block", F.explode(F.when(F.col("dealt"), own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
 
 def may_link(size_a: np.ndarray, size_b: np.ndarray, a: list[bytes], b: list[bytes], percent: int) -> np.ndarray:
@@ -300,9 +330,8 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     meetings = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node"), "doc"), "near_members")
     for closest in (True, False):
         members = meetings.join(roots, "node", "left").select("meeting", "doc", F.coalesce("root", "node").alias("root"))
-        is_open = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        pairs = (members.join(is_open.select("meeting"), "meeting").join(described.select("doc", "size", "sketch"), "doc")
-                 .repartition(parts, "meeting").sortWithinPartitions("meeting")
+        pairs = (in_blocks(open_meetings(members).join(described.select("doc", "size", "sketch"), "doc"))
+                 .repartition(parts, "meeting", "block").sortWithinPartitions("meeting", "block")
                  .mapInArrow(lambda b, closest=closest: _between_groups(b, percent, closest), "doc_a long, doc_b long")
                  .distinct())
         for s in "ab":
