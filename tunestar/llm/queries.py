@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.benchmarks import find_benchmark_items
+from tunestar.llm.divergence import source_divergence
 from tunestar.llm.exact import exact_duplicates
 from tunestar.llm.mainpage import extract_main_text
+from tunestar.llm.manifest import dataset_manifest
 from tunestar.llm.mixing import plan_mix
 from tunestar.llm.near import near_duplicates
 from tunestar.llm.passages import remove_repeated_passages
@@ -74,3 +76,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of each document whose word shingles overlap those of others."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash tree over all documents, and which ones it shows to be altered when every second one loses its line ends."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    held = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return dataset_manifest(read_table(spark, data_dir, "documents"), held).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        F.col("held_root").alias("folded_root"), (F.col("held_root") == F.col("root")).alias("verified"))
+
+
+def divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
