@@ -15,6 +15,7 @@ from tunestar.llm.manifest import dataset_manifest
 from tunestar.llm.mixing import plan_mix
 from tunestar.llm.near import near_duplicates
 from tunestar.llm.passages import remove_repeated_passages
+from tunestar.llm.restaurants import score_texts
 from tunestar.llm.tokenfiles import read_token_files, write_token_files
 from tunestar.llm.toxicity import fit_chain, score_categories
 from tunestar.llm.urls import filter_urls
@@ -90,3 +91,8 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ, and by which terms."""
     return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a language model that learns from six of seven."""
+    return score_texts(read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
