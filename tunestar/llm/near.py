@@ -187,7 +187,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of texts that link, by their sets' names."""
-    for batch in (s for b in batches for s in slices(b, "text_a")):
+    for batch in (s for b in batches for s in slices(b, "text_a", "text_b")):
         text_a, hash_a, size_a = shingle_sets(batch["text_a"])
         text_b, hash_b, size_b = shingle_sets(batch["text_b"])
         every = np.sort(np.concatenate((_join(text_a, hash_a), _join(text_b, hash_b))))

@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
 @dataclass
@@ -50,16 +49,16 @@ def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
+@lru_cache(maxsize=1)
+def _powers(n: int) -> np.ndarray:
+    out = np.full(n, _MULTIPLIER, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges whose texts hold about SLICE_BYTES each."""
-    lengths = np.asarray(pc.binary_length(batch[column]).fill_null(0)).astype(np.int64)
+def slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row ranges whose texts (``columns``, or ``text``) hold about SLICE_BYTES each."""
+    lengths = sum(np.asarray(pc.binary_length(batch[c]).fill_null(0)).astype(np.int64) for c in columns or ("text",))
     group = np.cumsum(lengths) // SLICE_BYTES
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(edges, edges[1:]):
@@ -86,11 +85,13 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     after = np.concatenate((solid[1:], [False])) if len(data) else solid
     start = np.flatnonzero(solid & (~before | edge[:-1]))
     end = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    # Polynomial prefix sums; the inverse power makes a word's hash free of its position.
-    size = 1 << max(SLICE_BYTES.bit_length(), int(len(data)).bit_length())
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[data] * _powers(size, _MULTIPLIER)[:len(data)], out=total[1:])
-    hashes = mix((total[end] - total[start]) * _powers(size, _INVERSE)[start])
+    # A word's hash is a polynomial of its bytes.
+    length = (end - start).astype(np.int32)
+    head = np.cumsum(length) - length
+    within = np.arange(int(length.sum()), dtype=np.int32) - np.repeat(head.astype(np.int32), length)
+    value = _byte_values()[data[solid]]
+    value *= _powers(1 << int(length.max(initial=1)).bit_length())[within]
+    hashes = mix(np.add.reduceat(value, head)) if len(start) else np.zeros(0, np.uint64)
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(text, start, end, hashes, first, data)
