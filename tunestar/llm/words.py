@@ -56,10 +56,10 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges whose texts (``columns``, or ``text``) hold about SLICE_BYTES each."""
+def slices(batch: pa.RecordBatch, *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row ranges whose texts (``columns``, or ``text``) hold about ``size`` bytes each."""
     lengths = sum(np.asarray(pc.binary_length(batch[c]).fill_null(0)).astype(np.int64) for c in columns or ("text",))
-    group = np.cumsum(lengths) // SLICE_BYTES
+    group = np.cumsum(lengths) // size
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(edges, edges[1:]):
         if hi > lo:
