@@ -90,7 +90,7 @@ def test_malformed_bodies_are_quarantined(spark, sf0001):
             ET.fromstring(r.body)
         except ET.ParseError:
             bad.add(r.filing_id)
-    got = {r.filing_id for r in fl.quarantine(filings, fl.parse_filings(filings)).collect()}
+    got = {r.filing_id for r in fl.quarantine(fl.parse_filings(filings)).collect()}
     assert bad <= got
 
 
@@ -119,4 +119,4 @@ def test_custom_layout_shreds_a_new_version(spark):
     c = fl.collateral_table(reports).collect()[0]
     assert (c.items, str(c.principal), str(c.value)) == (1, "10.00", "9.50")
     # Without the new layout the filing is set aside as an unknown version.
-    assert [r.reason for r in fl.quarantine(filings, fl.parse_filings(filings)).collect()] == ["unknown form version"]
+    assert [r.reason for r in fl.quarantine(fl.parse_filings(filings)).collect()] == ["unknown form version"]

@@ -130,13 +130,15 @@ def test_year_range_reads_only_those_years(spark, sf0001):
 
 
 def test_partitioned_songs_round_trip(spark, sf0001):
-    from tunestar.plans.sinks import read_parquet, write_partitioned
+    from tunestar.plans.sinks import write_table
     from tunestar.schemas import SONGS_PARTITIONED
     songs = star.songs_lake(read_table(spark, sf0001, "song_catalog"))
     out = os.path.join(tempfile.mkdtemp(), "songs")
-    write_partitioned(songs, out, ["year", "artist_id"])
-    back = read_parquet(spark, out, SONGS_PARTITIONED)
-    assert back.schema == SONGS_PARTITIONED
+    # Made-up artist ids that folder names cannot hold as they are.
+    odd = songs.limit(4).withColumn("artist_id", F.element_at(F.array(*map(F.lit, ["", "=", "=a", None])), (F.col("year") % 4 + 1).cast("int")))
+    songs = songs.unionByName(odd).unionByName(odd.limit(1).withColumn("artist_id", F.lit("")))
+    back = write_table(songs, out, ["year", "artist_id"]).select(*SONGS_PARTITIONED.names)
+    assert back.schema == SONGS_PARTITIONED and back.where("artist_id = ''").count() >= 1
     cols = ["song_id", "title", "duration", "year", "artist_id"]
     assert back.exceptAll(songs.select(*cols)).count() == 0 and songs.select(*cols).exceptAll(back).count() == 0
 

@@ -193,10 +193,22 @@ def amount(c: Column) -> Column:
 
 # ---------------------------------------------------------------- shredding
 
+def _ends_with_root(body: Column) -> Column:
+    """Whether only white space, comments and processing instructions follow the root element.
+
+    The parser stops at the root's end and would not notice anything else behind it.
+    """
+    root = F.regexp_extract(body, r"^(?s:\s|<\?.*?\?>|<!--.*?-->|<![A-Z][^>]*>)*+<([^\s/>!?]+)", 1)
+    end = F.concat(F.lit("</"), root)
+    at = F.position(end, body)
+    return (at == 0) | F.substr(body, at + F.length(end)).rlike(r"^\s*>(?s:\s|<\?.*?\?>|<!--.*?-->)*+$")
+
+
 def parse_filings(filings: DataFrame, layouts=FORM_LAYOUTS) -> DataFrame:
     """Parse each filing body once and harmonise it to one nested model.
 
-    Output: filing_id, form_type, form (base version), received_at, well_formed,
+    Output: filing_id, form_type, form (base version), received_at, listed_series and
+    listed_date (series and period as the filing is listed, not as its body says), well_formed,
     series_id, report_date, series_name, net_assets and ``classes`` (array of
     class structs, each with its holdings and their collateral), all typed.
     """
@@ -204,8 +216,9 @@ def parse_filings(filings: DataFrame, layouts=FORM_LAYOUTS) -> DataFrame:
     doc = F.from_xml(F.col("body"), read_schema(layouts), {"mode": "PERMISSIVE",
                                                           "columnNameOfCorruptRecord": CORRUPT})
     # Through inline() the parsed document is made once; as a plain column, later filters would parse it again.
-    parsed = filings.select("filing_id", "form_type", "received_at", base_form(F.col("form_type")).alias("form"),
-                            F.inline(F.array(F.struct(doc.alias("doc")))))
+    listed = [F.col("series_id").alias("listed_series"), F.col("report_date").alias("listed_date")]
+    parsed = filings.select("filing_id", "form_type", "received_at", base_form(F.col("form_type")).alias("form"), *listed,
+                            _ends_with_root(F.col("body")).alias("ends"), F.inline(F.array(F.struct(doc.alias("doc")))))
     form = F.col("form")
     root = F.col("doc")
 
@@ -240,8 +253,8 @@ def parse_filings(filings: DataFrame, layouts=FORM_LAYOUTS) -> DataFrame:
     period = _pick(form, layouts, lambda lay: F.try_to_timestamp(_get(series(lay), lay.period),
                                                                  F.lit(lay.period_format)))
     return parsed.select(
-        "filing_id", "form_type", "form", "received_at",
-        root.getField(CORRUPT).isNull().alias("well_formed"),
+        "filing_id", "form_type", "form", "received_at", "listed_series", "listed_date",
+        (root.getField(CORRUPT).isNull() & F.col("ends")).alias("well_formed"),
         _pick(form, layouts, lambda lay: _get(series(lay), lay.series_id)).alias("series_id"),
         F.to_date(period).alias("report_date"),
         period_text.alias("period_text"),
@@ -261,16 +274,15 @@ def usable(parsed: DataFrame) -> Column:
     return (F.col("well_formed") & F.col("series_id").isNotNull() & F.col("report_date").isNotNull())
 
 
-def quarantine(filings: DataFrame, parsed: DataFrame, layouts=FORM_LAYOUTS) -> DataFrame:
-    """Filings that cannot be used, with their stored series and form and a reason."""
+def quarantine(parsed: DataFrame, layouts=FORM_LAYOUTS) -> DataFrame:
+    """Filings that cannot be used, with their listed series and form and a reason."""
     known = [lay.form for lay in layouts]
     reason = (F.when(~F.col("well_formed"), F.lit("malformed XML"))
               .when(~F.col("form").isin(known), F.lit("unknown form version"))
               .when(F.col("series_id").isNull(), F.lit("missing series id"))
               .when(F.col("report_date").isNull(), F.lit("missing or invalid period")))
-    bad = parsed.where(~usable(parsed)).select("filing_id", reason.alias("reason"))
-    return (filings.select("filing_id", "series_id", "form_type").join(bad, "filing_id")
-            .select("filing_id", "series_id", "form_type", "reason"))
+    return parsed.where(~usable(parsed)).select("filing_id", F.col("listed_series").alias("series_id"), "form_type",
+                                                reason.alias("reason"))
 
 
 def usable_reports(parsed: DataFrame) -> DataFrame:
@@ -327,9 +339,7 @@ def collateral_table(reports: DataFrame) -> DataFrame:
                     F.year("report_date").cast("int").alias("year"))
 
 
-def filing_version_mix(filings: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Filings and malformed filings per year of the stored period and stored form type."""
-    wf = parsed.select("filing_id", "well_formed")
-    return (filings.select("filing_id", "report_date", "form_type").join(wf, "filing_id")
-            .groupBy(F.year("report_date").cast("int").alias("year"), "form_type")
+def filing_version_mix(parsed: DataFrame) -> DataFrame:
+    """Filings and malformed filings per year of the listed period and form type."""
+    return (parsed.groupBy(F.year("listed_date").cast("int").alias("year"), "form_type")
             .agg(F.count(F.lit(1)).alias("filings"), F.count_if(~F.col("well_formed")).alias("malformed")))

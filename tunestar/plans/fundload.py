@@ -31,7 +31,7 @@ def run_fund_load(spark: SparkSession, filings: DataFrame, output_root: str, lay
     """
     out = output_root.rstrip("/")
     parsed = fl.parse_filings(filings, layouts)
-    write_parquet(fl.quarantine(filings, parsed, layouts), f"{out}/quarantine")
+    write_parquet(fl.quarantine(parsed, layouts), f"{out}/quarantine")
     reports = fl.winning_reports(parsed).withColumn("year", F.year("report_date"))
     write_partitioned(reports, f"{out}/_reports", ["year"])
     kept = spark.read.parquet(f"{out}/_reports")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -18,24 +18,51 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace a whole Parquet folder partitioned by ``by``.
+def _for_folder(df: DataFrame, by: list[str], back: bool = False) -> DataFrame:
+    """Text partition columns as folder names can hold them, or ``back`` from there.
+
+    A folder name cannot tell empty text from NULL, so empty text is stored as ``=``, and text that
+    begins with ``=`` gets another one in front.
+    """
+    def name(c):
+        if back:
+            return F.when(c.startswith("="), F.substr(c, F.lit(2))).otherwise(c)
+        return F.when((c == "") | c.startswith("="), F.concat(F.lit("="), c)).otherwise(c)
+    return df.withColumns({c: name(F.col(c)) for c in by if isinstance(df.schema[c].dataType, StringType)})
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], only_touched: bool = False) -> None:
+    """Replace a Parquet folder partitioned by ``by``; with ``only_touched``, only partitions that ``df`` has rows for.
 
     Rows are first rebalanced by the partition columns, so each output folder
     is written by few tasks and the number of files stays near one per folder;
     adaptive execution splits an oversized folder (one very large artist or
     year) over several tasks instead of one.
     """
-    (df.hint("rebalance", *by)
-     .write.mode("overwrite").partitionBy(*by).parquet(path))
+    mode = "dynamic" if only_touched else "static"
+    (_for_folder(df, by).hint("rebalance", *by)
+     .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: list[str]) -> DataFrame:
+    """Rows of a folder that ``write_partitioned`` wrote, with the columns and types of ``schema``."""
+    fields = sorted(schema.fields, key=lambda f: by.index(f.name) if f.name in by else -1)
+    return _for_folder(spark.read.schema(StructType(fields)).parquet(path), by, back=True).select(*schema.names)
+
+
+def write_table(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
+    """Replace a Parquet folder, partitioned or not, and return its rows as read back, columns in order."""
+    if by:
+        write_partitioned(df, path, by)
+    else:
+        write_parquet(df, path)
+    return read_partitioned(df.sparkSession, path, df.schema, by or [])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet folder; with a schema, partition columns keep their declared types."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can write to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:

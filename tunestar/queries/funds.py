@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import filings as fl
 from tunestar.operators import funds
-from tunestar.plans.sinks import write_partitioned
+from tunestar.plans.sinks import write_table
 from tunestar.session import fresh_dir
 from tunestar.sources.tables import read_table
 
@@ -26,11 +26,13 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.winning_reports(fl.parse_filings(_filings(spark, data_dir)))
 
 
+def kept_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning reports written once, for queries that build several tables from them."""
+    return write_table(reports(spark, data_dir), fresh_dir(spark, "fund_reports"))
+
+
 def _by_year(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(spark, f"fund_{name}")
-    write_partitioned(df, path, ["year"])
-    return spark.read.schema(df.select(*[c for c in df.columns if c != "year"], "year").schema) \
-        .parquet(path).select(*df.columns)
+    return write_table(df, fresh_dir(spark, f"fund_{name}"), ["year"])
 
 
 def fund_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +52,11 @@ def fund_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _filings(spark, data_dir)
-    return fl.filing_version_mix(f, fl.parse_filings(f))
+    return fl.filing_version_mix(fl.parse_filings(_filings(spark, data_dir)))
 
 
 def filing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _filings(spark, data_dir)
-    return fl.quarantine(f, fl.parse_filings(f))
+    return fl.quarantine(fl.parse_filings(_filings(spark, data_dir)))
 
 
 def new_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,18 @@ def issuer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = reports(spark, data_dir)
-    return funds.missing_field_report(fl.holdings_table(r), fl.series_table(r))
+    return funds.missing_field_report(fl.holdings_table(reports(spark, data_dir), with_form=True), [lay.form for lay in fl.FORM_LAYOUTS])
+
+
+def fund_series_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net assets of each fund in every month, carried forward over months without a report."""
+    return funds.series_history(fl.series_table(reports(spark, data_dir)))
+
+
+def holding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund held of an issuer in a report and in the one before."""
+    r = kept_reports(spark, data_dir)
+    return funds.holding_changes(fl.series_table(r), fl.holdings_table(r))
 
 
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +93,12 @@ def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = reports(spark, data_dir)
+    r = kept_reports(spark, data_dir)
     return funds.class_month_panel(fl.class_table(r), fl.series_table(r), fl.holdings_table(r))
 
 
 def fund_yield_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = reports(spark, data_dir)
+    r = kept_reports(spark, data_dir)
     return funds.yield_regression(fl.class_table(r), fl.holdings_table(r))
 
 

@@ -17,9 +17,9 @@ from tunestar.functions.keys import dense_ids
 from tunestar.functions.timeparts import minute_key
 from tunestar.operators import star
 from tunestar.operators.quality import DataQualityError, check_non_empty, null_counts, row_counts
-from tunestar.plans import fundload, hourly, warehouse
-from tunestar.plans.sinks import (append_rows, create_table, ensure_database, read_parquet, replace_rows,
-                                  write_clustered, write_parquet, write_partitioned)
+from tunestar.plans import fundload, hourly, lake, warehouse
+from tunestar.plans.sinks import (append_rows, create_table, ensure_database, replace_rows, write_clustered, write_parquet,
+                                  write_partitioned, write_table)
 from tunestar.queries import star as star_queries
 from tunestar.schemas import SONGS_PARTITIONED, STAGED_EVENTS
 from tunestar.session import fresh_dir
@@ -41,6 +41,25 @@ def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                    fresh_dir(spark, "warehouse"))
 
 
+def lake_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake.run_lake(spark, _lines(spark, data_dir), fresh_dir(spark, "lake"))
+
+
+def lake_refresh(spark: SparkSession, data_dir: str, arrived: dt.date = dt.date(2018, 12, 1)) -> DataFrame:
+    """Rows of the lake tables with the log files dated before ``arrived``, and after the others were added."""
+    lines, out = _lines(spark, data_dir), fresh_dir(spark, "lake_refresh")
+    file_date = F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
+    lake.start_lake(spark, lines, out)
+    lake.add_log_files(spark, lines.where(file_date < arrived.isoformat()), out)
+    counts = []
+    for column in ("rows_before", "rows_after"):
+        tables = [(name, lake.read_lake(spark, out, name)) for name in lake.PARTITIONS]
+        # Counted now: the files of later loads are not part of this listing.
+        counts.append(write_table(row_counts(spark, tables).withColumnRenamed("row_count", column), f"{out}/_counts/{column}"))
+        lake.add_log_files(spark, lines, out)
+    return counts[0].join(counts[1], "table_name")
+
+
 def hourly_star_run(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2018, 11, 15)) -> DataFrame:
     return hourly.run_hourly(spark, _lines(spark, data_dir), _database("hourly"), fresh_dir(spark, "hourly"),
                              run_date)
@@ -126,17 +145,13 @@ def required_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write lake songs by (year, artist_id) and list the rows each partition holds."""
-    out = fresh_dir(spark, "songs")
-    write_partitioned(star.songs_lake(read_table(spark, data_dir, "song_catalog")), out, ["year", "artist_id"])
-    back = read_parquet(spark, out, SONGS_PARTITIONED)
-    return back.groupBy("year", "artist_id").agg(F.count(F.lit(1)).alias("rows"))
+    return read_songs_partitioned(spark, data_dir).groupBy("year", "artist_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_songs_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake songs written by (year, artist_id), read back with declared types."""
-    out = fresh_dir(spark, "songs")
-    write_partitioned(star.songs_lake(read_table(spark, data_dir, "song_catalog")), out, ["year", "artist_id"])
-    return read_parquet(spark, out, SONGS_PARTITIONED)
+    songs = star.songs_lake(read_table(spark, data_dir, "song_catalog"))
+    return write_table(songs, fresh_dir(spark, "songs"), ["year", "artist_id"]).select(*SONGS_PARTITIONED.names)
 
 
 def _hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import star
 from tunestar.operators.staging import stage_events, stage_songs
-from tunestar.plans.sinks import read_parquet, write_parquet, write_partitioned
+from tunestar.plans.sinks import write_table
 from tunestar.session import fresh_dir
 from tunestar.sources.tables import read_table
 
@@ -63,19 +63,7 @@ def time_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written(spark: SparkSession, df: DataFrame, name: str, by: list[str] | None) -> DataFrame:
     """Write a lake table to a fresh folder and return it as read back, columns in order."""
-    path = fresh_dir(spark, f"lake_{name}")
-    if by:
-        write_partitioned(df, path, by)
-    else:
-        write_parquet(df, path)
-    return read_parquet(spark, path, _schema_with_partitions_last(df, by)).select(*df.columns)
-
-
-def _schema_with_partitions_last(df: DataFrame, by: list[str] | None):
-    from pyspark.sql.types import StructType
-    fields = [f for f in df.schema.fields if f.name not in (by or [])]
-    fields += [df.schema[c] for c in (by or [])]
-    return StructType(fields)
+    return write_table(df, fresh_dir(spark, f"lake_{name}"), by)
 
 
 def songs_lake(spark: SparkSession, data_dir: str) -> DataFrame:
