@@ -42,14 +42,15 @@ def approx_daily_users(log: DataFrame, lg_k: int = 16) -> DataFrame:
 
 
 def heavy_hitter_songs(log: DataFrame, support: float = 0.01) -> DataFrame:
-    """(song, artist) pairs holding at least ``support`` of all plays with song and artist.
+    """(song, artist) pairs that hold at least ``support`` of all plays with song and artist, and their estimated plays.
 
-    Pair counts are combined map-side in one aggregation, so each task holds
-    only the pairs of its own input; the total play count is one scalar, and
-    the threshold is then a plain filter on the aggregated rows.  Counts are
-    exact, which is within any error bound.
+    One pass with a frequent-items sketch, whose size does not depend on the number of songs.  No pair with that
+    share is missed, and none with less than half of it is returned: an estimate is off by far less than that.
     """
-    p = plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    total = p.count()
-    counts = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    return counts.where(F.col("plays") >= F.lit(support * total)).select("song", "artist", "plays")
+    pair = F.to_json(F.struct("song", "artist"))
+    tracked = 1 << int(40 / support).bit_length()
+    top = (plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+           .agg(F.call_function("approx_top_k", pair, F.lit(int(2 / support)), F.lit(tracked)).alias("top"), F.count("*").alias("total")))
+    return (top.select(F.explode("top").alias("t"), "total").where(F.col("t.count") >= 0.75 * support * F.col("total"))
+            .select(F.from_json("t.item", "song string, artist string").alias("pair"), F.col("t.count").alias("plays"))
+            .select("pair.song", "pair.artist", "plays"))

@@ -72,9 +72,9 @@ def duplicate_keys(table_name: str, df: DataFrame, key: str) -> DataFrame:
     Timestamps are shown as 'yyyy-MM-dd HH:mm:ss.SSS'."""
     dtype = df.schema[key].dataType.simpleString()
     text = millisecond_text(F.col(key)) if dtype.startswith("timestamp") else F.col(key).cast("string")
-    return (df.where(F.col(key).isNotNull()).groupBy(text.alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-            .select(F.lit(table_name).alias("table_name"), "key_value", "copies"))
+    # Grouped as they are; only the few that repeat become text.
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+            .select(F.lit(table_name).alias("table_name"), text.alias("key_value"), "copies"))
 
 
 def play_id_collisions(songplays: DataFrame) -> DataFrame:
@@ -83,3 +83,30 @@ def play_id_collisions(songplays: DataFrame) -> DataFrame:
     return (songplays.where(F.col("playid").isNotNull()).groupBy("playid")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(full).alias("distinct_rows"))
             .where(F.col("rows") > 1))
+
+
+def orphan_keys(facts: dict[str, tuple[DataFrame, dict[str, str]]], dimensions: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """For each key column of each fact: rows without a key, and rows whose key is not in its dimension.
+
+    ``facts`` maps a table's name to its rows and, for each key column, the name of its dimension; ``dimensions``
+    maps a name to rows and key.  All keys are tagged and meet in one join, instead of one for each.
+    Every fact is read once, and a key that many of its rows hold is counted before it is shuffled.
+    """
+    def keys(df: DataFrame, columns: dict[str, str], table: str) -> DataFrame:
+        tagged = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(d).alias("dimension"),
+                           F.col(c).cast("string").alias("key")) for c, d in columns.items()]
+        return df.select(F.inline(F.array(*tagged)))
+
+    held = None
+    for table, (df, columns) in facts.items():
+        part = keys(df, columns, table).groupBy("table_name", "column_name", "dimension", "key").agg(F.count("*").alias("rows"))
+        held = part if held is None else held.unionByName(part)
+    known = None
+    for name, (df, column) in dimensions.items():
+        part = df.select(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("key"))
+        known = part if known is None else known.unionByName(part)
+    known = known.distinct().withColumn("known", F.lit(True))
+    missing = F.col("key").isNotNull() & F.col("known").isNull()
+    return (held.join(known, ["dimension", "key"], "left").groupBy("table_name", "column_name")
+            .agg(F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
+                 F.sum(F.when(missing, F.col("rows")).otherwise(0)).alias("orphans")))

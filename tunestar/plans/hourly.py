@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tunestar.operators import star
 from tunestar.operators.quality import DataQualityError, check_non_empty, row_counts
-from tunestar.plans.sinks import append_rows, create_table, ensure_database, replace_rows
+from tunestar.plans.sinks import append_rows, create_table, drop_tables, ensure_database, replace_rows
 from tunestar.schemas import REJECTS, STAGED_EVENTS, STAGED_SONGS
 from tunestar.sources import landing
 
@@ -102,7 +102,7 @@ def load_checked(df: DataFrame, database: str, name: str, replace: bool) -> None
     rows.unpersist()
 
 
-def load_fact(df: DataFrame, database: str, run_date: dt.date, replace_date: bool) -> None:
+def load_fact(df: DataFrame, database: str, run_date: dt.date | None, replace_date: bool) -> None:
     """Load a run's fact rows into the run-date partition, appending or replacing that partition."""
     rows = df.persist()
     good, bad = not_null(rows, REQUIRED["songplays"])
@@ -115,7 +115,7 @@ def load_fact(df: DataFrame, database: str, run_date: dt.date, replace_date: boo
                   f"SELECT * FROM `{view}`")
         spark.catalog.dropTempView(view)
     else:
-        append_rows(good.withColumn(RUN_DATE, F.lit(run_date)), f"{database}.songplays")
+        append_rows(good.withColumn(RUN_DATE, F.lit(run_date).cast("date")), f"{database}.songplays")
     rows.unpersist()
 
 
@@ -136,16 +136,29 @@ def check_incoming(spark: SparkSession, events: DataFrame, songs: DataFrame | No
     check_non_empty(spark, [(name, not_null(df, REQUIRED[name])[0]) for name, df in incoming])
 
 
-def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: str, run_date: dt.date) -> DataFrame:
-    """One scheduled run for ``run_date``; returns each star table's row count afterwards."""
+def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: str, run_date: dt.date | None) -> DataFrame:
+    """One scheduled run for ``run_date``, or for all dates at once without one; returns each star table's row count afterwards."""
     create_star_tables(spark, database, location)
     stage_songs(spark, lines, database)
     _run_date(spark, lines, database, run_date, replace_date=False)
     return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])
 
 
-def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date, replace_date: bool,
-              refresh_songs: bool = True, rebuild_time: bool = True, parsed_logs: DataFrame | None = None) -> None:
+def reload_fact(spark: SparkSession, lines: DataFrame, database: str) -> None:
+    """Fill the staging and fact tables from all files, after ``reset_fact``; the dimensions are not written."""
+    stage_songs(spark, lines, database)
+    _run_date(spark, lines, database, None, replace_date=False, dimensions=False)
+
+
+def reset_fact(spark: SparkSession, database: str, location: str) -> None:
+    """Drop and recreate the staging and fact tables; the dimensions keep their rows."""
+    drop_tables(spark, database, ["staging_events", "staging_songs", "songplays"])
+    create_star_tables(spark, database, location)
+
+
+def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date | None, replace_date: bool,
+              refresh_songs: bool = True, rebuild_time: bool = True, parsed_logs: DataFrame | None = None,
+              dimensions: bool = True) -> None:
     """Check and stage the date's log files, append the fact and refresh the dimensions.
 
     The songs staging table must already hold the staged song files.  A
@@ -157,13 +170,15 @@ def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt
     if parsed_logs is not None:
         staged = landing.log_slice(parsed_logs, run_date).persist()
     else:
-        staged = landing.stage_log_lines(landing.log_slice(lines, run_date)).persist()
+        staged = landing.stage_log_lines(landing.log_slice(lines, run_date) if run_date else lines).persist()
         append_rows(landing.rejected(staged), f"{database}.staging_rejects")
     check_incoming(spark, landing.loaded(staged), spark.table(f"{database}.staging_songs") if refresh_songs else None)
     replace_rows(landing.loaded(staged), f"{database}.staging_events")
     staged.unpersist()
     ev, so = to_whole_numbers(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
     load_fact(star.songplays_hourly(ev, so), database, run_date, replace_date)
+    if not dimensions:
+        return
     load_checked(star.users_hourly(ev), database, "users", replace=True)
     if refresh_songs:
         load_checked(star.songs_hourly(so), database, "songs", replace=True)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tunestar.functions.keys import dense_ids
+from tunestar.session import fresh_dir
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet folder."""
@@ -96,6 +99,26 @@ def append_rows(df: DataFrame, table: str, columns: list[str] | None = None) ->
         df.sparkSession.sql(f"INSERT INTO {table} ({names}) SELECT * FROM {{rows}}", rows=df)
 
 
+def append_numbered(df: DataFrame, table: str, columns: list[str], id_column: str) -> None:
+    """Append rows to the listed columns of a table, which numbers them in ``id_column``.
+
+    The n-th value goes to the n-th listed column.  Numbers go on from the highest that the table ever gave, which
+    it keeps as a property.  They are taken before the rows are written, so a stopped insert leaves a gap and never
+    a number that is used twice.  A list that does not fit fails before anything is written.
+    """
+    spark = df.sparkSession
+    unknown = [c for c in columns if c == id_column or c not in spark.table(table).columns]
+    if unknown or len(columns) != len(df.columns) or len(set(columns)) != len(columns):
+        raise ValueError(f"{len(df.columns)} values do not fit the columns {columns}" + (f"; not in the table: {unknown}" if unknown else ""))
+    # Stored first, so a task that runs again finds its rows in the same order.
+    rows = write_table(df.toDF(*columns).withColumn("_at", F.monotonically_increasing_id()), fresh_dir(spark, "numbered_rows"))
+    given = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    start = int(given.get("next_number", 0))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('next_number' = '{start + rows.count()}')")
+    numbered = dense_ids(rows, [F.col("_at")], id_column, bucket=F.shiftright("_at", 33), start=start)
+    append_rows(numbered.select(id_column, *columns), table, [id_column, *columns])
+
+
 def replace_rows(df: DataFrame, table: str) -> None:
     """Replace a table's rows with ``df``'s in one insert-overwrite.
 
@@ -117,7 +140,9 @@ def write_clustered(df: DataFrame, table: str, buckets: int, dist_key: str | Non
     if path:
         writer = writer.option("path", path)
     if dist_key:
-        writer = writer.bucketBy(buckets, dist_key)
+        # One task for each bucket, so each bucket is one file.
+        writer = (df.repartition(buckets, dist_key).write.mode("overwrite").format("parquet").options(**({"path": path} if path else {}))
+                  .bucketBy(buckets, dist_key))
         if sort_key:
             writer = writer.sortBy(sort_key)
         writer.saveAsTable(table)

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.operators import approx, listening, logaudit, quality
+from tunestar.operators import approx, habits, listening, logaudit, quality
 from tunestar.operators import star as builders
+from tunestar.plans.sinks import write_table
 from tunestar.queries import star as star_queries
+from tunestar.session import fresh_dir
 from tunestar.sources.tables import read_table
 
 
@@ -93,7 +95,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared key values held by several rows across the warehouse and hourly tables."""
     wev, wso = star_queries.warehouse_inputs(spark, data_dir)
     hev, hso = star_queries.hourly_inputs(spark, data_dir)
-    hfact = builders.songplays_hourly(hev, hso)
+    # The play ids and times that repeat are both read off the written fact.
+    hfact = write_table(builders.songplays_hourly(hev, hso).select("playid", "start_time"), fresh_dir(spark, "hourly_keys"))
     checks = [
         ("users_warehouse", builders.users_warehouse(wev), "user_id"),
         ("songs_warehouse", builders.songs_warehouse(wso), "song_id"),
@@ -137,3 +140,15 @@ def cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.session_funnel(_log(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.user_level_history(_log(spark, data_dir))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.listener_retention(_log(spark, data_dir))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.songs_played_together(_log(spark, data_dir))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tunestar.functions.keys import dense_ids
 from tunestar.functions.timeparts import minute_key
 from tunestar.operators import star
-from tunestar.operators.quality import DataQualityError, check_non_empty, null_counts, row_counts
+from tunestar.operators.quality import DataQualityError, check_non_empty, null_counts, orphan_keys, row_counts
 from tunestar.plans import fundload, hourly, lake, warehouse
-from tunestar.plans.sinks import (append_rows, create_table, ensure_database, replace_rows, write_clustered, write_parquet,
+from tunestar.plans.erase import erasure_report
+from tunestar.plans.sinks import (append_numbered, append_rows, create_table, ensure_database, replace_rows, write_clustered, write_parquet,
                                   write_partitioned, write_table)
 from tunestar.queries import star as star_queries
 from tunestar.schemas import SONGS_PARTITIONED, STAGED_EVENTS
@@ -70,6 +71,18 @@ def hourly_star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                                dt.date(2018, 11, 1), dt.date(2018, 12, 31))
 
 
+def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the hourly tables when everything is loaded, after the fact is reset, and after it is loaded again."""
+    lines, database, location = _lines(spark, data_dir), _database("reload"), fresh_dir(spark, "reload")
+    names = ["staging_events", "staging_songs", *hourly.STAR_TABLES]
+    counts = []
+    for stage in (lambda: hourly.run_hourly(spark, lines, database, location, None),
+                  lambda: hourly.reset_fact(spark, database, location), lambda: hourly.reload_fact(spark, lines, database)):
+        stage()
+        counts.append([r.row_count for r in row_counts(spark, [(n, spark.table(f"{database}.{n}")) for n in names]).collect()])
+    return spark.createDataFrame([*zip(names, *counts)], "table_name string, loaded bigint, after_reset bigint, reloaded bigint")
+
+
 def fund_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundload.run_fund_load(spark, read_table(spark, data_dir, "fund_filings"), fresh_dir(spark, "funds"))
 
@@ -123,22 +136,44 @@ def tables_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_non_empty(spark, tables)
 
 
+def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of the three star schemas whose keys are missing or in no dimension."""
+    q = star_queries
+    hourly_fact = write_table(q.songplays_hourly(spark, data_dir), fresh_dir(spark, "hourly_fact"))
+    dimensions = {
+        "users_warehouse": (q.users_warehouse(spark, data_dir), "user_id"), "songs_warehouse": (q.songs_warehouse(spark, data_dir), "song_id"),
+        "artists_warehouse": (q.artists_warehouse(spark, data_dir), "artist_id"), "time_warehouse": (q.time_warehouse(spark, data_dir), "start_time"),
+        "users_hourly": (dimension_refresh(spark, data_dir), "userid"), "songs_hourly": (q.songs_hourly(spark, data_dir), "songid"),
+        "artists_hourly": (q.artists_hourly(spark, data_dir), "artistid"), "time_hourly": (star.time_hourly(hourly_fact), "start_time"),
+        "users_lake": (star.users_lake(read_table(spark, data_dir, "play_log")), "user_id"),
+        "artists_lake": (star.artists_lake(read_table(spark, data_dir, "song_catalog")), "artist_id"),
+        "time_lake": (star.time_lake(read_table(spark, data_dir, "play_log")), "start_time"),
+    }
+    keys = {"warehouse": {"start_time": "time", "user_id": "users", "song_id": "songs", "artist_id": "artists"},
+            "hourly": {"start_time": "time", "userid": "users", "songid": "songs", "artistid": "artists"},
+            "lake": {"ts": "time", "user_id": "users", "artist_id": "artists"}}
+    facts = {"warehouse": q.songplays_warehouse(spark, data_dir), "hourly": hourly_fact, "lake": q.songplays_lake(spark, data_dir)}
+    return orphan_keys({f"songplays_{kind}": (df, {column: f"{name}_{kind}" for column, name in keys[kind].items()})
+                        for kind, df in facts.items()}, dimensions)
+
+
 def required_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the hourly tables' required columns; tables without NULLs are written."""
     ev, so = star_queries.hourly_inputs(spark, data_dir)
     fact = star.songplays_hourly(ev, so)
     tables = {"songplays": fact, "users": star.users_hourly(ev), "songs": star.songs_hourly(so),
               "artists": star.artists_hourly(so), "time": star.time_hourly(fact)}
-    report = None
-    for name, df in tables.items():
-        part = null_counts(name, df, hourly.REQUIRED[name])
-        report = part if report is None else report.unionByName(part)
-    out = fresh_dir(spark, "checked")
-    rejected = {r[0] for r in report.where("rejected").select("table_name").distinct().collect()}
+    out, report = fresh_dir(spark, "checked"), []
     for name, df in tables.items():
-        if name not in rejected:
+        df.persist()    # built once for the check and the write
+        counts = null_counts(name, df, hourly.REQUIRED[name])
+        report += counts.collect()
+        if not any(r.rejected for r in report if r.table_name == name):
             write_parquet(df, f"{out}/{name}")
-    return report
+        if name != "songplays":    # time is built from it
+            df.unpersist()
+    fact.unpersist()
+    return spark.createDataFrame(report, counts.schema)
 
 
 # ---------------------------------------------------------------- table management
@@ -171,6 +206,34 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{database}.songplays")
 
 
+def insert_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse fact filled by two inserts that name eight columns, in two orders; the table numbers the rows."""
+    fact = star_queries.songplays_warehouse(spark, data_dir)
+    database = _database("numbered")
+    ensure_database(spark, database, fresh_dir(spark, "numbered"))
+    create_table(spark, database, "songplays", fact.schema)
+    # Written once, as both batches are cut from it.
+    rows = write_table(fact.drop("songplay_id"), fresh_dir(spark, "numbered_fact"))
+    early = F.coalesce(F.col("start_time") < F.expr("TIMESTAMP_NTZ'2018-12-01 00:00:00'"), F.lit(False))
+    for batch, columns in ((rows.where(early), rows.columns), (rows.where(~early), rows.columns[::-1])):
+        append_numbered(batch.select(*columns), f"{database}.songplays", columns, "songplay_id")
+    return spark.table(f"{database}.songplays")
+
+
+def erase_users(spark: SparkSession, data_dir: str, user_ids: tuple[str, ...] = ("8",)) -> DataFrame:
+    """Rows that go and stay when users are erased from the stored log and the lake tables built from it.
+
+    The log is stored by a hash of the user, so an erasure reads and rewrites only a few of its folders.
+    """
+    log, songs = read_table(spark, data_dir, "play_log"), star.songs_lake(read_table(spark, data_dir, "song_catalog"))
+    tables = [("log", log.withColumn("bucket", F.pmod(F.hash("userId"), F.lit(64))), ["bucket"], "userId"),
+              ("users", star.users_lake(log), [], "user_id"),
+              ("songplays", star.songplays_lake(log, songs), ["year", "month"], "user_id")]
+    out = fresh_dir(spark, "erasure")
+    stored = [(name, write_table(df, f"{out}/{name}", by), f"{out}/{name}", by, column) for name, df, by, column in tables]
+    return erasure_report(spark, stored, list(user_ids))
+
+
 def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users refreshed from November plays, then replaced by December plays' users."""
     ev = star_queries.hourly_inputs(spark, data_dir)[0]
@@ -184,8 +247,12 @@ def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{database}.users")
 
 
-def clustered_star_layout(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
-    """Warehouse tables stored bucketed on their distribution key and sorted on their sort key."""
+def clustered_star_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Warehouse tables stored bucketed on their distribution key and sorted on their sort key.
+
+    Without a number there are as many buckets as the session has shuffle partitions, so joins on them need no shuffle.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ev, so = star_queries.warehouse_inputs(spark, data_dir)
     database = _database("clustered")
     ensure_database(spark, database, fresh_dir(spark, "clustered"))
@@ -203,44 +270,41 @@ def clustered_star_layout(spark: SparkSession, data_dir: str, buckets: int = 8)
 
 def dense_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse fact numbered 0, 1, 2, ... in a fixed total order, computed in parallel."""
-    fact = star_queries.songplays_warehouse(spark, data_dir).drop("songplay_id")
+    fact = write_table(star_queries.songplays_warehouse(spark, data_dir).drop("songplay_id"), fresh_dir(spark, "fact_to_number"))
     order = [F.col(c).asc_nulls_first() for c in
              ("start_time", "user_id", "session_id", "song_id", "artist_id", "level", "location", "user_agent")]
-    out = dense_ids(fact, order, "songplay_id", bucket=minute_key(F.col("start_time")))
+    # Rows without a time come first and are ordered by user, so they are dealt by user, below all minutes.
+    by_user = F.coalesce(F.col("user_id").cast("bigint"), F.lit(-(1 << 32))) - (1 << 40)
+    out = dense_ids(fact, order, "songplay_id", bucket=F.coalesce(minute_key(F.col("start_time")), by_user))
     return out.select("songplay_id", *fact.columns)
 
 
 # ---------------------------------------------------------------- staging and sources
 
+def _staged(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
+    """Write the rows that load and the lines that do not to folders of their own; return the former."""
+    out = fresh_dir(spark, "staging")
+    parsed.persist()
+    write_parquet(landing.rejected(parsed), f"{out}/rejects")
+    staged = write_table(landing.loaded(parsed), f"{out}/staging_{name}")
+    parsed.unpersist()
+    return staged
+
+
 def stage_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events staged from every log line; rejected lines written aside."""
-    out = fresh_dir(spark, "log_staging")
-    parsed = landing.stage_log_lines(_lines(spark, data_dir))
-    write_parquet(parsed, f"{out}/parsed")
-    staged = spark.read.parquet(f"{out}/parsed")
-    write_parquet(landing.rejected(staged), f"{out}/rejects")
-    return landing.loaded(staged)
+    return _staged(spark, landing.stage_log_lines(_lines(spark, data_dir)), "events")
 
 
 def stage_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed songs staged from every song file; rejected files written aside."""
-    out = fresh_dir(spark, "song_staging")
-    parsed = landing.stage_song_files(_lines(spark, data_dir))
-    write_parquet(parsed, f"{out}/parsed")
-    staged = spark.read.parquet(f"{out}/parsed")
-    write_parquet(landing.rejected(staged), f"{out}/rejects")
-    return landing.loaded(staged)
+    return _staged(spark, landing.stage_song_files(_lines(spark, data_dir)), "songs")
 
 
 def stage_log_lines_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events staged through an ordered JSON path list, one path per column."""
     lines = landing.under(_lines(spark, data_dir), landing.LOG_PREFIX)
-    out = fresh_dir(spark, "path_staging")
-    parsed = landing.parse_json_paths(lines, landing.default_json_paths(STAGED_EVENTS), STAGED_EVENTS)
-    write_parquet(parsed, f"{out}/parsed")
-    staged = spark.read.parquet(f"{out}/parsed")
-    write_parquet(landing.rejected(staged), f"{out}/rejects")
-    return landing.loaded(staged)
+    return _staged(spark, landing.parse_json_paths(lines, landing.default_json_paths(STAGED_EVENTS), STAGED_EVENTS), "events")
 
 
 def stage_log_slice(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2018, 11, 15)) -> DataFrame:
