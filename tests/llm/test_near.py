@@ -66,17 +66,24 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert got == sorted(expected(rows), key=key)
 
 
-def test_large_group_of_a_meeting_is_dealt_to_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("group", [lambda d: 0 if d < 1000 else d, lambda d: d, lambda d: d % 2])
+def test_every_pair_between_groups_is_in_one_small_block(spark, monkeypatch, group):
+    """One large group, many groups of one, and two large groups."""
     monkeypatch.setattr(near, "BLOCK_MEMBERS", 100)
-    rows = [(1, d, 0 if d < 1000 else d) for d in range(1003)] + [(2, d, 0) for d in range(50)]
-    members = spark.createDataFrame(rows, "meeting long, doc long, root long")
+    rows = [(1, d, group(d)) for d in range(1003)] + [(2, d, 0) for d in range(50)]
+    members = spark.createDataFrame(rows, "meeting long, node long, root long")
     blocks = {}
     for r in near.in_blocks(near.open_meetings(members)).collect():
         assert r.meeting == 1
-        blocks.setdefault(r.block, set()).add(r.doc)
-    assert len(blocks) == 10 and max(map(len, blocks.values())) < 200
-    assert all({1000, 1001, 1002} <= b for b in blocks.values())
-    assert set().union(*blocks.values()) == set(range(1003))
+        blocks.setdefault(r.block, []).append((r.node, r.side))
+    assert max(map(len, blocks.values())) < 300
+    seen = set()
+    for b in blocks.values():
+        compared = [(x, y) for x, s in b if s for y, t in b if t == 0 or (s == 2 and t == 2 and x < y)]
+        pairs = {(min(p), max(p)) for p in compared}
+        assert not pairs & seen
+        seen |= pairs
+    assert seen >= {(x, y) for x in range(1003) for y in range(x + 1, 1003) if group(x) != group(y)}
 
 
 def test_one_of_each_group_stays(spark):
@@ -100,7 +107,7 @@ def test_empty_table(spark):
 
 @pytest.mark.parametrize("size", [1, 5, 47, 48, 63, 64, 90, 127, 128, 500, 2000])
 def test_sets_at_the_border_meet(size):
-    """Sets that just link share a place, whichever of them is larger."""
+    """Sets that just link share as many places as candidates must, whichever of them is larger."""
     rnd = np.random.default_rng(size)
     for _ in range(30):
         a = rnd.integers(0, 1 << 48, size, dtype=np.uint64)
@@ -112,20 +119,25 @@ def test_sets_at_the_border_meet(size):
         for x in (a, b):
             places = near.sketch_places(np.zeros(len(x), np.int64), np.sort(x), np.array([len(x)]), 75)
             shown.append({int(v) for _, values in places for v in values})
-        assert shown[0] & shown[1]
+        assert len(shown[0] & shown[1]) >= max(1, max(len(a), len(b)) // near.FEWEST_SHARED)
 
 
-@pytest.mark.parametrize("bits_each", [near.SHORT, near.LONG])
-def test_bit_sketches_never_rule_out_a_link(bits_each):
-    texts = pa.array([t for _, t in made_up_rows()[:80]])
+def test_bit_sketches_never_rule_out_a_link():
+    texts = pa.array([t for _, t in made_up_rows()[:120]])
     text, hashes, size = near.shingle_sets(texts)
-    sketch = near.bit_sketches(text, hashes, size, bits_each)
+    sketch = near.bit_sketches(text, hashes, size)
     found = [sets(t) for t in texts.to_pylist()]
     assert size.tolist() == [len(s) for s in found]
-    for i in range(80):
-        for j in range(i):
-            assert np.bitwise_count(np.bitwise_xor(*near.same_length([sketch[i], sketch[j]]))).sum() <= len(found[i] ^ found[j])
-    a, b = (x.ravel() for x in np.indices((80, 80)))
-    near_enough = near.may_link(size[a], size[b], *([sketch[i].tobytes() for i in x] for x in (a, b)), 75)
-    links = [bool(found[i]) and 100 * len(found[i] & found[j]) >= 75 * len(found[i] | found[j]) for i, j in zip(a, b)]
-    assert near_enough[links].all() and not near_enough.all()
+    use = np.flatnonzero(size)
+    for i in use:
+        for j in use[use < i]:
+            a, b = sorted((sketch[i], sketch[j]), key=len)
+            while len(b) > len(a):
+                b = near.folded(b)
+            assert np.bitwise_count(a ^ b).sum() <= len(found[i] ^ found[j])
+    block = pa.record_batch({"meeting": np.zeros(len(use), int), "block": np.zeros(len(use), int), "node": use, "root": use, "size": size[use],
+                             "side": np.full(len(use), 2), "sketch": pa.array([sketch[i].tobytes() for i in use], pa.binary())})
+    links = {(j, i) for i in use for j in use[use < i] if 100 * len(found[i] & found[j]) >= 75 * len(found[i] | found[j])}
+    pairs = lambda closest: {(r["a"], r["b"]) for b in near._between_groups(iter([block]), 75, closest) for r in b.to_pylist()}
+    assert links and links <= pairs(False) and len(pairs(False)) < 2 * len(links)
+    assert {x for p in links for x in p} <= {x for p in pairs(True) for x in p}

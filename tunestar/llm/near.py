@@ -7,11 +7,15 @@ one of two sets holds changes one place, so linked sketches differ in at most D
 of any D + 1 places that one of them orders first, they agree on at least one (pigeonhole).
 Places with several shingles come first: they are rarer than those with one.
 
-1. Documents meet at the places they share; each names one of the others as its hub.
-2. Pairs of document and hub are verified on the texts, and the links joined to groups.
-3. Where a meeting still holds more than one group, pairs between groups whose short bit
-   sketches do not rule them out are compared by long sketches, and verified if those do not
-   rule them out either: first the closest pair of each document, then all that are left.
+It shows some places more than D + 1, and so they agree on several: a few common passages
+are not enough to make two documents candidates.
+
+1. Equal sets are one node.  Nodes meet at the places that they share; those with too few such
+   places cannot have a link and are left out before any text is moved.
+2. Each node names one that it meets often as its hub.  Pairs of node and hub are verified on
+   the texts, and the links joined to groups.
+3. Where a meeting still holds more than one group, pairs between groups whose bit sketches do
+   not rule them out are verified: first the closest pair of each node, then all that are left.
    No pair that could link is left out, and pairs inside a group need no look.
 """
 
@@ -31,8 +35,9 @@ from tunestar.llm.words import find_words, mix, runs_hash, slices
 SHINGLE = 5
 SMALLEST_SKETCH = 64
 SMALLEST_BITS = 256
-SHORT, LONG = 2, 8     # bits of a bit sketch for each shingle, at least
-BLOCK_MEMBERS = 5_000    # of a meeting's largest group that one task holds at once
+BITS = 8               # of a bit sketch for each shingle, at least
+FEWEST_SHARED = 20     # linked sets share one place for so many shingles, at least
+BLOCK_MEMBERS = 5_000    # of a meeting that one task compares with as many others
 HELD_PAIRS = 200_000
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +83,7 @@ def set_names(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndar
     return (mix(total[end] - total[end - size]) + size.astype(np.uint64)).view(np.int64)
 
 
-def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, bits_each: int = SHORT) -> list[np.ndarray]:
+def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, bits_each: int = BITS) -> list[np.ndarray]:
     """For each set: parity of its shingles at ``bits_each`` to twice that times as many places, in 64-bit words."""
     bits = np.maximum(SMALLEST_BITS, 1 << np.ceil(np.log2(bits_each * np.maximum(size, 1))).astype(np.int64))
     end = np.cumsum(bits)
@@ -89,10 +94,10 @@ def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, bits_ea
     return np.split(sketch, end[:-1] // 64)
 
 
-def same_length(sketches: list[np.ndarray]) -> np.ndarray:
-    """Sketches folded to the length of the shortest: parities of half as many places."""
-    shortest = min(map(len, sketches))
-    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, shortest)) for x in sketches])
+def folded(sketches: np.ndarray) -> np.ndarray:
+    """Sketches of half the length: parities of half as many places."""
+    half = sketches.shape[-1] // 2
+    return sketches[..., :half] ^ sketches[..., half:]
 
 
 def sketch_places(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -118,7 +123,7 @@ def sketch_places(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, percen
         value = mix(value + place[head] * _ODD + own[t[head]].astype(np.uint64)) >> np.uint64(20)
         value |= (15 - np.minimum(count, 15)).astype(np.uint64) << np.uint64(44)
         t, value = _split(np.sort(_join(t[head], value)))
-        shown = np.arange(len(t)) - np.searchsorted(t, t) <= differ[t]
+        shown = np.arange(len(t)) - np.searchsorted(t, t) <= (differ + differ // 4)[t]
         yield t[shown], value[shown]
 
 
@@ -152,7 +157,7 @@ def _show(batches: Iterator[pa.RecordBatch], percent: int, parts: int) -> Iterat
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that share a place, with the smallest as hub.
+    """Documents that share a place, and how many places they share.
 
     A meeting is named by its documents, so the many places that the same ones share are one meeting.
     """
@@ -169,20 +174,35 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weight[once] = places
     weight[count == 1] = 0
     use = np.repeat(weight > 0, count)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(members.view(np.int64), count)[use]), pa.array(doc[use]),
-         pa.array(np.repeat(np.minimum.reduceat(doc, head), count)[use]), pa.array(np.repeat(weight, count)[use])],
-        names=["meeting", "doc", "hub", "places"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(members.view(np.int64), count)[use]), pa.array(doc[use]),
+                                      pa.array(np.repeat(weight, count)[use])], names=["meeting", "doc", "places"])
+
+
+def candidates(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``meeting, node, places`` of the nodes that share enough places with others to have a link.
+
+    ``nodes`` names the node and size of each document.
+    """
+    members = (met.join(nodes.select("doc", "node", "n_shingles"), "doc")
+               .groupBy("meeting", "node").agg(F.max("places").alias("places"), F.max("n_shingles").alias("size")))
+
+    def several(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("meeting").agg(F.count("*").alias("n")).where("n > 1").select("meeting"), "meeting")
+    members = stored(several(members), "near_meetings")
+    alive = (members.groupBy("node").agg(F.sum("places").alias("n"), F.max("size").alias("size"))
+             .where(F.col("n") >= F.floor(F.col("size") / FEWEST_SHARED)).select("node"))
+    return stored(several(members.join(alive, "node")).select("meeting", "node", "places"), "near_members")
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         text, hashes, size = shingle_sets(batch["text"])
-        short, long = (bit_sketches(text, hashes, size, n) for n in (SHORT, LONG))
-        yield pa.RecordBatch.from_arrays([
-            batch["doc"], batch["hub"], batch["is_hub"], pa.array(set_names(text, hashes, size)), pa.array(size),
-            pa.array([x.tobytes() for x in short], pa.binary()), pa.array([x.tobytes() for x in long], pa.binary()),
-            batch["text"]], names=["doc", "hub", "is_hub", "node", "size", "sketch", "long_sketch", "text"])
+        names = set_names(text, hashes, size)
+        sketches = pa.array([x.tobytes() for x in bit_sketches(text, hashes, size)], pa.binary())
+        # An id may have several texts; only the one that stands for its node is wanted.
+        wanted = pa.array(names == batch["node"].to_numpy())
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(size), sketches, batch["text"]],
+                                         names=["node", "size", "sketch", "text"]).filter(wanted)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -198,87 +218,99 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 
 def _between_groups(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of one meeting but different groups that their bit sketches do not rule out.
+    """Pairs of nodes of one block but different groups that their bit sketches do not rule out.
 
-    ``closest`` keeps only the pair with the most similar sketches of each document in each block.
-    A pair may come more than once.
+    Nodes of side 1 are compared with those of side 0, and nodes of side 2 with each other.  ``closest``
+    keeps only the pair with the most similar sketches of each node.  A pair may come more than once.
     """
     rest, seen = None, set()
 
     def found() -> pa.RecordBatch:
         a, b = zip(*seen)
         seen.clear()
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["doc_a", "doc_b"])
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     def heads(rows: pa.Table) -> list[int]:
         meeting, block = rows["meeting"].to_numpy(), rows["block"].to_numpy()
         return [0, *(np.flatnonzero((meeting[1:] != meeting[:-1]) | (block[1:] != block[:-1])) + 1).tolist()]
 
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        doc, group, size, block, dealt = (rows[c].to_numpy() for c in ("doc", "root", "size", "block", "dealt"))
+    def compare(node: np.ndarray, group: np.ndarray, size: np.ndarray, side: np.ndarray, sketches: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        length = np.array([len(x) for x in sketches])
+        # Sketches are as long as their set's size asks for; linked sets differ by one step at most.
+        rows = {n: np.flatnonzero(length == n) for n in np.unique(length).tolist()}
+        stack = {n: np.stack([sketches[i] for i in at]) for n, at in rows.items()}
+        halves = {n: folded(x) for n, x in stack.items() if n // 2 in rows}
+        for i in np.flatnonzero(side > 0):
+            n, best = int(length[i]), (2.0, 0)
+            for other in (n // 2, n, 2 * n):
+                if other not in rows:
+                    continue
+                at = rows[other]
+                mine, theirs = (folded(sketches[i]) if other < n else sketches[i]), (halves[other] if other > n else stack[other])
+                limit = (size[i] + size[at]) * (100 - percent) // (100 + percent)
+                near = (group[at] != group[i]) & (np.abs(size[at] - size[i]) <= limit) & ((side[at] == 0) | ((side[i] == 2) & (closest | (at > i))))
+                at, limit = at[near], limit[near]
+                if not len(at):
+                    continue
+                differ = np.bitwise_count(theirs[near] ^ mine).sum(axis=1) / np.maximum(limit, 0.5)
+                if closest:
+                    k = int(np.argmin(differ))
+                    best = min(best, (float(differ[k]), int(node[at[k]])))
+                else:
+                    seen.update((min(node[i], x), max(node[i], x)) for x in node[at[differ <= 1]].tolist())
+            if best[0] <= 1:
+                seen.add((min(node[i], best[1]), max(node[i], best[1])))
+            if len(seen) >= HELD_PAIRS:
+                yield found()
+
+    def blocks(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        columns = [rows[c].to_numpy() for c in ("node", "root", "size", "side")]
         sketches = [np.frombuffer(x, np.uint64) for x in rows["sketch"].to_pylist()]
-        edges = [*heads(rows), len(doc)] if len(doc) else []
+        edges = [*heads(rows), rows.num_rows] if rows.num_rows else []
         for lo, hi in zip(edges, edges[1:]):
-            sketch = same_length(sketches[lo:hi])
-            # Members of the largest group are compared with the others only.
-            for i in np.flatnonzero(~dealt[lo:hi]) + lo:
-                limit = (size[i] + size[lo:hi]) * (100 - percent) // (100 + percent)
-                differ = np.bitwise_count(sketch ^ sketch[i - lo]).sum(axis=1) / np.maximum(limit, 0.5)
-                near = (group[lo:hi] != group[i]) & (differ <= 1) & (np.abs(size[lo:hi] - size[i]) <= limit)
-                if block[lo]:
-                    near &= dealt[lo:hi]    # the others meet each other in the first block
-                if closest and near.any():
-                    near = [np.argmin(np.where(near, differ, 2))]
-                seen.update((min(doc[i], x), max(doc[i], x)) for x in doc[lo:hi][near].tolist())
-                if len(seen) >= HELD_PAIRS:
-                    yield found()
+            yield from compare(*[c[lo:hi] for c in columns], sketches[lo:hi])
 
     for batch in batches:
         rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
         last = heads(rows)[-1]
-        yield from pairs(rows.slice(0, last))
+        yield from blocks(rows.slice(0, last))
         rest = rows.slice(last)
     if rest is not None and rest.num_rows:
-        yield from pairs(rest)
+        yield from blocks(rest)
     if seen:
         yield found()
 
 
 def open_meetings(members: DataFrame) -> DataFrame:
-    """Members (meeting, doc, root) of meetings with more than one group, with ``dealt`` and ``blocks``.
+    """Members (meeting, node, root) of meetings with more than one group.
 
-    ``dealt`` marks the largest group.  Its members are dealt to so many blocks; all others go to every block.
+    ``top`` marks the largest group, whose members need no look at each other.  They are dealt to ``tops``
+    blocks and all others to ``others`` blocks.
     """
-    largest = (members.groupBy("meeting", "root").agg(F.count("*").alias("n"))
-               .groupBy("meeting").agg(F.count("*").alias("groups"), F.max(F.struct("n", "root")).alias("top")).where("groups > 1")
-               .select("meeting", F.col("top.root").alias("top"), F.ceil(F.col("top.n") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    return members.join(largest, "meeting").select("meeting", "doc", "root", (F.col("root") == F.col("top")).alias("dealt"), "blocks")
+    largest = (members.groupBy("meeting", "root").agg(F.count("*").alias("n")).groupBy("meeting")
+               .agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top")).where("groups > 1"))
+    blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+    largest = largest.select("meeting", F.col("top.root").alias("top"), blocks(F.col("top.n")).alias("tops"),
+                             blocks(F.col("n") - F.col("top.n")).alias("others"))
+    return members.join(largest, "meeting").select("meeting", "node", "root", (F.col("root") == F.col("top")).alias("top"), "tops", "others")
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
-    """One row for each ``block`` that a member of an open meeting goes to."""
-    own = F.array(F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
-    return members.withColumn("block", F.explode(F.when(F.col("dealt"), own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
-
+    """One row for each ``block`` that a member of an open meeting is compared in, and its ``side`` there.
 
-def may_link(size_a: np.ndarray, size_b: np.ndarray, a: list[bytes], b: list[bytes], percent: int) -> np.ndarray:
-    """Whether the sketches of each pair leave room for a link."""
-    bytes_a, bytes_b = np.fromiter(map(len, a), np.int64, len(a)), np.fromiter(map(len, b), np.int64, len(b))
-    differ = np.zeros(len(a), dtype=np.int64)
-    for lengths in np.unique(np.stack([bytes_a, bytes_b]), axis=1).T if len(a) else ():
-        rows = np.flatnonzero((bytes_a == lengths[0]) & (bytes_b == lengths[1]))
-        # A longer sketch is folded to the length of the shorter one.
-        x, y = (np.bitwise_xor.reduce(np.frombuffer(b"".join([side[i] for i in rows]), np.uint64)
-                                      .reshape(len(rows), -1, lengths.min() // 8), axis=1) for side in (a, b))
-        differ[rows] = np.bitwise_count(x ^ y).sum(axis=1)
-    return differ <= (size_a + size_b) * (100 - percent) // (100 + percent)
-
-
-def _not_ruled_out(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b, "sketch_a")):
-        size_a, size_b = (batch[c].to_numpy() for c in ("size_a", "size_b"))
-        near = may_link(size_a, size_b, batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), percent)
-        yield batch.select(["doc_a", "doc_b"]).filter(pa.array(near))
+    Each block of the largest group meets each block of the others, and these meet each other, so every
+    pair is in one block and no task compares more than two blocks.
+    """
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("top"), F.col("tops")).otherwise(F.col("others"))).cast("int")
+    every = lambda n, f: F.transform(F.sequence(F.lit(0), F.col(n) - 1), f)
+    name = lambda kind, i, j: F.concat_ws(" ", F.lit(kind), i, j)
+    place = lambda block, side: F.struct(block.alias("block"), F.lit(side).alias("side") if isinstance(side, int) else side.alias("side"))
+    with_others = every("others", lambda j: place(name("top", F.col("own"), j), 0))
+    with_top = every("tops", lambda i: place(name("top", i, F.col("own")), 1))
+    among = every("others", lambda j: place(name("rest", F.least("own", j), F.greatest("own", j)),
+                                            F.when(F.col("own") == j, 2).otherwise((F.col("own") > j).cast("int"))))
+    return (members.withColumn("own", own).select("meeting", "node", "root", F.inline(F.when(F.col("top"), with_others)
+                                                                                      .otherwise(F.concat(with_top, among)))))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -305,42 +337,35 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     profile = stored(texts.withColumn("tag", F.hash("text"))
                      .mapInArrow(_profile, "doc_id long, tag int, n_shingles long, node long"), "near_profile")
     parts = destinations(docs)
-    met = stored(texts.mapInArrow(lambda b: _show(b, percent, parts), "part int, value binary, doc binary")
-                 .repartitionById(parts, F.col("part")).mapInArrow(_meet, "meeting long, doc long, hub long, places long"), "near_meetings")
-    # Each document is first compared with the hub it meets most often.
-    hubs = (met.groupBy("doc", F.when(F.col("hub") != F.col("doc"), F.col("hub")).alias("hub")).agg(F.sum("places").alias("n"))
-            .groupBy("doc").agg(F.max_by("hub", F.when(F.col("hub").isNotNull(), F.col("n"))).alias("hub")))
-    hubs = stored(hubs, "near_hubs")
-    named = hubs.select("hub").distinct().select(F.col("hub").alias("doc"), F.lit(True).alias("is_hub"))
-    described = stored(
-        texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(hubs.join(named, "doc", "left"), "doc")
-        .select("doc", "hub", "is_hub", "text")
-        .mapInArrow(_describe, "doc long, hub long, is_hub boolean, node long, size long, sketch binary, long_sketch binary, text string"),
-        "near_texts")
-
-    def links(first: DataFrame, second: DataFrame, on: list[str]) -> DataFrame:
-        side = lambda df, s: df.select(*on, F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
-        return (side(first, "a").join(side(second, "b"), on).where("a <> b").select("a", "b", "text_a", "text_b")
-                .mapInArrow(lambda b: _verify(b, percent), "a long, b long"))
-
-    found = stored(links(described.where("hub IS NOT NULL"), described.where("is_hub").drop("hub").withColumnRenamed("doc", "hub"),
-                         ["hub"]), "near_links")
+    met = (texts.mapInArrow(lambda b: _show(b, percent, parts), "part int, value binary, doc binary")
+           .repartitionById(parts, F.col("part")).mapInArrow(_meet, "meeting long, doc long, places long"))
+    nodes = profile.where("n_shingles > 0").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "node", "n_shingles")
+    meetings = candidates(stored(met, "near_places"), nodes)
+    # One document stands for each node; only its text is moved.
+    chosen = stored(nodes.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc")), "near_chosen")
+    described = stored(texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(chosen, "doc").select("node", "text")
+                       .mapInArrow(_describe, "node long, size long, sketch binary, text string"), "near_texts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        # Written first, so that Spark knows how few they are: then texts without a pair stay in place.
+        pairs = stored(pairs, "near_pairs")
+        for s in "ab":
+            pairs = pairs.join(described.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")), s)
+        return stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(lambda b: _verify(b, percent), "a long, b long"), "near_links")
+
+    first = meetings.groupBy("meeting").agg(F.min("node").alias("hub"))
+    hubs = (meetings.join(first, "meeting").where("node <> hub").groupBy("node", "hub").agg(F.sum("places").alias("n"))
+            .groupBy("node").agg(F.max_by("hub", "n").alias("hub")))
+    found = verified(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     roots = connected(found)
     # Most groups that belong together join over their closest pairs; only then are all pairs looked at.
-    meetings = stored(met.select("meeting", "doc").distinct().join(described.select("doc", "node"), "doc"), "near_members")
+    members = meetings.select("meeting", "node")
     for closest in (True, False):
-        members = meetings.join(roots, "node", "left").select("meeting", "doc", F.coalesce("root", "node").alias("root"))
-        pairs = (in_blocks(open_meetings(members).join(described.select("doc", "size", "sketch"), "doc"))
+        grouped = members.join(roots, "node", "left").select("meeting", "node", F.coalesce("root", "node").alias("root"))
+        pairs = (in_blocks(open_meetings(grouped)).join(described.select("node", "size", "sketch"), "node")
                  .repartition(parts, "meeting", "block").sortWithinPartitions("meeting", "block")
-                 .mapInArrow(lambda b, closest=closest: _between_groups(b, percent, closest), "doc_a long, doc_b long")
-                 .distinct())
-        for s in "ab":
-            pairs = pairs.join(described.select(F.col("doc").alias(f"doc_{s}"), F.col("size").alias(f"size_{s}"),
-                                                F.col("long_sketch").alias(f"sketch_{s}")), f"doc_{s}")
-        # Written, so that Spark knows their size: where few pairs are left, all other texts stay in place.
-        pairs = stored(pairs.mapInArrow(lambda b: _not_ruled_out(b, percent), "doc_a long, doc_b long").distinct(), "near_pairs")
-        sides = (described.join(pairs, described["doc"] == pairs[f"doc_{s}"]) for s in "ab")
-        more = stored(links(*sides, ["doc_a", "doc_b"]), "near_links")
+                 .mapInArrow(lambda b, closest=closest: _between_groups(b, percent, closest), "a long, b long"))
+        more = verified(pairs.distinct())
         if not more.isEmpty():
             found = found.unionByName(more)
             roots = connected(found)
