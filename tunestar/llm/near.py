@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.packed import destinations, gather, pieces, to_bytes
@@ -36,7 +36,7 @@ SHINGLE = 5
 SMALLEST_SKETCH = 64
 SMALLEST_BITS = 256
 BITS = 8               # of a bit sketch for each shingle, at least
-FEWEST_SHARED = 20     # linked sets share one place for so many shingles, at least
+FEWEST_SHARED = 16     # linked sets share one place for so many shingles, at least
 BLOCK_MEMBERS = 5_000    # of a meeting that one task compares with as many others
 HELD_PAIRS = 200_000
 _NO_ID = np.iinfo(np.int64).max
@@ -181,17 +181,23 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidates(met: DataFrame, nodes: DataFrame) -> DataFrame:
     """``meeting, node, places`` of the nodes that share enough places with others to have a link.
 
-    ``nodes`` names the node and size of each document.
+    ``nodes`` names the node and size of each document.  Linked nodes share so many places that each can leave
+    out almost half of them and they still meet.  Those that most others share are left out.
     """
     members = (met.join(nodes.select("doc", "node", "n_shingles"), "doc")
                .groupBy("meeting", "node").agg(F.max("places").alias("places"), F.max("n_shingles").alias("size")))
+    least = F.floor(F.col("size") / FEWEST_SHARED)
 
     def several(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("meeting").agg(F.count("*").alias("n")).where("n > 1").select("meeting"), "meeting")
-    members = stored(several(members), "near_meetings")
-    alive = (members.groupBy("node").agg(F.sum("places").alias("n"), F.max("size").alias("size"))
-             .where(F.col("n") >= F.floor(F.col("size") / FEWEST_SHARED)).select("node"))
-    return stored(several(members.join(alive, "node")).select("meeting", "node", "places"), "near_members")
+        crowds = rows.groupBy("meeting").agg(F.count("*").alias("crowd")).where("crowd > 1")
+        return stored(rows.join(crowds, "meeting"), "near_members")
+    members = several(members)
+    for _ in range(2):    # without the nodes that go, others may have too few places left
+        alive = (members.groupBy("node").agg(F.sum("places").alias("n"), F.max("size").alias("size")).where(F.col("n") >= least).select("node"))
+        members = several(members.drop("crowd").join(alive, "node"))
+    crowded = Window.partitionBy("node").orderBy(F.desc("crowd"), "meeting").rowsBetween(Window.unboundedPreceding, 0)
+    left = members.withColumn("sum", F.sum("places").over(crowded)).where(F.col("sum") > F.floor((least - 1) / 2))
+    return several(left.drop("crowd", "sum")).select("meeting", "node", "places")
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
