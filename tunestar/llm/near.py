@@ -35,7 +35,7 @@ from tunestar.llm.words import find_words, mix, runs_hash, slices
 SHINGLE = 5
 SMALLEST_SKETCH = 64
 SMALLEST_BITS = 256
-BITS = 8               # of a bit sketch for each shingle, at least
+SHORT, LONG = 2, 8     # bits of a bit sketch for each shingle, at least
 FEWEST_SHARED = 20     # linked sets share one place for so many shingles, at least
 BLOCK_MEMBERS = 5_000    # of a meeting that one task compares with as many others
 HELD_PAIRS = 200_000
@@ -83,7 +83,7 @@ def set_names(text: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> np.ndar
     return (mix(total[end] - total[end - size]) + size.astype(np.uint64)).view(np.int64)
 
 
-def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, bits_each: int = BITS) -> list[np.ndarray]:
+def bit_sketches(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, bits_each: int = LONG) -> list[np.ndarray]:
     """For each set: parity of its shingles at ``bits_each`` to twice that times as many places, in 64-bit words."""
     bits = np.maximum(SMALLEST_BITS, 1 << np.ceil(np.log2(bits_each * np.maximum(size, 1))).astype(np.int64))
     end = np.cumsum(bits)
@@ -183,6 +183,8 @@ def candidates(met: DataFrame, nodes: DataFrame) -> DataFrame:
 
     ``nodes`` names the node and size of each document.
     """
+    # The same documents may meet in the ranges of several tasks.
+    met = met.groupBy("meeting", "doc").agg(F.sum("places").alias("places"))
     members = (met.join(nodes.select("doc", "node", "n_shingles"), "doc")
                .groupBy("meeting", "node").agg(F.max("places").alias("places"), F.max("n_shingles").alias("size")))
 
@@ -198,11 +200,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         text, hashes, size = shingle_sets(batch["text"])
         names = set_names(text, hashes, size)
-        sketches = pa.array([x.tobytes() for x in bit_sketches(text, hashes, size)], pa.binary())
+        sketches = [pa.array([x.tobytes() for x in bit_sketches(text, hashes, size, n)], pa.binary()) for n in (SHORT, LONG)]
         # An id may have several texts; only the one that stands for its node is wanted.
         wanted = pa.array(names == batch["node"].to_numpy())
-        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(size), sketches, batch["text"]],
-                                         names=["node", "size", "sketch", "text"]).filter(wanted)
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(size), *sketches, batch["text"]],
+                                         names=["node", "size", "short", "long", "text"]).filter(wanted)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -344,7 +346,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     # One document stands for each node; only its text is moved.
     chosen = stored(nodes.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc")), "near_chosen")
     described = stored(texts.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(chosen, "doc").select("node", "text")
-                       .mapInArrow(_describe, "node long, size long, sketch binary, text string"), "near_texts")
+                       .mapInArrow(_describe, "node long, size long, short binary, long binary, text string"), "near_texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         # Written first, so that Spark knows how few they are: then texts without a pair stay in place.
@@ -360,9 +362,9 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     roots = connected(found)
     # Most groups that belong together join over their closest pairs; only then are all pairs looked at.
     members = meetings.select("meeting", "node")
-    for closest in (True, False):
+    for closest, sketch in ((True, "short"), (False, "long")):
         grouped = members.join(roots, "node", "left").select("meeting", "node", F.coalesce("root", "node").alias("root"))
-        pairs = (in_blocks(open_meetings(grouped)).join(described.select("node", "size", "sketch"), "node")
+        pairs = (in_blocks(open_meetings(grouped)).join(described.select("node", "size", F.col(sketch).alias("sketch")), "node")
                  .repartition(parts, "meeting", "block").sortWithinPartitions("meeting", "block")
                  .mapInArrow(lambda b, closest=closest: _between_groups(b, percent, closest), "a long, b long"))
         more = verified(pairs.distinct())
