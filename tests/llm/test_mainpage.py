@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from tunestar.llm.mainpage import extract_main_text, main_text, minimum_cut
 
@@ -40,6 +41,27 @@ def test_heading_stays_with_its_paragraph():
     assert main_text(page).startswith("Background This is")
 
 
+def test_text_of_other_shapes_stays():
+    # Made-up pages: text without spaces, a poem, links and longer names inside an article.
+    side = '<nav><a href=x>Home</a></nav><div class="share-buttons"><a href=y>Share</a></div>'
+    chinese = "这是一个没有空格的段落，它足够长，可以作为页面的正文。" * 3
+    poem = [f"a short line {w}" for w in "of the old song that nobody knows by heart any more".split()]
+    names = "<h2 class='related-work'>Related work</h2><section class='post-sharing-economy'><p>People share their cars and their homes.</p></section>"
+    links = "<ul>" + "".join(f"<li><a href={i}>Source number {i}</a>" for i in range(4)) + "</ul>"
+    for page, want in ((f"<div><p>{chinese}</p></div>", chinese), ("<div>" + "".join(f"<p>{x}</p>" for x in poem) + "</div>", " ".join(poem)),
+                       (f"<article><p>This is the text.</p>{links}{names}</article>",
+                        "This is the text. " + " ".join(f"Source number {i}" for i in range(4)) +
+                        " Related work People share their cars and their homes.")):
+        assert main_text(f"<body>{side}{page}<footer>Imprint</footer></body>") == want
+
+
+def test_many_short_paragraphs_take_seconds():
+    start = time.monotonic()
+    page = "<body>" + "".join(f"<div><p>{'word ' * (i % 7)}</p><a href=x>{i}</a></div>" for i in range(40_000)) + "</body>"
+    main_text(page)
+    assert time.monotonic() - start < 30
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>word word.</p>" * 5000 + "</article>"
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<nav>x</nav>"), (3, "u", "<article>1 < 2</article>"),

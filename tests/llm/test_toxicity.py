@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tunestar.llm.toxicity import drop_category, fit_chain, score_categories
@@ -63,6 +62,8 @@ def test_short_words_and_text_without_spaces(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    empty = spark.createDataFrame([], "doc_id long, text string, bad int")
-    with pytest.raises(ValueError):
-        fit_chain(empty, empty, ("bad",))
+    """Without labels no text is called anything."""
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    models = fit_chain(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"), ("quality", "toxic"))
+    assert all(r.p_quality < 0.01 and r.p_toxic < 0.01 for r in score_categories(docs, models, ("quality", "toxic")).collect())
+    assert drop_category(docs, models).count() == 2

@@ -24,6 +24,11 @@ def _escape(text: Column) -> Column:
     return F.regexp_replace(text, rf"(\\*{_MARK})", r"\\$1")
 
 
+def unescape(text: Column) -> Column:
+    """A text as it was before it was rendered."""
+    return F.regexp_replace(text, rf"\\(\\*{_MARK})", "$1")
+
+
 def parse_turns(formatted: Column) -> Column:
     """Turns of a rendered conversation as an array of (role, text); a malformed turn has a null text."""
     def turn(piece: Column) -> Column:
@@ -31,7 +36,7 @@ def parse_turns(formatted: Column) -> Column:
         closed = F.left(body, F.length(body) - len(_CLOSE) - 2)
         whole = piece.contains(": ") & body.endswith(f"\n{_CLOSE}\n") & ~closed.rlike(rf"(?<!\\){_CLOSE}")
         return F.struct(F.url_decode(F.substring_index(piece, ": ", 1)).alias("role"),
-                        F.when(whole, F.regexp_replace(closed, rf"\\(\\*{_MARK})", "$1")).alias("text"))
+                        F.when(whole, unescape(closed)).alias("text"))
     pieces = F.split(formatted, rf"(?<!\\){_OPEN}")
     return F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), turn)
 
@@ -70,9 +75,9 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``: the first digest is over
     role, line feed, text, line feed of every turn, the second over all texts that the model learns from.
     """
-    turns = format_conversations(rows).select("conv_id", "formatted", parse_turns(F.col("formatted")).alias("turns"))
+    turns = format_conversations(rows).select("conv_id", "formatted", "loss_spans", parse_turns(F.col("formatted")).alias("turns"))
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == TRAINED_ROLE), lambda t: t["text"]), "")
+    learnt = F.array_join(F.transform("loss_spans", lambda s: unescape(F.substr("formatted", s["start"].cast("int") + 1, s["length"].cast("int")))), "")
     return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
                         F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"))

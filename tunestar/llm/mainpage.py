@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,12 +45,23 @@ CLASS_WORDS = {**dict.fromkeys("article content main post entry story body text
     "comment comments commentlist reply replies respond discussion disqus share sharing social related recommended "
     "newsletter subscribe subscription signup login search widget pagination pager copyright".split(), -12)}
 
+#: Words that may stand beside these in a name without changing what it tells.
+NEUTRAL_WORDS = frozenset("area bar block bottom box button buttons container count form header inner item items left link links list "
+                          "outer page panel right section site slot thread title top unit wrap wrapper".split())
+
+
+def name_evidence(names: str) -> set[int]:
+    """Evidence of the names in a class, id or role; a name with any other word, like ``related-work``, has none."""
+    words = [_NAME_WORD.findall(name) for name in names.lower().split()]
+    return {CLASS_WORDS.get(w, 0) for found in words if all(w in CLASS_WORDS or w in NEUTRAL_WORDS for w in found) for w in found}
+
 
 @dataclass
 class Block:
     text: str
     evidence: float
     parent: int
+    linked: float = 0    # share of the text that is links
 
 
 @dataclass
@@ -129,10 +141,9 @@ def page_blocks(page: str) -> list[Block]:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
             share = min(1.0, linked / len(joined))
-            words = joined.count(" ") + 1
-            evidence = min(words, 30) / 10 + (joined[-1] in ".!?…:;\"'”»)") - 4 * share - 0.8
+            ended = unicodedata.category(joined[-1])[0] == "P"
             # Headings, paragraphs and list items are elements of their own, tied by the one around them.
-            blocks.append(Block(joined, evidence, elements[opened[-1][1]].parent))
+            blocks.append(Block(joined, ended - 4 * share - 0.8, elements[opened[-1][1]].parent, share))
             inside.append((opened[-1][1], len(joined)))
         text.clear()
         linked = 0
@@ -164,8 +175,7 @@ def page_blocks(page: str) -> list[Block]:
         evidence = ELEMENTS.get(name, 0)
         if name == "header" and any(x[0] in ("article", "main") for x in opened):
             evidence = 0  # the heading of the article itself
-        words = [x for value in _NAMES.findall(attributes)
-                 for x in {CLASS_WORDS.get(w, 0) for w in _NAME_WORD.findall(value.lower())}]
+        words = [x for value in _NAMES.findall(attributes) for x in name_evidence(value.strip("\"'"))]
         elements.append(Element(name, opened[-1][1], evidence, words))
         opened.append((name, len(elements) - 1))
     flush()
@@ -175,8 +185,14 @@ def page_blocks(page: str) -> list[Block]:
         # Evidence against content outweighs any for it, whichever element encloses the other.
         evidence = e.evidence + sum(e.words)
         total[i] = total[e.parent] + (evidence if evidence > 0 else 4 * evidence)
+    # Short lines, as of a poem, are judged by how much text without links stands together in their parent.
+    together: dict[int, float] = {}
+    for block in blocks:
+        together[block.parent] = together.get(block.parent, 0) + len(block.text) * (1 - block.linked)
     for block, (at, _) in zip(blocks, inside):
-        block.evidence += max(-12.0, total[at])
+        block.evidence += max(-12.0, total[at]) + min(together[block.parent], 180) / 60
+        if total[at] > 0:
+            block.evidence += 4 * block.linked    # a list of links inside an article belongs to it
     return blocks
 
 
@@ -194,29 +210,37 @@ def minimum_cut(gain: list[float], ties: list[tuple[int, int, float]]) -> list[b
             to.append(y)
             room.append(r)
 
+    first = {}
     for i, g in enumerate(gain):
+        first[i] = len(to)
         link(*((source, i) if g > 0 else (i, sink)), abs(g), 0.0)
     for a, b, w in ties:
         link(a, b, w, w)
-    while True:
-        came = {source: -1}
-        queue = deque([source])
-        while queue and sink not in came:
-            x = queue.popleft()
-            for e in edges[x]:
-                if room[e] > 1e-9 and to[e] not in came:
-                    came[to[e]] = e
-                    queue.append(to[e])
-        if sink not in came:
-            return [i in came for i in range(n)]
-        path, x = [], sink
-        while x != source:
-            path.append(came[x])
-            x = to[came[x] ^ 1]
-        flow = min(room[e] for e in path)
-        for e in path:
-            room[e] -= flow
-            room[e ^ 1] += flow
+    # From one block at a time: the way to a block that is refused is short.  Blocks that found none keep
+    # having none, as no later flow leads through them.
+    apart: set[int] = set()
+    for start in (i for i, g in enumerate(gain) if g > 0):
+        while start not in apart and room[first[start]] > 1e-9:
+            came = {start: first[start]}
+            queue = deque([start])
+            while queue and sink not in came:
+                x = queue.popleft()
+                for e in edges[x]:
+                    if room[e] > 1e-9 and to[e] not in came and to[e] not in apart and to[e] != source:
+                        came[to[e]] = e
+                        queue.append(to[e])
+            if sink not in came:
+                apart |= came.keys()
+                break
+            path, x = [], sink
+            while x != source:
+                path.append(came[x])
+                x = to[came[x] ^ 1]
+            flow = min(room[e] for e in path)
+            for e in path:
+                room[e] -= flow
+                room[e ^ 1] += flow
+    return [i in apart for i in range(n)]
 
 
 def label_blocks(blocks: list[Block], near: float = 0.5, related: float = 1.0) -> list[bool]:

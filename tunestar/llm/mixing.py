@@ -148,6 +148,6 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     plan = (plan_mix(docs, **options).groupBy(F.col("doc_id").alias("mix_id"), F.col("tag").alias("mix_tag"))
             .agg(F.round(F.avg("copies")).cast("int").alias("mix_copies")).where("mix_copies > 0"))
     same = docs["doc_id"].cast("long").eqNullSafe(plan["mix_id"]) & (F.hash(docs["text"]) == plan["mix_tag"])
-    return (docs.join(plan, same)
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "mix_copies")).alias("mix_copy"))
-            .drop("mix_copy"))
+    # The row travels as one value, so its columns may have any name.
+    return (docs.join(plan, same).select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+                                         F.explode(F.sequence(F.lit(1), plan["mix_copies"]))).select("row.*"))

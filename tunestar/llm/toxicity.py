@@ -202,7 +202,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], s
 
     At most ``sample`` labelled ids are used, drawn by a hash of the id, so a rerun draws the same
     ones; one task fits all models to them.  Rows without an id or one of the labels are not used.
-    Without any labelled text there is nothing to learn: an error.
+    Without any labelled text the models call nothing by any category.
     """
     chosen = (labels.select("doc_id", F.array(*(F.col(c).cast("double") for c in categories)).alias("chain_labels"))
               .where(F.col("doc_id").isNotNull() & ~F.exists("chain_labels", lambda x: x.isNull()))
@@ -235,7 +235,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], s
         learn, "place long, features array<long>, weights array<double>, earlier array<double>, constant double")
         .orderBy("place").collect())
     if not models:
-        raise ValueError("no labelled text to learn from")
+        return [Linear(np.zeros(0, np.int64), np.zeros(0), np.zeros(k), -50.0) for k in range(len(categories))]
     return [Linear(np.array(m.features, np.int64), np.array(m.weights), np.array(m.earlier), m.constant) for m in models]
 
 
