@@ -35,7 +35,7 @@ from tunestar.llm.words import find_words, mix, runs_hash, slices
 SHINGLE = 5
 SMALLEST_SKETCH = 64
 SMALLEST_BITS = 256
-SHORT, LONG = 2, 8     # bits of a bit sketch for each shingle, at least
+SHORT, LONG = 2, 4     # bits of a bit sketch for each shingle, at least
 FEWEST_SHARED = 20     # linked sets share one place for so many shingles, at least
 BLOCK_MEMBERS = 5_000    # of a meeting that one task compares with as many others
 HELD_PAIRS = 200_000
@@ -187,13 +187,12 @@ def candidates(met: DataFrame, nodes: DataFrame) -> DataFrame:
     met = met.groupBy("meeting", "doc").agg(F.sum("places").alias("places"))
     members = (met.join(nodes.select("doc", "node", "n_shingles"), "doc")
                .groupBy("meeting", "node").agg(F.max("places").alias("places"), F.max("n_shingles").alias("size")))
-
-    def several(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("meeting").agg(F.count("*").alias("n")).where("n > 1").select("meeting"), "meeting")
-    members = stored(several(members), "near_meetings")
+    members = stored(members, "near_meetings")
     alive = (members.groupBy("node").agg(F.sum("places").alias("n"), F.max("size").alias("size"))
              .where(F.col("n") >= F.floor(F.col("size") / FEWEST_SHARED)).select("node"))
-    return stored(several(members.join(alive, "node")).select("meeting", "node", "places"), "near_members")
+    left = stored(members.drop("size").join(alive, "node"), "near_members")
+    several = left.groupBy("meeting").agg(F.count("*").alias("n")).where("n > 1").select("meeting")
+    return stored(left.join(several, "meeting"), "near_members")
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
