@@ -339,6 +339,13 @@ def collateral_table(reports: DataFrame) -> DataFrame:
                     F.year("report_date").cast("int").alias("year"))
 
 
+def secured_holdings(reports: DataFrame) -> DataFrame:
+    """``series_id, report_date, value, collateral_value`` of each holding that lists collateral."""
+    total = F.aggregate("h.collateral", F.lit(0).cast(AMOUNT), lambda acc, x: (acc + F.coalesce(x["value"], F.lit(0))).cast(AMOUNT))
+    return (_holdings(reports).where(F.size("h.collateral") > 0)
+            .select("series_id", "report_date", F.col("h.value").alias("value"), total.alias("collateral_value")))
+
+
 def filing_version_mix(parsed: DataFrame) -> DataFrame:
     """Filings and malformed filings per year of the listed period and form type."""
     return (parsed.groupBy(F.year("listed_date").cast("int").alias("year"), "form_type")

@@ -110,3 +110,16 @@ def orphan_keys(facts: dict[str, tuple[DataFrame, dict[str, str]]], dimensions:
     return (held.join(known, ["dimension", "key"], "left").groupBy("table_name", "column_name")
             .agg(F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
                  F.sum(F.when(missing, F.col("rows")).otherwise(0)).alias("orphans")))
+
+
+def held_by_some(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows without NULL that at least one of the tables holds and at least one lacks, with a flag named for each table.
+
+    All tables have the same columns; their rows meet in one grouping.
+    """
+    columns, every = next(iter(tables.values())).columns, None
+    for name, df in tables.items():
+        part = df.dropna().select(*columns, *[F.lit(name == other).alias(other) for other in tables])
+        every = part if every is None else every.unionByName(part)
+    held = every.groupBy(*columns).agg(*[F.max(name).alias(name) for name in tables])
+    return held.where(~F.expr(" AND ".join(tables)))

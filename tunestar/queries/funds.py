@@ -88,6 +88,18 @@ def holding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return funds.holding_changes(fl.series_table(r), fl.holdings_table(r))
 
 
+def collateral_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funds.collateral_coverage(fl.secured_holdings(reports(spark, data_dir)))
+
+
+def adviser_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funds.adviser_assets(fl.series_table(reports(spark, data_dir)), read_table(spark, data_dir, "fund_listing"))
+
+
+def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funds.fund_overlap(fl.holdings_table(kept_reports(spark, data_dir)))
+
+
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return funds.missing_reports(fl.series_table(reports(spark, data_dir)))
 

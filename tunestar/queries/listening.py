@@ -152,3 +152,7 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.songs_played_together(_log(spark, data_dir))
+
+
+def skipped_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return habits.skipped_songs(_log(spark, data_dir))

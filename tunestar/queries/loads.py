@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.keys import dense_ids
-from tunestar.functions.timeparts import minute_key
+from tunestar.functions.timeparts import minute_key, second_floor
 from tunestar.operators import star
-from tunestar.operators.quality import DataQualityError, check_non_empty, null_counts, orphan_keys, row_counts
+from tunestar.operators.quality import DataQualityError, check_non_empty, held_by_some, null_counts, orphan_keys, row_counts
 from tunestar.plans import fundload, hourly, lake, warehouse
 from tunestar.plans.erase import erasure_report
 from tunestar.plans.sinks import (append_numbered, append_rows, create_table, ensure_database, replace_rows, write_clustered, write_parquet,
@@ -157,6 +157,16 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
                         for kind, df in facts.items()}, dimensions)
 
 
+def fact_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments of a session that one or two of the three song-play facts hold, and which ones."""
+    q = star_queries
+    hourly_fact = q.songplays_hourly(spark, data_dir).where("songid IS NOT NULL")
+    facts = {"in_warehouse": (q.songplays_warehouse(spark, data_dir), "session_id", "start_time"),
+             "in_lake": (q.songplays_lake(spark, data_dir), "session_id", "ts"), "in_hourly": (hourly_fact, "sessionid", "start_time")}
+    return held_by_some({name: df.select(F.col(session).alias("session_id"), second_floor(F.col(time)).alias("start_time"))
+                         for name, (df, session, time) in facts.items()})
+
+
 def required_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the hourly tables' required columns; tables without NULLs are written."""
     ev, so = star_queries.hourly_inputs(spark, data_dir)
