@@ -39,6 +39,7 @@ SHORT, LONG = 2, 4     # bits of a bit sketch for each shingle, at least
 FEWEST_SHARED = 20     # linked sets share one place for so many shingles, at least
 BLOCK_MEMBERS = 5_000    # of a meeting that one task compares with as many others
 HELD_PAIRS = 200_000
+SLICE = 1 << 20        # bytes of text looked at together, where nothing is packed
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,7 +129,7 @@ def sketch_places(text: np.ndarray, hashes: np.ndarray, size: np.ndarray, percen
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b)):
+    for batch in (s for b in batches for s in slices(b, size=SLICE)):
         text, hashes, size = shingle_sets(batch["text"])
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["tag"], pa.array(size), pa.array(set_names(text, hashes, size))],
@@ -196,7 +197,7 @@ def candidates(met: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b)):
+    for batch in (s for b in batches for s in slices(b, size=SLICE)):
         text, hashes, size = shingle_sets(batch["text"])
         names = set_names(text, hashes, size)
         sketches = [pa.array([x.tobytes() for x in bit_sketches(text, hashes, size, n)], pa.binary()) for n in (SHORT, LONG)]
@@ -208,7 +209,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of texts that link, by their sets' names."""
-    for batch in (s for b in batches for s in slices(b, "text_a", "text_b")):
+    for batch in (s for b in batches for s in slices(b, "text_a", "text_b", size=SLICE)):
         text_a, hash_a, size_a = shingle_sets(batch["text_a"])
         text_b, hash_b, size_b = shingle_sets(batch["text_b"])
         every = np.sort(np.concatenate((_join(text_a, hash_a), _join(text_b, hash_b))))
