@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tunestar.functions.keys import play_id
+from tunestar.functions.timeparts import second_floor
 from tunestar.operators import star
 from tunestar.operators.quality import DataQualityError, check_non_empty, row_counts
-from tunestar.plans.sinks import append_rows, create_table, drop_tables, ensure_database, replace_rows
+from tunestar.plans.sinks import append_rows, create_table, drop_tables, ensure_database, replace_rows, write_table
 from tunestar.schemas import REJECTS, STAGED_EVENTS, STAGED_SONGS
+from tunestar.session import fresh_dir
 from tunestar.sources import landing
 
 log = logging.getLogger(__name__)
@@ -43,6 +46,8 @@ REQUIRED = {
     "time": ["start_time"],
 }
 RUN_DATE = "run_date"
+# Each song file as parsed, whether it could be staged or not; a file that is in here was processed.
+PARSED_SONGS = StructType([*REJECTS.fields[:2], *STAGED_SONGS.fields, REJECTS["reason"]])
 PROGRESS = StructType([StructField(RUN_DATE, DateType())])
 
 
@@ -70,6 +75,7 @@ def create_star_tables(spark: SparkSession, database: str, location: str) -> Non
     create_table(spark, database, "staging_events", STAGED_EVENTS)
     create_table(spark, database, "staging_songs", STAGED_SONGS)
     create_table(spark, database, "staging_rejects", REJECTS)
+    create_table(spark, database, "song_files", PARSED_SONGS)
     for name, schema in _empty_star(spark).items():
         if name == "songplays":
             create_table(spark, database, name, StructType(schema.fields + [StructField(RUN_DATE, DateType())]),
@@ -102,18 +108,19 @@ def load_checked(df: DataFrame, database: str, name: str, replace: bool) -> None
     rows.unpersist()
 
 
+def replace_partition(rows: DataFrame, database: str, run_date: dt.date | None) -> None:
+    """Replace the fact rows of one run date, or of runs over all dates at once."""
+    value = f"DATE'{run_date.isoformat()}'" if run_date else "NULL"
+    rows.sparkSession.sql(f"INSERT OVERWRITE TABLE `{database}`.`songplays` PARTITION ({RUN_DATE} = {value}) SELECT * FROM {{rows}}", rows=rows)
+
+
 def load_fact(df: DataFrame, database: str, run_date: dt.date | None, replace_date: bool) -> None:
     """Load a run's fact rows into the run-date partition, appending or replacing that partition."""
     rows = df.persist()
     good, bad = not_null(rows, REQUIRED["songplays"])
     append_rows(bad, f"{database}.songplays_violations")
     if replace_date:
-        view = f"_songplays_{run_date:%Y%m%d}"
-        good.createOrReplaceTempView(view)
-        spark = df.sparkSession
-        spark.sql(f"INSERT OVERWRITE TABLE `{database}`.`songplays` PARTITION ({RUN_DATE} = DATE'{run_date.isoformat()}') "
-                  f"SELECT * FROM `{view}`")
-        spark.catalog.dropTempView(view)
+        replace_partition(good, database, run_date)
     else:
         append_rows(good.withColumn(RUN_DATE, F.lit(run_date).cast("date")), f"{database}.songplays")
     rows.unpersist()
@@ -121,10 +128,10 @@ def load_fact(df: DataFrame, database: str, run_date: dt.date | None, replace_da
 
 def stage_songs(spark: SparkSession, lines: DataFrame, database: str) -> None:
     """Replace the staged songs by those of all song files, and the rejects by theirs."""
-    songs = landing.stage_song_files(lines).persist()
+    replace_rows(landing.stage_song_files(lines).select(*PARSED_SONGS.names), f"{database}.song_files")
+    songs = spark.table(f"{database}.song_files")
     replace_rows(landing.loaded(songs), f"{database}.staging_songs")
     replace_rows(landing.rejected(songs), f"{database}.staging_rejects")
-    songs.unpersist()
 
 
 def check_incoming(spark: SparkSession, events: DataFrame, songs: DataFrame | None) -> None:
@@ -187,6 +194,41 @@ def _run_date(spark: SparkSession, lines: DataFrame, database: str, run_date: dt
         rebuild_time_table(spark, database)
 
 
+def refresh_catalogue(spark: SparkSession, lines: DataFrame, database: str, run_date: dt.date | None = None) -> None:
+    """Stage the song files that arrived since the last run and give the staged plays the songs they lacked.
+
+    ``run_date`` is that of the run that staged the plays.  Only plays that match a new song are joined again, with
+    all songs; their fact rows are replaced by the result, and all others stay as they are.  The new files are noted
+    as processed at the very end.  A refresh that was stopped before can be repeated and leaves the same rows.
+    """
+    known = spark.table(f"{database}.song_files")
+    fresh = landing.under(lines, landing.SONG_PREFIX).join(known.select("path").distinct(), "path", "left_anti")
+    new = write_table(landing.stage_song_files(fresh).select(*PARSED_SONGS.names), fresh_dir(spark, "new_song_files"))
+    if new.isEmpty():
+        return
+    replace_rows(landing.loaded(known.unionByName(new)), f"{database}.staging_songs")
+    append_rows(landing.rejected(new), f"{database}.staging_rejects")
+    ev, so = to_whole_numbers(spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs"))
+    _replace_plays(spark, database, run_date, ev, so, to_whole_numbers(songs=landing.loaded(new)))
+    load_checked(star.songs_hourly(so), database, "songs", replace=True)
+    load_checked(star.artists_hourly(so), database, "artists", replace=True)
+    rebuild_time_table(spark, database)
+    append_rows(new, f"{database}.song_files")
+
+
+def _replace_plays(spark: SparkSession, database: str, run_date: dt.date | None, events: DataFrame, songs: DataFrame,
+                   new_songs: DataFrame) -> None:
+    """Join the plays again that share a play id with one that matches a new song, and replace their fact rows."""
+    keys = new_songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    numbered = star.plays(events).withColumn("playid", play_id(F.col("sessionId"), second_floor(F.col("ts"))))
+    changed = write_table(numbered.join(keys, keys.columns, "left_semi").select("playid").distinct(), fresh_dir(spark, "changed_plays"))
+    again, _ = not_null(star.songplays_hourly(numbered.join(changed, "playid", "left_semi"), songs), REQUIRED["songplays"])
+    part = F.col(RUN_DATE).eqNullSafe(F.lit(run_date).cast("date"))
+    same = spark.table(f"{database}.songplays").where(part).drop(RUN_DATE).join(changed, "playid", "left_anti").select(*again.columns)
+    # Stored first, as a table cannot be read while it is replaced.
+    replace_partition(write_table(same.unionByName(again), fresh_dir(spark, "refreshed_plays")), database, run_date)
+
+
 def rebuild_time_table(spark: SparkSession, database: str) -> None:
     """Replace the time table with one row per row of the whole fact table."""
     load_checked(star.time_hourly(star_table(spark, database, "songplays")), database, "time", replace=True)

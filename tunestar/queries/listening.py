@@ -5,9 +5,11 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.operators import approx, habits, listening, logaudit, quality
+from tunestar.operators import approx, habits, listening, logaudit, predictions, quality
 from tunestar.operators import star as builders
 from tunestar.plans.sinks import write_table
 from tunestar.queries import star as star_queries
@@ -156,3 +158,15 @@ def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.skipped_songs(_log(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listener the ten songs not yet played that go best with those played."""
+    pairs = songs_played_together(spark, data_dir)
+    return predictions.song_recommendations(_log(spark, data_dir), predictions.song_similarities(pairs))
+
+
+def churn_scores(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2018, 11, 1)) -> DataFrame:
+    """Chance of cancelling for the users of the month after ``month``, learned from who cancelled in it."""
+    months = write_table(predictions.user_months(_log(spark, data_dir), month), fresh_dir(spark, "user_months"))
+    return predictions.churn_scores(months)

@@ -83,6 +83,21 @@ def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([*zip(names, *counts)], "table_name string, loaded bigint, after_reset bigint, reloaded bigint")
 
 
+def catalogue_refresh(spark: SparkSession, data_dir: str, first_files: str = "^song_data/[A-M]") -> DataFrame:
+    """Song plays a day, and those with a song, before and after the song files arrived that are not in ``first_files``."""
+    lines, database, out = _lines(spark, data_dir), _database("catalogue"), fresh_dir(spark, "catalogue")
+    early = ~F.col("path").startswith(landing.SONG_PREFIX) | F.col("path").rlike(first_files)
+    hourly.run_hourly(spark, lines.where(early), database, out, None)
+    days = []
+    for when in ("before", "after"):
+        plays = hourly.star_table(spark, database, "songplays").groupBy(F.to_date("start_time").alias("date"))
+        # Counted now, as the refresh replaces the table's files.
+        days.append(write_table(plays.agg(F.count("*").alias(f"rows_{when}"), F.count("songid").alias(f"matched_{when}")), f"{out}/_days/{when}"))
+        if when == "before":
+            hourly.refresh_catalogue(spark, lines, database)
+    return days[0].join(days[1], "date")
+
+
 def fund_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundload.run_fund_load(spark, read_table(spark, data_dir, "fund_filings"), fresh_dir(spark, "funds"))
 
