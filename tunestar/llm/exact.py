@@ -1,23 +1,26 @@
 """Find documents with equal texts through an extendible-hash index on shared files.
 
-The directory starts with one bucket, and doubles as long as a bucket holds more
-different texts than ``capacity``: each doubling uses one more leading bit of the
-texts' 64-bit hashes, so a bucket is a range of them.  Texts whose hashes collide
-form a chain inside their bucket, told apart by comparing their bytes.
+A bucket of the index is a range of 64-bit text hashes.  The directory starts with about
+one bucket for each ``capacity`` of different texts; a bucket that holds more is split in
+two by the next bit, and so on, while all others stay as they are.  One task owns each
+bucket and builds its chains: texts with the same hash, told apart by all bytes of their
+SHA-256 digests.  The texts themselves are read once and never moved.
 
-Copies are combined before texts are moved, so a text that a large share of the
-documents holds costs its owner one row for each task that read some of them.
+Each reading task's copies of a text are combined first, so a text that a large share of
+the documents holds costs its owner one row for each task that read some of them.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.store import stored
 
+SPLITS = 4    # times that a first bucket can be split before its keys are counted again
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case the letters A-Z and leave all others as they are."""
@@ -26,23 +29,30 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def bucket_of(key: Column, depth: int) -> Column:
-    """The first ``depth`` bits of a 64-bit hash."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
+def cell_of(key: Column, bits: int) -> Column:
+    """The first ``bits`` bits of a 64-bit hash."""
+    return F.shiftrightunsigned(key, 64 - bits)
+
 
+def build_directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The bucket of each cell of the directory, ``cell, bucket, depth``, and the bits that name a cell.
 
-def directory_depth(keys: DataFrame, capacity: int) -> int:
-    """Doublings of the directory until no bucket holds more than ``capacity`` of the distinct keys."""
-    finest = 0
+    ``keys`` holds distinct hashes.  A bucket is named by its first cell and takes in all cells that share its
+    first ``depth`` bits.  It holds at most ``capacity`` keys, and the bucket it was split from held more.
+    """
+    start = max(0, (keys.count() // capacity).bit_length() - 1)
+    bits = start
     while True:
-        # Counts for four more doublings at a time: a few rows for each bucket, whatever the table's size.
-        finest += 4
-        cells = keys.groupBy(bucket_of(F.col("key"), finest).alias("cell")).count()
-        for depth in range(finest - 4, finest + 1):
-            fullest = (cells.groupBy(F.shiftrightunsigned("cell", finest - depth)).agg(F.sum("count").alias("n"))
-                       .agg(F.max("n")).first()[0])
-            if (fullest or 0) <= capacity:
-                return depth
+        bits = min(bits + SPLITS, 63)
+        cells = stored(keys.groupBy(cell_of(F.col("key"), bits).alias("cell")).agg(F.count("*").alias("n")), "dedup_cells")
+        if bits == 63 or cells.where(F.col("n") > capacity).isEmpty():
+            break
+    # What each cell's bucket would hold at each depth; the first that is not overfull is the bucket.
+    depths = cells.select("cell", "n", F.explode(F.sequence(F.lit(start), F.lit(bits))).alias("depth"))
+    first = F.expr(f"shiftleft(shiftright(cell, {bits} - depth), {bits} - depth)")
+    held = depths.withColumn("bucket", first).withColumn("held", F.sum("n").over(Window.partitionBy("depth", "bucket")))
+    fits = held.where((F.col("held") <= capacity) | (F.col("depth") == bits))
+    return fits.groupBy("cell").agg(F.min(F.struct("depth", "bucket")).alias("b")).select("cell", "b.bucket", "b.depth"), bits
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = 1 << 14) -> DataFrame:
@@ -54,17 +64,16 @@ def exact_duplicates(docs: DataFrame, capacity: int = 1 << 14) -> DataFrame:
     Other columns are ignored.
     """
     text = ascii_lower(F.coalesce("text", F.lit("")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    entries = stored(texts.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"),
-                                  F.monotonically_increasing_id().alias("row")), "dedup_entries")
-    depth = directory_depth(entries.select("key").distinct(), capacity)
-    bucket = bucket_of(F.col("key"), depth).alias("bucket")
-    # Grouping by the text itself compares bytes; its hash only says which bucket owns it.
-    chains = (texts.withColumn("key", F.xxhash64("text")).groupBy(bucket, "key", "text")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    last = (entries.groupBy(bucket, "key", "text_sha256")
-            .agg(F.max(F.struct("doc_id", "row"))["row"].alias("keep_row")))
-    index = stored(chains.join(last, ["bucket", "key", "text_sha256"]), "dedup_index")
-    return (entries.withColumn("bucket", bucket).join(index, ["bucket", "key", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"))
+    entries = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+                     .select("doc_id", F.xxhash64("text").alias("key"), F.unhex(F.sha2("text", 256)).alias("digest"),
+                             F.monotonically_increasing_id().alias("row")), "dedup_entries")
+    # The upper bits of a row's number are those of the task that read it.
+    copies = stored(entries.groupBy(F.shiftright("row", 33).alias("task"), "key", "digest")
+                    .agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("n")).drop("task"), "dedup_copies")
+    directory, bits = build_directory(copies.select("key").distinct(), capacity)
+    # Spread by bucket alone, so the grouping below needs no further shuffle and each bucket has one owner.
+    owned = copies.withColumn("cell", cell_of(F.col("key"), bits)).join(directory, "cell").repartition("bucket")
+    index = stored(owned.groupBy("bucket", "key", "digest").agg(F.max("last").alias("last"), F.sum("n").alias("group_size")), "dedup_index")
+    return (entries.join(index.drop("bucket"), ["key", "digest"])
+            .select("doc_id", F.col("last.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"),
+                    F.lower(F.hex("digest")).alias("text_sha256")))
