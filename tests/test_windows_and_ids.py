@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from tunestar.functions.keys import dense_ids
-from tunestar.streaming.logstreams import listening_windows
+from tunestar.streaming.logstreams import day_windows, keep_day_windows, latest_changes, listening_windows
 
 
 def brute_windows(rows, gap=dt.timedelta(minutes=30)):
@@ -31,7 +31,7 @@ def brute_windows(rows, gap=dt.timedelta(minutes=30)):
     return sorted(out)
 
 
-def test_windows_match_brute_force(spark):
+def test_windows_match_brute_force(spark, tmp_path):
     rng = random.Random(3)
     base = dt.datetime(2018, 11, 30, 22, 0, 0)
     rows = []
@@ -48,8 +48,21 @@ def test_windows_match_brute_force(spark):
         if rng.random() < 0.05:
             rows.append((3, t))
     df = spark.createDataFrame(rows, "user_id int, ts timestamp_ntz")
-    got = sorted((r.user_id, r.window_start, r.window_end, r.plays) for r in listening_windows(df).collect())
-    assert got == brute_windows(rows)
+
+    def windows(days):
+        return sorted((r.user_id, r.window_start, r.window_end, r.plays) for r in listening_windows(days).collect())
+    assert windows(day_windows(df)) == brute_windows(rows)
+
+    # The same plays in mixed order, one file a batch; the job stops after two files and goes on with the others.
+    rng.shuffle(rows)
+    for i in range(5):
+        spark.createDataFrame(rows[i::5], df.schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "plays"))
+        if i in (1, 4):
+            stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "plays"))
+            keep_day_windows(stream, str(tmp_path / "days"), str(tmp_path / "checkpoint"))
+    assert len(list((tmp_path / "days").glob("batch=*"))) == 5
+    days = latest_changes(spark, str(tmp_path / "days"), ["user_id", "day"])
+    assert windows(days.selectExpr("user_id", "day", "inline(windows)")) == brute_windows(rows)
 
 
 def test_dense_ids_gap_free_in_order(spark):

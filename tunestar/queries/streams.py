@@ -47,12 +47,11 @@ def dedup_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays land exactly once as they stream in; listening windows are cut over the landed plays,
-    so late plays that bridge two windows merge them correctly."""
+    """Listening windows, kept for each user and day as plays stream in and chained over midnight when read."""
     run = fresh_dir(spark, "sessions")
-    logstreams.append_exactly_once(logstreams.timed_plays(table_stream(spark, data_dir, "play_log")),
-                                   f"{run}/plays", f"{run}/checkpoint")
-    return logstreams.listening_windows(spark.read.parquet(f"{run}/plays"))
+    logstreams.keep_day_windows(logstreams.timed_plays(table_stream(spark, data_dir, "play_log")), f"{run}/days", f"{run}/checkpoint")
+    days = logstreams.latest_changes(spark, f"{run}/days", ["user_id", "day"])
+    return logstreams.listening_windows(days.selectExpr("user_id", "day", "inline(windows)"))
 
 
 def landing_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,11 @@ def write_changes(updates: DataFrame, sink: str, checkpoint: str) -> None:
                   .foreachBatch(save))
 
 
-def latest_changes(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Current table from a change log: for each key, the row of the latest batch."""
+def latest_changes(spark: SparkSession, sink: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Current table from a change log, or the one ``before`` a batch: for each key, the row of the latest batch."""
     log = spark.read.parquet(sink)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
     return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", BATCH)
 
@@ -102,34 +104,58 @@ def timed_plays(log_stream: DataFrame) -> DataFrame:
             .select(F.col("userId").cast("int").alias("user_id"), epoch_ms_to_ntz(F.col("ts")).alias("ts")))
 
 
-def listening_windows(play_times: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per user, plays grouped into windows closed by ``gap_minutes`` of silence.
+def joined_windows(windows: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:
+    """Windows (first, last, plays) of the same ``by``, made one where at most the gap lies between them."""
+    order = Window.partitionBy(*by).orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = before.isNull() | (F.col("first") > before + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    return (windows.withColumn("new", new.cast("int"))
+            .withColumn("wid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*by, "wid").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays")).drop("wid"))
 
-    window_end is the last play plus the gap.  Windows are first cut inside
-    (user, day) slices in parallel, so a very active user is spread over many
-    tasks.  Only the first and last window of a day can continue into the
-    neighbouring day; those edge windows (at most two per user and day) are
-    chained per user, and the windows inside a day pass through unchanged.
+
+def day_windows(play_times: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Plays grouped into windows inside each (user, day): ``user_id, day, first, last, plays``."""
+    return (play_times.groupBy("user_id", F.to_date("ts").alias("day"), F.session_window("ts", f"{gap_minutes} minutes").alias("w"))
+            .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("plays")).drop("w"))
+
+
+def listening_windows(sliced: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, plays grouped into windows closed by ``gap_minutes`` of silence, from their ``day_windows``.
+
+    window_end is the last play plus the gap.  Only the first and last window of a day can continue into the
+    neighbouring day; those edge windows (at most two per user and day) are chained per user, and the windows
+    inside a day pass through unchanged.  So a very active user is spread over many tasks.
     """
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    sliced = (play_times.groupBy("user_id", F.to_date("ts").alias("day"),
-                                 F.session_window("ts", f"{gap_minutes} minutes").alias("w"))
-              .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("plays")))
     # A day holds few windows: they are separated by more than the gap.
     in_day = Window.partitionBy("user_id", "day")
     edge = (F.col("first") == F.min("first").over(in_day)) | (F.col("last") == F.max("last").over(in_day))
     marked = sliced.withColumn("edge", edge)
-    order = Window.partitionBy("user_id").orderBy("first", "last")
-    prev_last = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    edges = (marked.where("edge")
-             .withColumn("new", F.when(prev_last.isNull() | (F.col("first") > prev_last + gap), 1).otherwise(0))
-             .withColumn("wid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("user_id", "wid")
-             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays")))
     inner = marked.where(~F.col("edge")).select("user_id", "first", "last", "plays")
-    windows = edges.select("user_id", "first", "last", "plays").unionByName(inner)
+    windows = joined_windows(marked.where("edge"), ["user_id"], gap_minutes).unionByName(inner)
     return windows.select("user_id", F.col("first").alias("window_start"),
-                          (F.col("last") + gap).alias("window_end"), F.col("plays").cast("bigint").alias("plays"))
+                          (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"),
+                          F.col("plays").cast("bigint").alias("plays"))
+
+
+def keep_day_windows(play_times: DataFrame, sink: str, checkpoint: str, gap_minutes: int = 30) -> None:
+    """Keep the windows of each (user, day) up to date as plays stream in, as a change log.
+
+    A batch reads and writes only the days that it has plays for: their windows so far are joined with the new ones.
+    Plays may come in any order; one between two windows makes them one.
+    """
+    key = ["user_id", "day"]
+
+    def save(batch_df: DataFrame, batch_id: int) -> None:
+        spark, new = batch_df.sparkSession, day_windows(batch_df, gap_minutes)
+        if batch_id:
+            # Only earlier batches count, so a replayed batch comes to the same result.
+            known = latest_changes(spark, sink, key, before=batch_id).join(new.select(*key).distinct(), key, "left_semi")
+            new = joined_windows(new.unionByName(known.select(*key, F.inline("windows"))), key, gap_minutes)
+        (new.groupBy(*key).agg(F.collect_list(F.struct("first", "last", "plays")).alias("windows"))
+         .write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}"))
+
+    run_available(play_times.writeStream.option("checkpointLocation", checkpoint).foreachBatch(save))
 
 
 def stage_landing_stream(lines_stream: DataFrame, staged_sink: str, rejects_sink: str, checkpoint: str) -> None:
