@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from tunestar.llm.urls import filter_urls
+from tunestar.llm.urls import _gram_scores, filter_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -71,3 +71,9 @@ def test_models_match_plain_version_and_judge_unseen_hosts(spark):
 
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
+
+
+def test_gram_counts_are_not_broadcast(spark, capsys):
+    counts = spark.createDataFrame([("abc", 2, 0), ("abd", 0, 1)], "gram string, allow long, block long")
+    _gram_scores(counts.select("gram"), counts, order=2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
