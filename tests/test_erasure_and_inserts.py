@@ -111,3 +111,20 @@ def test_orphan_report_against_joins(spark, sf001):
         missing = fact.where(F.col(column).isNotNull()).join(known, column, "left_anti").count()
         assert got["songplays_hourly", column] == (fact.where(F.col(column).isNull()).count(), missing)
     assert got["songplays_lake", "ts"] == (0, 0)
+
+
+@pytest.fixture
+def shared_title(spark, tmp_path):
+    """Made-up tables in which three plays and five songs, one of them twice, have the same title."""
+    plays = [("NextSong", 1000 * (i % 2), "Intro", str(i), i, "x", "y") for i in range(3)] + [("NextSong", 5000, "Home", None, 9, "x", "y")]
+    songs = [(f"S{i % 4}", "Intro", f"A{i % 3}" if i else None, 0, 1.0) for i in range(5)] + [("S9", "Home", "A9", 0, 1.0), (None, "Home", "A8", 0, 1.0)]
+    spark.createDataFrame(plays, "page string, ts long, song string, userId string, sessionId int, location string, userAgent string").write.parquet(f"{tmp_path}/play_log.parquet")
+    spark.createDataFrame(songs, "song_id string, title string, artist_id string, year int, duration double").write.parquet(f"{tmp_path}/song_catalog.parquet")
+    return str(tmp_path)
+
+
+def test_lake_moments_come_from_one_row_for_each_play(spark, shared_title):
+    plays, songs = loads._lake_plays(spark, shared_title)
+    whole = star.songplays_lake(read_table(spark, shared_title, "play_log"), songs)
+    assert (plays.count(), whole.count()) == (4, 16)
+    assert same_bag(plays.select("session_id", "ts").collect(), whole.select("session_id", "ts").distinct().collect())
