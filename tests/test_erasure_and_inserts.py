@@ -128,3 +128,10 @@ def test_lake_moments_come_from_one_row_for_each_play(spark, shared_title):
     whole = star.songplays_lake(read_table(spark, shared_title, "play_log"), songs)
     assert (plays.count(), whole.count()) == (4, 16)
     assert same_bag(plays.select("session_id", "ts").collect(), whole.select("session_id", "ts").distinct().collect())
+
+
+def test_lake_keys_are_counted_as_often_as_the_fact_holds_them(spark, shared_title):
+    whole = star.songplays_lake(read_table(spark, shared_title, "play_log"), loads._lake_plays(spark, shared_title)[1])
+    plays, artists = loads._lake_keys(spark, shared_title)
+    for counted, columns in ((plays, ["ts", "user_id"]), (artists, ["artist_id"])):
+        assert same_bag(counted.groupBy(*columns).agg(F.sum("copies")).collect(), whole.groupBy(*columns).count().collect())
