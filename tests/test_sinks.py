@@ -1,9 +1,10 @@
-"""Inserts into catalogue tables."""
+"""Inserts into catalogue tables, and folders of Parquet files."""
 
 import tempfile
 import uuid
+from pathlib import Path
 
-from tunestar.plans.sinks import append_rows, create_table, ensure_database
+from tunestar.plans.sinks import append_rows, create_table, ensure_database, write_partitioned
 
 
 def test_append_to_listed_columns(spark):
@@ -14,3 +15,10 @@ def test_append_to_listed_columns(spark):
     append_rows(rows, f"{database}.plays")
     append_rows(rows.select("length", "name"), f"{database}.plays", ["length", "name"])
     assert {tuple(r) for r in spark.table(f"{database}.plays").collect()} == {(1, "a", 2.0), (None, "a", 2.0)}
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark):
+    out = tempfile.mkdtemp()
+    write_partitioned(spark.range(200).selectExpr("id", "id % 50 AS folder"), out, ["folder"])
+    tasks = {f.name.split("-")[1] for f in Path(out).rglob("part-*.parquet")}
+    assert len(tasks) > 1 and spark.read.parquet(out).count() == 200
