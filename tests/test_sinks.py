@@ -22,3 +22,9 @@ def test_many_small_folders_are_written_by_several_tasks(spark):
     write_partitioned(spark.range(200).selectExpr("id", "id % 50 AS folder"), out, ["folder"])
     tasks = {f.name.split("-")[1] for f in Path(out).rglob("part-*.parquet")}
     assert len(tasks) > 1 and spark.read.parquet(out).count() == 200
+
+
+def test_local_folders_hold_no_checksum_files(spark):
+    out = tempfile.mkdtemp()
+    write_partitioned(spark.range(20).selectExpr("id", "id % 5 AS folder"), out, ["folder"])
+    assert len([*Path(out).rglob("*.parquet")]) == 5 and not [*Path(out).rglob(".part-*.crc")]
