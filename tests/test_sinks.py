@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from tunestar.plans.sinks import append_rows, create_table, ensure_database, write_partitioned
+from tunestar.operators import star
+from tunestar.plans.sinks import append_rows, create_table, ensure_database, write_partitioned, write_table
 
 
 def test_append_to_listed_columns(spark):
@@ -28,3 +29,13 @@ def test_local_folders_hold_no_checksum_files(spark):
     out = tempfile.mkdtemp()
     write_partitioned(spark.range(20).selectExpr("id", "id % 5 AS folder"), out, ["folder"])
     assert len([*Path(out).rglob("*.parquet")]) == 5 and not [*Path(out).rglob(".part-*.crc")]
+
+
+def test_plays_of_a_common_title_take_little_space(spark):
+    log = spark.range(300).selectExpr("'NextSong' AS page", "'Home' AS song", "1541000000000 + id * 20000000 AS ts", "string(id % 7) AS userId",
+                                      "int(id % 11) AS sessionId", "'Here' AS location", "'Browser' AS userAgent")
+    songs = spark.range(300).selectExpr("'Home' AS title", "'AR' || id AS artist_id")
+    out = tempfile.mkdtemp()
+    fact = write_table(star.songplays_lake(log, songs), out, ["year", "month"], gather=False)
+    assert fact.count() == fact.select("id").distinct().count() == fact.select("ts", "artist_id").distinct().count() == 90_000
+    assert sum(f.stat().st_size for f in Path(out).rglob("*.parquet")) < 2 * 90_000
