@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from tunestar.operators import quality
+import re
+
+from tunestar.operators import logaudit, quality
+
+
+def test_repeated_rows_are_compared_value_by_value(spark):
+    # Made-up rows: copies with both zeros, and rows that only differ in where the NULL is.
+    rows = [("f1", "a", None, 0.0), ("f1", "a", None, -0.0), ("f1", None, "a", 0.0), ("f1", "b", "c", None), ("f1", "b", "c", None), ("f1", "b", "c", None),
+            ("f2", "b", "c", None), ("f2", "", None, 1.0), ("f2", None, "", 1.0)]
+    got = logaudit.repeated_log_rows(spark.createDataFrame(rows, "source_file string, song string, artist string, length double"))
+    assert re.search(r"Aggregate \[source_file#\d+, row#\d+\]", got._jdf.queryExecution().optimizedPlan().toString())
+    assert [tuple(r) for r in got.collect()] == [("f1", 2, 3)]
 
 
 def test_keys_are_counted_by_the_given_number_of_tasks(spark):
