@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from tunestar.operators import logaudit, quality
+from tunestar.operators import listening, logaudit, quality
+from tunestar.session import tasks_for
 
 
 def test_repeated_rows_are_compared_value_by_value(spark):
@@ -21,3 +22,14 @@ def test_keys_are_counted_by_the_given_number_of_tasks(spark):
     got = quality.duplicate_keys("t", keys, "k", tasks=13)
     assert got.rdd.getNumPartitions() == 13
     assert {(r.key_value, r.copies) for r in got.collect()} == {(str(i), 2) for i in range(5)}
+
+
+def test_tasks_follow_the_rows_of_the_log(spark):
+    rows = [("NextSong", f"song {i % 7}", "x", str(i % 3)) for i in range(50)]
+    log = spark.createDataFrame(rows, "page string, song string, artist string, userId string")
+    assert tasks_for(log, rows=2) == 25 and tasks_for(log) == 8
+    catalog = spark.createDataFrame([("song 1", "x"), ("song 2", "y")], "title string, artist_name string")
+    got = listening.unmatched_plays(log, catalog)
+    assert "RepartitionByExpression [song#" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.song, r.plays, r.listeners, r.title_known) for r in got.collect()} == {
+        (f"song {i}", 8 if i == 0 else 7, 3, i == 2) for i in range(7) if i != 1}

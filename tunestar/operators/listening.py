@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.text import trim_ws
 from tunestar.functions.timeparts import epoch_ms_to_date, epoch_ms_to_ntz, weekday_sunday_zero, year_month
 from tunestar.operators.star import plays
+from tunestar.session import tasks_for
 
 
 def known_user(c=None):
@@ -139,8 +140,9 @@ def plays_by_release_year(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """(song, artist) pairs played but absent from the catalogue, with plays, listeners and
-    whether the title alone is known."""
+    whether the title alone is known.  The number of tasks that count them follows the size of the log."""
     pc = (plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+          .select("song", "artist", "userId").repartition(tasks_for(log), "song", "artist")
           .groupBy("song", "artist")
           .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct(known_user()).alias("listeners")))
     pairs = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct()
