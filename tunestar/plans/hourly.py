@@ -99,13 +99,20 @@ def not_null(df: DataFrame, columns: list[str]):
     return df.where(ok), df.where(~ok)
 
 
+def set_aside(bad: DataFrame, database: str, name: str) -> None:
+    """Append rows that break a table's NOT NULL columns to its violations; nothing is written when there are none."""
+    if bad.count():
+        append_rows(bad, f"{database}.{name}_violations")
+
+
 def load_checked(df: DataFrame, database: str, name: str, replace: bool) -> None:
-    """Load rows satisfying the table's NOT NULL columns; set the rest aside."""
-    rows = df.persist()
-    good, bad = not_null(rows, REQUIRED[name])
-    append_rows(bad, f"{database}.{name}_violations")
+    """Load rows satisfying the table's NOT NULL columns; set the rest aside.
+
+    Rows are not cached: a cached table keeps all its shuffle partitions, each of which would become a small file.
+    """
+    good, bad = not_null(df, REQUIRED[name])
+    set_aside(bad, database, name)
     (replace_rows if replace else append_rows)(good, f"{database}.{name}")
-    rows.unpersist()
 
 
 def replace_partition(rows: DataFrame, database: str, run_date: dt.date | None) -> None:
@@ -118,7 +125,7 @@ def load_fact(df: DataFrame, database: str, run_date: dt.date | None, replace_da
     """Load a run's fact rows into the run-date partition, appending or replacing that partition."""
     rows = df.persist()
     good, bad = not_null(rows, REQUIRED["songplays"])
-    append_rows(bad, f"{database}.songplays_violations")
+    set_aside(bad, database, "songplays")
     if replace_date:
         replace_partition(good, database, run_date)
     else:
@@ -264,7 +271,7 @@ def run_backfill(spark: SparkSession, lines: DataFrame, database: str, location:
                 rebuild_time_table(spark, database)
                 raise DataQualityError(f"run for {day.isoformat()} failed: {exc}") from exc
             refresh_songs = False
-            append_rows(spark.createDataFrame([(day,)], PROGRESS), f"{database}.run_progress")
+            append_rows(spark.range(1).coalesce(1).select(F.lit(day).alias(RUN_DATE)), f"{database}.run_progress")
             log.info("completed run for %s", day)
         day += dt.timedelta(days=1)
     rebuild_time_table(spark, database)
