@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from tunestar.queries import loads
+from tunestar.sources import landing
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_each_value_of_a_log_line_is_looked_up_once(spark):
+    lines = spark.createDataFrame([("log_data/a.json", 1, '{"Song":"Home","ts":"5.0"}')], "path string, line_no int, body string")
+    plan = _plan(landing.stage_log_lines(lines))
+    assert [len(re.findall(rf"element_at\(_lm#\d+, {key},", plan)) for key in ("song", "ts")] == [1, 1]
+
+
 def test_numbered_plays_are_not_ranked_again_when_read(spark, sf0001):
     plays = loads.dense_play_ids(spark, sf0001)
     assert "row_number" not in _plan(plays)

@@ -30,7 +30,7 @@ from tunestar.operators import star
 from tunestar.operators.quality import DataQualityError, check_non_empty, row_counts
 from tunestar.plans.sinks import append_rows, create_table, drop_tables, ensure_database, replace_rows, write_table
 from tunestar.schemas import REJECTS, STAGED_EVENTS, STAGED_SONGS
-from tunestar.session import fresh_dir
+from tunestar.session import SMALL_METHODS, fresh_dir, settings
 from tunestar.sources import landing
 
 log = logging.getLogger(__name__)
@@ -154,14 +154,16 @@ def run_hourly(spark: SparkSession, lines: DataFrame, database: str, location: s
     """One scheduled run for ``run_date``, or for all dates at once without one; returns each star table's row count afterwards."""
     create_star_tables(spark, database, location)
     stage_songs(spark, lines, database)
-    _run_date(spark, lines, database, run_date, replace_date=False)
+    with settings(spark, SMALL_METHODS):
+        _run_date(spark, lines, database, run_date, replace_date=False)
     return row_counts(spark, [(n, star_table(spark, database, n)) for n in STAR_TABLES])
 
 
 def reload_fact(spark: SparkSession, lines: DataFrame, database: str) -> None:
     """Fill the staging and fact tables from all files, after ``reset_fact``; the dimensions are not written."""
     stage_songs(spark, lines, database)
-    _run_date(spark, lines, database, None, replace_date=False, dimensions=False)
+    with settings(spark, SMALL_METHODS):
+        _run_date(spark, lines, database, None, replace_date=False, dimensions=False)
 
 
 def reset_fact(spark: SparkSession, database: str, location: str) -> None:
