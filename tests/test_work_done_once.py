@@ -18,6 +18,17 @@ def test_each_value_of_a_log_line_is_looked_up_once(spark):
     assert [len(re.findall(rf"element_at\(_lm#\d+, {key},", plan)) for key in ("song", "ts")] == [1, 1]
 
 
+def test_batches_to_append_are_cut_from_a_stored_fact(spark, sf0001, monkeypatch):
+    read, append = [], loads.append_rows
+
+    def noting(df, table):
+        read.extend(df.inputFiles())
+        append(df, table)
+    monkeypatch.setattr(loads, "append_rows", noting)
+    assert loads.fact_append(spark, sf0001).count() > 0
+    assert read and not [f for f in read if "play_log" in f]
+
+
 def test_numbered_plays_are_not_ranked_again_when_read(spark, sf0001):
     plays = loads.dense_play_ids(spark, sf0001)
     assert "row_number" not in _plan(plays)
